@@ -1,0 +1,16 @@
+"""Broadcasting a join side only when its size is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
+
+    The count runs one small job on the (already reduced) side; beyond the
+    bound the side is returned unmarked and Spark shuffles both sides instead.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
