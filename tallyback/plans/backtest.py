@@ -44,7 +44,7 @@ class Backtest:
         self.tables = Tables(spark, root)
         self.policy = policy or Policy()
         self.store = store or Store.for_inputs(spark, root)
-        self.persist = persist
+        self.persist = persist and self.store is not None
         self._stages: dict[str, DataFrame] = {}
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -53,7 +53,7 @@ class Backtest:
             self._stages[name] = self.store.save(df, name) if self.persist else df
         return self._stages[name]
 
-    # ----- S1 ---------------------------------------------------------------
+    # ----- cohort ------------------------------------------------------------
 
     def cohort(self) -> DataFrame:
         """Cohort invoices with amount, payer domain, free-mail flag and outcome labels."""
@@ -65,7 +65,7 @@ class Backtest:
 
         return self.stage("cohort", build)
 
-    # ----- S2 to S6 ---------------------------------------------------------
+    # ----- partner and client features ---------------------------------------
 
     def partner_state(self) -> DataFrame:
         return self.stage(
@@ -86,7 +86,7 @@ class Backtest:
         return self.stage(f"{side}_history", build)
 
     def checks(self, side: str) -> DataFrame:
-        """Exposure, aging, delinquency and credit limit of one side (S3, S4)."""
+        """Exposure, aging, delinquency and credit limit of one side."""
         key = SIDES[side]
         rules = self.policy.partner_limit_rules if side == "partner" else self.policy.client_limit_rules
         return self.stage(
@@ -94,7 +94,7 @@ class Backtest:
         )
 
     def track(self, side: str) -> DataFrame:
-        """Seasoned track record of one side (S5, S6)."""
+        """Seasoned track record of one side."""
         return self.stage(f"{side}_segmentation", lambda: H.finish_track(self.history(side), SIDES[side]))
 
     def segments(self, side: str, basis: str | None = None) -> DataFrame:
@@ -111,7 +111,7 @@ class Backtest:
     def scores(self) -> DataFrame:
         return latest_scores(self.tables.scores)
 
-    # ----- S7 to S9 ---------------------------------------------------------
+    # ----- hard cuts and decisions -------------------------------------------
 
     def all_rules(self) -> DataFrame:
         """The 31-column feature table per cohort invoice."""
@@ -189,7 +189,7 @@ class Backtest:
         return self.stage("all_rules", build)
 
     def hardcuts(self) -> DataFrame:
-        """Independent checks and the first failing hard cut (S8)."""
+        """Independent checks and the first failing hard cut."""
 
         def build():
             f = self.all_rules()
@@ -222,7 +222,7 @@ class Backtest:
         return self.stage("hardcut_pass", build)
 
     def decisions(self) -> DataFrame:
-        """Automatic approval or manual review per cohort invoice (S9)."""
+        """Automatic approval or manual review per cohort invoice."""
 
         def build():
             h = self.hardcuts()

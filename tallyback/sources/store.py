@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 STORAGE_CONF = "tallyback.storage.dir"
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for stored tables, from the session's settings."""
+def shared_dir(spark: SparkSession) -> str | None:
+    """The shared folder for stored tables from the session's settings, or None if none is set."""
     explicit = spark.conf.get(STORAGE_CONF, None)
     if explicit:
         return explicit
@@ -26,9 +26,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not checkpoint:
         checkpoint = spark.sparkContext.getCheckpointDir()
     if not checkpoint:
-        raise RuntimeError(
-            f"set {STORAGE_CONF} or spark.checkpoint.dir to a folder shared by the cluster"
-        )
+        return None
     return os.path.join(checkpoint, "tallyback")
 
 
@@ -40,11 +38,17 @@ class Store:
         self.base = base
 
     @classmethod
-    def for_inputs(cls, spark: SparkSession, root: str, base: str | None = None) -> "Store":
-        """A store keyed by the input folder, so two datasets never share stages."""
+    def for_inputs(cls, spark: SparkSession, root: str, base: str | None = None) -> "Store | None":
+        """A store keyed by the input folder, so two datasets never share stages.
+
+        None when the session names no shared folder: stages then stay lazy plans.
+        """
+        base = base or shared_dir(spark)
+        if base is None:
+            return None
         tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]
         name = os.path.basename(os.path.normpath(root)) or "data"
-        return cls(spark, os.path.join(base or shared_dir(spark), f"{name}-{tag}"))
+        return cls(spark, os.path.join(base, f"{name}-{tag}"))
 
     def path(self, name: str) -> str:
         return os.path.join(self.base, name)
