@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STORAGE_CONF = "tallyback.storage.dir"
 
@@ -80,3 +82,45 @@ class Store:
             return self.load(name)
         except AnalysisException:
             return None
+
+    def replace_keys(self, updates: DataFrame, name: str, keys: list[str], part: str) -> DataFrame:
+        """Upsert ``updates`` into table ``name``, partitioned by ``part``, by ``keys``.
+
+        Only the partitions that ``updates`` touches are read and rewritten: their
+        stored rows without an updated key, plus the updated rows.  The merged
+        partitions are first written to a staging table, so no partition is
+        overwritten while it is being read.  ``part`` must be a function of the
+        keys, so a key never lives in two partitions.
+        """
+        touched = [r[0] for r in updates.select(part).distinct().collect()]
+        if not touched:
+            return self.load_or_none(name)
+        stored = self.load_or_none(name)
+        merged = updates
+        if stored is not None:
+            kept = stored.where(F.col(part).isin(touched)).join(updates.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(updates.select(*stored.columns))
+        staging = f"{name}__staging"
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(part)
+            .parquet(self.path(staging))
+        )
+        return self.save_partitions(self.load(staging), name, [part])
+
+
+def stream_store(spark: SparkSession, root: str) -> Store:
+    """Where a streaming job keeps its tables and progress.
+
+    The shared folder of the session when it names one; a local session
+    without one gets a fresh private folder, since a stream cannot run
+    without somewhere to record its progress.  A cluster session must name a
+    shared folder, because executors write stream state there too.
+    """
+    store = Store.for_inputs(spark, root)
+    if store is not None:
+        return store
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {STORAGE_CONF} or spark.checkpoint.dir to a folder shared by the cluster")
+    return Store.for_inputs(spark, root, tempfile.mkdtemp(prefix="tallyback-"))
