@@ -10,7 +10,7 @@ holds one key's rows of one day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,3 +34,28 @@ def sequence_within(df: DataFrame, key: str, time_col: str, tie: str, name: str
     return joined.select(
         *[local[c] for c in df.columns], (offsets["_offset"] + local["_local"]).cast("bigint").alias(name)
     )
+
+
+def rank_by_buckets(
+    df: DataFrame, bucket: Column, order: list[str], name: str = "rank", total: str | None = None
+) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in the global order ``order``.
+
+    ``bucket`` must be non-decreasing along ``order`` (a coarse version of its
+    first column).  Rows are numbered inside their bucket, and each bucket's
+    offset is the count of rows in the buckets before it, taken from a table
+    with one row per bucket; no task sorts the whole input.  ``total``, if
+    given, names a column holding the number of rows.
+    """
+    b = df.withColumn("_bucket", bucket)
+    local = b.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "_bucket",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy()).alias("_total"),
+    )
+    joined = local.join(offsets, "_bucket")
+    extra = [F.col("_total").cast("bigint").alias(total)] if total else []
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(name), *extra)

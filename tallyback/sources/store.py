@@ -110,13 +110,13 @@ class Store:
         return self.save_partitions(self.load(staging), name, [part])
 
 
-def stream_store(spark: SparkSession, root: str) -> Store:
-    """Where a streaming job keeps its tables and progress.
+def required_store(spark: SparkSession, root: str) -> Store:
+    """Where a job that must write keeps its tables and progress.
 
     The shared folder of the session when it names one; a local session
-    without one gets a fresh private folder, since a stream cannot run
-    without somewhere to record its progress.  A cluster session must name a
-    shared folder, because executors write stream state there too.
+    without one gets a fresh private folder, since such a job cannot run
+    without somewhere to write.  A cluster session must name a shared folder,
+    because executors write there too.
     """
     store = Store.for_inputs(spark, root)
     if store is not None:
