@@ -253,3 +253,53 @@ UNION ALL SELECT 'out_of_range',
   (SELECT count(*) FROM invoice_model_scores WHERE model_probability < 0 OR model_probability > 1)
 UNION ALL SELECT 'unknown_invoice', (SELECT count(*) FROM ids
   WHERE payment_request_id NOT IN (SELECT payment_request_id FROM payment_request_versions))"""
+
+
+def _ingest(spark: SparkSession, root: str, name: str, required: list[str]) -> DataFrame:
+    """Schema-checked load: invalid rows to ``<name>_quarantine`` with a reason, distinct valid rows stored."""
+    from tallyback.sources.store import required_store
+    from tallyback.sources.tables import read_table
+
+    rows = read_table(spark, root, name)  # stops on a missing or mistyped column before any row is read
+    reasons = [F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in required]
+    reasons.append(
+        F.when(
+            F.col("dbt_valid_to").isNotNull() & ~(F.col("dbt_valid_to") > F.col("dbt_valid_from")),
+            F.lit("dbt_valid_to not after dbt_valid_from"),
+        )
+    )
+    checked = rows.withColumn("_reason", F.coalesce(*reasons))
+    store = required_store(spark, root)
+    store.save(
+        checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"), f"{name}_quarantine"
+    )
+    clean = checked.where(F.col("_reason").isNull()).drop("_reason").distinct()
+    return store.save(clean, f"{name}_clean")
+
+
+def ingest_request_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The versioned invoice table, schema-checked, invalid rows quarantined, repeated rows collapsed."""
+    from tallyback.sources.schemas import REQUIRED_NOT_NULL
+
+    return _ingest(spark, root, "payment_request_versions", REQUIRED_NOT_NULL["payment_request_versions"])
+
+
+def ingest_partner_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The versioned partner table, schema-checked, invalid rows quarantined, repeated rows collapsed."""
+    from tallyback.sources.schemas import REQUIRED_NOT_NULL
+
+    return _ingest(spark, root, "partner_versions", REQUIRED_NOT_NULL["partner_versions"])
+
+
+def _ingest_sql(table: str, required: list[str]) -> str:
+    nulls = " AND ".join(f"{c} IS NOT NULL" for c in required)
+    return f"""
+SELECT DISTINCT * FROM {table}
+WHERE {nulls} AND (dbt_valid_to IS NULL OR dbt_valid_to > dbt_valid_from)"""
+
+
+INGEST_REQUEST_VERSIONS_SQL = _ingest_sql(
+    "payment_request_versions",
+    ["payment_request_id", "partner_id", "amount_requested_cent", "created_at", "dbt_valid_from"],
+)
+INGEST_PARTNER_VERSIONS_SQL = _ingest_sql("partner_versions", ["partner_id", "created_at", "dbt_valid_from"])

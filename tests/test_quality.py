@@ -23,6 +23,8 @@ JOBS = [
     (QL.orphan_partner_requests, QL.ORPHAN_PARTNER_REQUESTS_SQL),
     (QL.latest_model_scores, QL.LATEST_MODEL_SCORES_SQL),
     (QL.model_score_audit, QL.MODEL_SCORE_AUDIT_SQL),
+    (QL.ingest_request_versions, QL.INGEST_REQUEST_VERSIONS_SQL),
+    (QL.ingest_partner_versions, QL.INGEST_PARTNER_VERSIONS_SQL),
 ]
 
 SCALES = os.environ.get("TALLYBACK_TEST_SCALES", "odd,sf0.001").split(",")
@@ -68,3 +70,30 @@ def test_score_merge_is_independent_of_batches(spark):
     assert sorted(both.collect()) == whole
     assert {r.payment_request_id: r.model_probability for r in whole} == {1: 0.9, 2: None, 3: 0.1}
     assert {r.payment_request_id: r.distinct_scores for r in SC.rescored_ids(feed).collect()} == {1: 3, 2: 2}
+
+
+def test_ingest_stops_on_a_mistyped_column(spark, tmp_path):
+    from tallyback.sources.tables import SchemaMismatch
+
+    bad = spark.createDataFrame([(1, "x")], "partner_id string, partner_name string")
+    bad.write.parquet(str(tmp_path / "partner_versions.parquet"))
+    with pytest.raises(SchemaMismatch):
+        QL.ingest_partner_versions(spark, str(tmp_path))
+
+
+def test_ingest_quarantines_with_a_reason(spark, tmp_path):
+    t = dt.datetime
+    rows = [
+        (1, "a", t(2022, 1, 1), True, "standard", t(2022, 1, 1), None),
+        (1, "a", t(2022, 1, 1), True, "standard", t(2022, 1, 1), None),
+        (2, "b", None, False, None, t(2022, 1, 1), None),
+        (3, "c", t(2022, 1, 1), None, None, t(2022, 2, 1), t(2022, 2, 1)),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "partner_id long, partner_name string, created_at timestamp_ntz, is_suspended boolean, "
+        "payment_request_approval_policy string, dbt_valid_from timestamp_ntz, dbt_valid_to timestamp_ntz",
+    )
+    df.write.parquet(str(tmp_path / "partner_versions.parquet"))
+    clean = QL.ingest_partner_versions(spark, str(tmp_path))
+    assert [r.partner_id for r in clean.collect()] == [1]
