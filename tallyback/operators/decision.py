@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyback.functions import expressions as E
@@ -42,24 +42,34 @@ def last_balance(cohort: DataFrame, balances: DataFrame, policy: Policy) -> Data
     )
 
 
+def check_expressions(policy: Policy) -> dict[str, Column]:
+    """The independent Pass/Fail checks as column expressions; a null input passes."""
+    return {
+        "current_dpc90_rate_check_client": E.check(F.col("dpc90_rate_client") > F.lit(policy.client_dpc90_max)),
+        "current_dpc120_rate_check_client": E.check(F.col("dpc120_rate_client") > F.lit(policy.client_dpc120_max)),
+        "current_dpc90_rate_check_partner": E.check(F.col("dpc90_rate_partner") > F.lit(policy.partner_dpc90_max)),
+        "current_dpc120_rate_check_partner": E.check(F.col("dpc120_rate_partner") > F.lit(policy.partner_dpc120_max)),
+        "partner_always_manual_check": E.check(
+            F.col("payment_request_approval_policy") == F.lit(policy.manual_policy_value)
+        ),
+        "partner_suspended_check": E.check(F.col("is_suspended") == F.lit(True)),
+        "partner_has_history_check": E.check(F.col("partner_has_history") == F.lit(False)),
+        "client_has_history_check": E.check(F.col("client_has_history") == F.lit(False)),
+    }
+
+
 def rule_checks(features: DataFrame, policy: Policy) -> DataFrame:
-    """The independent Pass/Fail checks; a null input passes."""
-    return features.withColumns(
-        {
-            "current_dpc90_rate_check_client": E.check(F.col("dpc90_rate_client") > F.lit(policy.client_dpc90_max)),
-            "current_dpc120_rate_check_client": E.check(F.col("dpc120_rate_client") > F.lit(policy.client_dpc120_max)),
-            "current_dpc90_rate_check_partner": E.check(F.col("dpc90_rate_partner") > F.lit(policy.partner_dpc90_max)),
-            "current_dpc120_rate_check_partner": E.check(
-                F.col("dpc120_rate_partner") > F.lit(policy.partner_dpc120_max)
-            ),
-            "partner_always_manual_check": E.check(
-                F.col("payment_request_approval_policy") == F.lit(policy.manual_policy_value)
-            ),
-            "partner_suspended_check": E.check(F.col("is_suspended") == F.lit(True)),
-            "partner_has_history_check": E.check(F.col("partner_has_history") == F.lit(False)),
-            "client_has_history_check": E.check(F.col("client_has_history") == F.lit(False)),
-        }
-    )
+    """The independent Pass/Fail checks as columns of ``features``."""
+    return features.withColumns(check_expressions(policy))
+
+
+def first_failed_of(checks: dict[str, Column], order: tuple[str, ...] = HARDCUT_ORDER) -> Column:
+    """Name of the first failing check in ``order`` among the given expressions, else 'Pass'."""
+    expr = None
+    for name in order:
+        cond = checks[name] == F.lit("Fail")
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr.otherwise(F.lit("Pass"))
 
 
 def first_failed(order: tuple[str, ...] = HARDCUT_ORDER):

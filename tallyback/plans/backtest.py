@@ -11,6 +11,8 @@ in one pass), ``client_history`` -> ``partner_checks``, ``client_checks``,
 
 from __future__ import annotations
 
+import hashlib
+
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +49,16 @@ class Backtest:
         self.persist = persist and self.store is not None
         self._stages: dict[str, DataFrame] = {}
 
+    @property
+    def run_tag(self) -> str:
+        """A short digest of the policy: runs of different policies never share stored stages."""
+        return hashlib.sha1(repr(self.policy).encode()).hexdigest()[:10]
+
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Build a stage once; with a store, write it under this policy's run and read it back."""
         if name not in self._stages:
             df = build()
-            self._stages[name] = self.store.save(df, name) if self.persist else df
+            self._stages[name] = self.store.save(df, f"run-{self.run_tag}/{name}") if self.persist else df
         return self._stages[name]
 
     # ----- cohort ------------------------------------------------------------
