@@ -304,3 +304,52 @@ def partner_overdraft_check(spark: SparkSession, root: str, policy: Policy | Non
     return found.withColumn(
         "partner_overdraft_check", E.check(F.col("open_balance_usd") > F.lit(bt.policy.overdraft_threshold))
     )
+
+
+def partner_exposure_global_scope(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
+    """Partner exposure as originally written: each history invoice credits one cohort invoice only.
+
+    The written form picks, per history invoice across the whole cohort, the
+    pairing with the latest ``coalesce(valid_to day, incoming day)``, then the
+    latest incoming invoice, then the latest version start.  For every
+    version the best incoming invoice is the partner's latest cohort invoice
+    (it has the latest day and creation time), so each history invoice goes
+    to one partner's latest cohort invoice, in the visible version with the
+    largest (end day or that day, incoming creation, incoming id, start).
+    Computed that way, no request x history pairs are formed.
+    Other cohort invoices get null totals.
+    """
+    from tallyback.functions import expressions as E
+    from tallyback.operators.broadcast import bounded_broadcast
+    from tallyback.operators.versions import latest_per_key
+    from tallyback.sources.tables import Tables
+
+    bt = _bt(spark, root, policy)
+    cohort = bt.cohort().select("payment_request_id", "partner_id", "created_at")
+    last = latest_per_key(cohort.withColumnRenamed("payment_request_id", "rid"), ["partner_id"], ("created_at", "rid"))
+    last = last.select("partner_id", "rid", F.col("created_at").alias("_rc"), E.to_day("created_at").alias("d"))
+    history = Tables(spark, root).requests.select(
+        "payment_request_id",
+        "partner_id",
+        "amount_requested_cent",
+        "created_at",
+        "is_approved",
+        "is_paid",
+        "is_closed",
+        "dbt_valid_from",
+        "dbt_valid_to",
+    ).distinct()
+    seen = history.join(bounded_broadcast(last, 1_000_000), "partner_id").where(
+        (E.to_day("dbt_valid_from") < F.col("d")) & (E.to_day("created_at") < F.col("d"))
+    )
+    seen = seen.withColumn("_k", F.coalesce(E.to_day("dbt_valid_to"), F.col("d")))
+    chosen = latest_per_key(seen, ["payment_request_id"], ("_k", "_rc", "rid", "dbt_valid_from"))
+    amt = F.col("amount_requested_cent")
+    credited = chosen.groupBy("rid").agg(
+        E.cents_to_units(F.sum(amt)).alias("total_requested"),
+        E.cents_to_units(F.sum(F.when(E.approved_flag(), amt))).alias("total_approved"),
+        E.cents_to_units(F.sum(F.when(E.open_flag(), amt))).alias("total_outstanding"),
+    )
+    return cohort.join(credited, cohort["payment_request_id"] == credited["rid"], "left").select(
+        "payment_request_id", "partner_id", *EXPOSURE
+    )

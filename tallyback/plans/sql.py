@@ -417,3 +417,27 @@ UNION ALL SELECT 'partner_exposure', count(DISTINCT payment_request_id) FROM pch
   WHERE total_requested IS NOT NULL
 UNION ALL SELECT 'client_exposure', count(DISTINCT payment_request_id) FROM cchecks
   WHERE total_requested IS NOT NULL"""
+
+PARTNER_EXPOSURE_GLOBAL_SCOPE_SQL = f"""WITH {COHORT_CTES},
+h AS (SELECT DISTINCT payment_request_id, partner_id, amount_requested_cent, created_at, is_approved, is_paid,
+        is_closed, dbt_valid_from, dbt_valid_to FROM payment_request_versions),
+pairs AS (
+  SELECT a.payment_request_id AS rid, b.*,
+    row_number() OVER (PARTITION BY b.payment_request_id ORDER BY
+      coalesce(CAST(b.dbt_valid_to AS DATE), CAST(a.created_at AS DATE)) DESC, a.created_at DESC,
+      a.payment_request_id DESC, b.dbt_valid_from DESC, (b.dbt_valid_to IS NULL) DESC,
+      b.dbt_valid_to DESC NULLS LAST, b.amount_requested_cent DESC NULLS LAST, b.created_at DESC NULLS LAST,
+      b.is_approved DESC NULLS LAST, b.is_paid DESC NULLS LAST, b.is_closed DESC NULLS LAST) AS rn
+  FROM cohort a JOIN h b
+    ON a.partner_id = b.partner_id
+   AND CAST(b.dbt_valid_from AS DATE) < CAST(a.created_at AS DATE)
+   AND CAST(b.created_at AS DATE) < CAST(a.created_at AS DATE)),
+g AS (
+  SELECT rid, sum(amount_requested_cent) AS req_c,
+    sum(CASE WHEN is_closed = false AND is_approved = true THEN amount_requested_cent END) AS appr_c,
+    sum(CASE WHEN is_closed = false AND is_approved = true AND is_paid = false THEN amount_requested_cent END)
+      AS open_c
+  FROM pairs WHERE rn = 1 GROUP BY rid)
+SELECT c.payment_request_id, c.partner_id, CAST(g.req_c AS DOUBLE) / 100 AS total_requested,
+  CAST(g.appr_c AS DOUBLE) / 100 AS total_approved, CAST(g.open_c AS DOUBLE) / 100 AS total_outstanding
+FROM cohort c LEFT JOIN g ON g.rid = c.payment_request_id"""

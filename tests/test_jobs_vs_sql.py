@@ -50,6 +50,7 @@ JOBS = [
     (Q.cohort_partner_summary, S.COHORT_PARTNER_SUMMARY_SQL),
     (Q.stage_coverage, S.STAGE_COVERAGE_SQL),
     (Q.approval_override, S.APPROVAL_OVERRIDE_SQL),
+    (Q.partner_exposure_global_scope, S.PARTNER_EXPOSURE_GLOBAL_SCOPE_SQL),
 ]
 
 SCALES = os.environ.get("TALLYBACK_TEST_SCALES", "odd,sf0.001").split(",")
