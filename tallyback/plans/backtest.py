@@ -41,9 +41,16 @@ class Backtest:
         policy: Policy | None = None,
         store: Store | None = None,
         persist: bool = True,
+        requests: DataFrame | None = None,
+        candidates: DataFrame | None = None,
     ):
+        """``requests`` replaces the versioned invoice table; ``candidates``, shaped like
+        it, is where the cohort is chosen from instead (the invoices to decide)."""
         self.spark = spark
         self.tables = Tables(spark, root)
+        if requests is not None:
+            self.tables.use("payment_request_versions", requests)
+        self.candidates = candidates
         self.policy = policy or Policy()
         self.store = store or Store.for_inputs(spark, root)
         self.persist = persist and self.store is not None
@@ -67,7 +74,8 @@ class Backtest:
         """Cohort invoices with amount, payer domain, free-mail flag and outcome labels."""
 
         def build():
-            picked = C.select_cohort(self.tables.requests, self.tables.domains, self.policy)
+            source = self.candidates if self.candidates is not None else self.tables.requests
+            picked = C.select_cohort(source, self.tables.domains, self.policy)
             picked = picked.withColumn("amount", E.cents_to_units("amount_requested_cent"))
             return C.free_mail_flags(picked, self.tables.domains, self.policy)
 

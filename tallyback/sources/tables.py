@@ -56,6 +56,11 @@ class Tables:
         self.root = root
         self._cache: dict[str, DataFrame] = {}
 
+    def use(self, name: str, df: DataFrame) -> "Tables":
+        """Serve ``df`` as table ``name`` instead of reading it, e.g. a table merged from a feed."""
+        self._cache[name] = df
+        return self
+
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
