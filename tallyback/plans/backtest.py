@@ -12,6 +12,7 @@ in one pass), ``client_history`` -> ``partner_checks``, ``client_checks``,
 from __future__ import annotations
 
 import hashlib
+import os
 
 from collections.abc import Callable
 
@@ -31,6 +32,33 @@ from tallyback.sources.tables import Tables
 SIDES = {"partner": "partner_id", "client": "invoiced_customer_id"}
 
 
+# Stages built in this process, per (application, inputs, their files, policy, storage):
+# later jobs of the same run reuse them instead of building and writing them again.
+_RUNS: dict[tuple, dict[str, DataFrame]] = {}
+
+
+def inputs_fingerprint(root: str) -> str | None:
+    """Digest of the names, sizes and modification times of the input files (local folders only)."""
+    if not os.path.isdir(root):
+        return None
+    entries = []
+    for name in sorted(os.listdir(root)):
+        st = os.stat(os.path.join(root, name))
+        entries.append((name, st.st_size, st.st_mtime_ns))
+    return hashlib.sha1(repr(entries).encode()).hexdigest()
+
+
+def _shared_stages(bt: "Backtest", root: str) -> dict[str, DataFrame]:
+    key = (
+        bt.spark.sparkContext.applicationId,
+        os.path.abspath(root),
+        inputs_fingerprint(root),
+        repr(bt.policy),
+        bt.store.base if bt.persist else None,
+    )
+    return _RUNS.setdefault(key, {})
+
+
 class Backtest:
     """One run of a policy over one folder of input tables."""
 
@@ -54,7 +82,8 @@ class Backtest:
         self.policy = policy or Policy()
         self.store = store or Store.for_inputs(spark, root)
         self.persist = persist and self.store is not None
-        self._stages: dict[str, DataFrame] = {}
+        shared = requests is None and candidates is None
+        self._stages: dict[str, DataFrame] = _shared_stages(self, root) if shared else {}
 
     @property
     def run_tag(self) -> str:
