@@ -87,8 +87,10 @@ class Backtest:
 
     @property
     def run_tag(self) -> str:
-        """A short digest of the policy: runs of different policies never share stored stages."""
-        return hashlib.sha1(repr(self.policy).encode()).hexdigest()[:10]
+        """A short digest of the policy and the application: runs of different policies, or
+        applications running at the same time, never write each other's stored stages."""
+        app = self.spark.sparkContext.applicationId
+        return hashlib.sha1(f"{app}|{self.policy!r}".encode()).hexdigest()[:12]
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build a stage once; with a store, write it under this policy's run and read it back."""
