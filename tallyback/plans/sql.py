@@ -1,4 +1,4 @@
-"""Reference SQL of the backtest jobs, for DuckDB over the same tables.
+"""Plain DuckDB SQL of the backtest jobs, stating each result over the same tables.
 
 Each constant computes one job's result directly from the input tables
 (registered as views under their names) in the plainest form: history is
