@@ -43,7 +43,9 @@ def select_cohort(versions: DataFrame, domains: DataFrame, policy: Policy) -> Da
     payer domain is matched exactly against the excluded list; a null email or
     one without '@' has no domain and stays.
     """
-    current = current_versions(versions)
+    # The free-text description is the widest column and no rule reads it; versions that
+    # differ only in it give the same cohort row, so it is dropped before the shuffle.
+    current = current_versions(versions.drop("description"))
     kept = current.where(E.is_false("is_closed") & created_between(policy.cohort_start, policy.cohort_end))
     kept = kept.withColumn("payer_domain", E.email_domain("payer_email_address"))
     excluded = listed_domains(domains, policy.excluded_list)
