@@ -1,0 +1,30 @@
+"""Intermediate tables in the folder that the cluster's machines share."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A new folder's path under spark.checkpoint.dir.
+
+    Only a local session may leave that setting out; it then gets a temporary folder.
+    """
+    root = spark.conf.get(SHARED, None) or spark.sparkContext.getConf().get(SHARED)
+    if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError(f"set {SHARED} to a folder that all machines share")
+        root = tempfile.mkdtemp(prefix="tallyback-")
+    return f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of df written as a table and read again, so that later work starts from them."""
+    folder = shared_folder(df.sparkSession)
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
