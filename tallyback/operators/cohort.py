@@ -6,17 +6,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyback.functions import expressions as E
-from tallyback.operators.broadcast import bounded_broadcast
 from tallyback.operators.versions import current_versions
 from tallyback.policy import Policy
 
-MAX_LIST_ROWS = 100_000
+#: What a cohort invoice needs of its current version.
+COHORT_COLUMNS = (
+    "payment_request_id",
+    "partner_id",
+    "invoiced_customer_id",
+    "payer_email_address",
+    "amount_requested_cent",
+    "created_at",
+    "due_date",
+    "paid_at",
+    "is_approved",
+    "is_paid",
+    "is_closed",
+    "dbt_valid_from",
+    "dbt_valid_to",
+)
 
 
 def listed_domains(domains: DataFrame, list_name: str) -> DataFrame:
-    """Distinct domains of one list, as a lookup table of a checked size."""
-    listed = domains.where(F.col("list_name") == F.lit(list_name)).select("domain").distinct()
-    return bounded_broadcast(listed, MAX_LIST_ROWS)
+    """Distinct domains of one list."""
+    return domains.where(F.col("list_name") == F.lit(list_name)).select("domain").distinct()
+
+
+def current_in_window(versions: DataFrame, policy: Policy) -> DataFrame:
+    """Invoices whose current version is unclosed and was created in the policy's window.
+
+    Only ids with such an open version can qualify. The scan finds them first, so that
+    no other invoice's versions are shuffled to choose the latest.
+    """
+    wanted = E.is_false("is_closed") & created_between(policy.cohort_start, policy.cohort_end)
+    opened = versions.select(*COHORT_COLUMNS).where(F.col("dbt_valid_to").isNull())
+    likely = opened.where((F.col("is_closed") == F.lit(False)) & created_between(policy.cohort_start, policy.cohort_end))
+    some = opened.join(likely.select("payment_request_id").distinct(), "payment_request_id", "left_semi")
+    return current_versions(some).where(wanted)
 
 
 def with_labels(df: DataFrame, policy: Policy) -> DataFrame:
@@ -43,11 +69,7 @@ def select_cohort(versions: DataFrame, domains: DataFrame, policy: Policy) -> Da
     payer domain is matched exactly against the excluded list; a null email or
     one without '@' has no domain and stays.
     """
-    # The free-text description is the widest column and no rule reads it; versions that
-    # differ only in it give the same cohort row, so it is dropped before the shuffle.
-    current = current_versions(versions.drop("description"))
-    kept = current.where(E.is_false("is_closed") & created_between(policy.cohort_start, policy.cohort_end))
-    kept = kept.withColumn("payer_domain", E.email_domain("payer_email_address"))
+    kept = current_in_window(versions, policy).withColumn("payer_domain", E.email_domain("payer_email_address"))
     excluded = listed_domains(domains, policy.excluded_list)
     kept = kept.join(excluded, kept["payer_domain"] == excluded["domain"], "left_anti")
     return with_labels(kept, policy)
@@ -62,9 +84,7 @@ def free_mail_flags(cohort: DataFrame, domains: DataFrame, policy: Policy) -> Da
 
 def agency_exclusions(versions: DataFrame, domains: DataFrame, policy: Policy) -> DataFrame:
     """Which listed agency domains remove invoices from the window, with counts and amounts."""
-    current = current_versions(versions)
-    window = current.where(E.is_false("is_closed") & created_between(policy.cohort_start, policy.cohort_end))
-    window = window.withColumn("payer_domain", E.email_domain("payer_email_address"))
+    window = current_in_window(versions, policy).withColumn("payer_domain", E.email_domain("payer_email_address"))
     excluded = listed_domains(domains, policy.excluded_list)
     hit = window.join(excluded, window["payer_domain"] == excluded["domain"], "inner")
     return hit.groupBy("domain").agg(

@@ -63,22 +63,10 @@ def rule_checks(features: DataFrame, policy: Policy) -> DataFrame:
     return features.withColumns(check_expressions(policy))
 
 
-def first_failed_of(checks: dict[str, Column], order: tuple[str, ...] = HARDCUT_ORDER) -> Column:
-    """Name of the first failing check in ``order`` among the given expressions, else 'Pass'."""
-    expr = None
-    for name in order:
-        cond = checks[name] == F.lit("Fail")
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr.otherwise(F.lit("Pass"))
-
-
-def first_failed(order: tuple[str, ...] = HARDCUT_ORDER):
-    """Name of the first failing check in ``order``, else 'Pass'."""
-    expr = None
-    for name in order:
-        cond = F.col(name) == F.lit("Fail")
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr.otherwise(F.lit("Pass"))
+def first_failed(checks: dict[str, Column] | None = None, order: tuple[str, ...] = HARDCUT_ORDER) -> Column:
+    """Name of the first failing check in ``order``, else 'Pass'; checks are columns unless given."""
+    failed = [F.when((checks[name] if checks else F.col(name)) == "Fail", F.lit(name)) for name in order]
+    return F.coalesce(*failed, F.lit("Pass"))
 
 
 def with_model_cut(df: DataFrame, policy: Policy) -> DataFrame:

@@ -95,25 +95,32 @@ class Spec:
     end: Column
 
 
-def visible_versions(versions: DataFrame, key: str) -> DataFrame:
-    """Per version: the first cutoff day it is chosen and the first it no longer is.
+#: The column of :func:`visible_versions` that ends a version's days, by the key it is summed over.
+ENDS = {"partner_id": "partner_end_c", "invoiced_customer_id": "client_end_c"}
 
-    ``start_c``/``end_c`` are cutoff days (``D - lag``); ``end_c`` null means
-    the version stays chosen for ever.  Versions that are never chosen get
-    ``end_c <= start_c``.
+
+def visible_versions(versions: DataFrame, last_day: dt.date) -> DataFrame:
+    """Per version: the first cutoff day it is chosen and, for either key, the first it no longer is.
+
+    Cutoff days are ``D - lag``; a null end means the version stays chosen for ever, and
+    versions that are never chosen end no later than they start. Versions that no decision up
+    to ``last_day`` can see are left out by the scan. An optional column ``known_at`` is when a
+    version was received, if later than its start. One shuffle by invoice serves both keys.
     """
-    v = versions.select(*HISTORY_COLUMNS).where(
-        F.col(key).isNotNull()
-        & F.col("payment_request_id").isNotNull()
-        & F.col("created_at").isNotNull()
-        & F.col("dbt_valid_from").isNotNull()
+    last = E.ts_literal(f"{last_day} 00:00:00")
+    received = ["known_at"] if "known_at" in versions.columns else []
+    v = versions.select(*HISTORY_COLUMNS, *received).where(
+        F.col("payment_request_id").isNotNull()
+        & (F.col("created_at") < last)
+        & (F.col("dbt_valid_from") < last)
         & F.col("amount_requested_cent").isNotNull()
     )
-    a = F.greatest(E.to_day("dbt_valid_from"), E.to_day("created_at"))
-    v = v.withColumn("start_c", F.date_add(a, 1))
-    w = Window.partitionBy(key, "payment_request_id").orderBy(*history_order())
-    following = w.rowsBetween(1, Window.unboundedFollowing)
-    return v.withColumn("end_c", F.min("start_c").over(following))
+    days = [E.to_day(c) for c in ("dbt_valid_from", "created_at", *received)]
+    v = v.withColumn("start_c", F.date_add(F.greatest(*days), 1)).repartition("payment_request_id")
+    for key, end in ENDS.items():
+        later = Window.partitionBy(key, "payment_request_id").orderBy(*history_order()).rowsBetween(1, Window.unboundedFollowing)
+        v = v.withColumn(end, F.min("start_c").over(later))
+    return v
 
 
 def _late_start(s: Column, days: int, cond: Column) -> Column:
@@ -215,8 +222,8 @@ def delta_events(visible: DataFrame, key: str, specs: list[Spec], lo: dt.date, h
                 end_values[k] = end_values[k] - F.when(started, v.cast("long")).otherwise(zero)
         structs.append(F.struct(spec.end.alias("day"), *[end_values[k].alias(k) for k in names]))
     lo_lit, hi_lit = E.date_literal(lo), E.date_literal(hi)
-    events = visible.select(key, F.inline(F.array(*structs)))
-    events = events.where(F.col("day").isNotNull() & (F.col("day") <= hi_lit))
+    entity = visible.where(F.col(key).isNotNull()).withColumn("end_c", F.col(ENDS[key]))
+    events = entity.select(key, F.inline(F.filter(F.array(*structs), lambda s: s["day"] <= hi_lit)))
     events = events.withColumn("day", F.greatest(F.col("day"), lo_lit))
     return events.groupBy(key, "day").agg(*[F.sum(k).alias(k) for k in names])
 
@@ -233,7 +240,7 @@ def running_at(events: DataFrame, probes: DataFrame, key: str, names: list[str])
 
 
 def history_measures(
-    versions: DataFrame,
+    visible: DataFrame,
     cohort: DataFrame,
     key: str,
     specs: list[Spec],
@@ -242,12 +249,12 @@ def history_measures(
 ) -> DataFrame:
     """Raw measure sums for each cohort row (``payment_request_id``, ``key``, ``D``).
 
+    ``visible`` comes from :func:`visible_versions` with ``hi`` as its last day.
     ``cohort`` must hold ``payment_request_id``, ``key`` and ``created_at``;
     its creation days must lie in ``[lo, hi]``.  Rows with a null key get no
     measures (null); the callers turn those into their null-or-zero defaults.
     """
     names = measure_names(specs)
-    visible = visible_versions(versions, key)
     events = delta_events(visible, key, specs, lo, hi)
     req = cohort.select("payment_request_id", key, E.to_day("created_at").alias("day"))
     probes = req.where(F.col(key).isNotNull()).select(key, "day").distinct()
@@ -298,7 +305,7 @@ def daily_panel(versions: DataFrame, key: str, policy: Policy, start: dt.date, e
     """
     spec = exposure_spec(policy.replace(aging_days=(90,), delinquency_days=()), 0)
     names = measure_names([spec])
-    events = delta_events(visible_versions(versions, key), key, [spec], start, end)
+    events = delta_events(visible_versions(versions, end), key, [spec], start, end)
     w = Window.partitionBy(key).orderBy("day")
     run = events.select(
         key,

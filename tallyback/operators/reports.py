@@ -178,13 +178,14 @@ def threshold_sweep(scored: DataFrame, thresholds: list[float]) -> DataFrame:
     rows = scored.select("model_probability", "dpd30", amt.alias("_amt"), grid)
     cut = F.col("model_probability") > F.col("threshold")
     kept = ~F.coalesce(cut, F.lit(False))
+    every = scored.sparkSession.createDataFrame([(float(t),) for t in thresholds], "threshold double")
     agg = rows.groupBy("threshold").agg(
         F.count_if(cut).alias("cut_count"),
         F.count_if(kept).alias("kept_count"),
         F.sum(F.when(kept & (F.col("dpd30") == 1), F.col("_amt")).otherwise(zero)).alias("_k30"),
         F.sum(F.when(kept, F.col("_amt")).otherwise(zero)).alias("_k"),
     )
-    return agg.select(
+    return every.join(agg, "threshold", "left").fillna(0, ["cut_count", "kept_count"]).select(
         F.round("threshold", 2).alias("threshold"),
         "cut_count",
         "kept_count",

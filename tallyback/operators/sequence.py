@@ -10,9 +10,11 @@ holds one key's rows of one day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyback.sources.store import stored
+
 
 def sequence_within(df: DataFrame, key: str, time_col: str, tie: str, name: str = "seq") -> DataFrame:
     """Add ``name``: 1, 2, 3 ... per ``key`` in order of (``time_col``, ``tie``).
@@ -36,26 +38,17 @@ def sequence_within(df: DataFrame, key: str, time_col: str, tie: str, name: str
     )
 
 
-def rank_by_buckets(
-    df: DataFrame, bucket: Column, order: list[str], name: str = "rank", total: str | None = None
-) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in the global order ``order``.
+def rank_all(df: DataFrame, order: list[str], name: str, total: str) -> DataFrame:
+    """Add ``name``, each row's position from 1 in the order of all rows, and ``total``, their number.
 
-    ``bucket`` must be non-decreasing along ``order`` (a coarse version of its
-    first column).  Rows are numbered inside their bucket, and each bucket's
-    offset is the count of rows in the buckets before it, taken from a table
-    with one row per bucket; no task sorts the whole input.  ``total``, if
-    given, names a column holding the number of rows.
+    Rows are sorted in ranges of ``order``, which splits a common first value by the next
+    column. A range's rows are numbered in its task, and follow the rows of the ranges before.
     """
-    b = df.withColumn("_bucket", bucket)
-    local = b.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy()).alias("_total"),
-    )
-    joined = local.join(offsets, "_bucket")
-    extra = [F.col("_total").cast("bigint").alias(total)] if total else []
-    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(name), *extra)
+    within = (1 << 33) - 1
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    ranged = stored(ranged.withColumn("_range", F.shiftright("_at", 33)))
+    counts = ranged.groupBy("_range").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).withColumn(total, F.sum("_n").over(Window.partitionBy()))
+    position = F.col("_before") + F.col("_at").bitwiseAND(F.lit(within)) + 1
+    return ranged.join(offsets, "_range").select(*df.columns, position.alias(name), total)

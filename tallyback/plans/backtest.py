@@ -1,10 +1,11 @@
 """The backtest as a chain of stored stages.
 
 Each stage is built once per :class:`Backtest`, written to the shared store
-and read back, so every later stage starts from files:
+and read back, so every later stage starts from files. Jobs share stages only if
+they are given the same :class:`Backtest`, and a new one reads the inputs anew:
 
-``cohort`` -> ``partner_state``, ``partner_history`` (exposure and track record
-in one pass), ``client_history`` -> ``partner_checks``, ``client_checks``,
+``driver`` (the cohort) -> ``partner_hardcut_checks_1`` (its partners' state), ``history`` (when each version counts) ->
+``partner_history``, ``client_history`` (exposure and track record in one pass) -> ``partner_hardcuts_checks``, ``client_hardcuts_checks``,
 ``partner_segmentation``, ``client_segmentation`` -> ``all_rules`` ->
 ``hardcut_pass`` -> ``final_decision`` -> reports.
 """
@@ -12,8 +13,6 @@ in one pass), ``client_history`` -> ``partner_checks``, ``client_checks``,
 from __future__ import annotations
 
 import hashlib
-import os
-
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,44 +20,18 @@ from pyspark.sql import functions as F
 
 from tallyback.functions import expressions as E
 from tallyback.operators import cohort as C
+from tallyback.operators import crediting as CR
 from tallyback.operators import decision as D
 from tallyback.operators import history as H
 from tallyback.operators import reports as R
 from tallyback.operators.scores import latest_scores
-from tallyback.policy import HARDCUT_ORDER, Policy
+from tallyback.policy import Policy
 from tallyback.sources.store import Store
 from tallyback.sources.tables import Tables
 
 SIDES = {"partner": "partner_id", "client": "invoiced_customer_id"}
 
 
-# Stages built in this process, per (application, inputs, their files, policy, storage):
-# later jobs of the same run reuse them instead of building and writing them again.
-_RUNS: dict[tuple, dict[str, DataFrame]] = {}
-
-
-def inputs_fingerprint(root: str) -> str | None:
-    """Digest of the names, sizes and modification times of the input files (local folders only)."""
-    if not os.path.isdir(root):
-        return None
-    entries = []
-    for name in sorted(os.listdir(root)):
-        st = os.stat(os.path.join(root, name))
-        entries.append((name, st.st_size, st.st_mtime_ns))
-    return hashlib.sha1(repr(entries).encode()).hexdigest()
-
-
-def _shared_stages(bt: "Backtest", root: str) -> dict[str, DataFrame]:
-    key = (
-        bt.spark.sparkContext.applicationId,
-        os.path.abspath(root),
-        inputs_fingerprint(root),
-        repr(bt.policy),
-        bt.store.base if bt.persist else None,
-    )
-    return _RUNS.setdefault(key, {})
-
-
 class Backtest:
     """One run of a policy over one folder of input tables."""
 
@@ -67,36 +40,29 @@ class Backtest:
         spark: SparkSession,
         root: str,
         policy: Policy | None = None,
-        store: Store | None = None,
-        persist: bool = True,
         requests: DataFrame | None = None,
         candidates: DataFrame | None = None,
+        name: str | None = None,
     ):
         """``requests`` replaces the versioned invoice table; ``candidates``, shaped like
-        it, is where the cohort is chosen from instead (the invoices to decide)."""
+        it, is where the cohort is chosen from instead (the invoices to decide). ``name``
+        is the folder of the stored stages, empty for none; other policies than the default
+        have their own."""
         self.spark = spark
         self.tables = Tables(spark, root)
         if requests is not None:
             self.tables.use("payment_request_versions", requests)
         self.candidates = candidates
         self.policy = policy or Policy()
-        self.store = store or Store.for_inputs(spark, root)
-        self.persist = persist and self.store is not None
-        shared = requests is None and candidates is None
-        self._stages: dict[str, DataFrame] = _shared_stages(self, root) if shared else {}
-
-    @property
-    def run_tag(self) -> str:
-        """A short digest of the policy and the application: runs of different policies, or
-        applications running at the same time, never write each other's stored stages."""
-        app = self.spark.sparkContext.applicationId
-        return hashlib.sha1(f"{app}|{self.policy!r}".encode()).hexdigest()[:12]
+        self.store = Store(spark, root)
+        digest = hashlib.sha256(repr(self.policy).encode()).hexdigest()[:12]
+        self.name = name if name is not None else "backtest" if self.policy == Policy() else f"backtest-{digest}"
+        self._stages: dict[str, DataFrame] = {}
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Build a stage once; with a store, write it under this policy's run and read it back."""
+        """Build a stage once for this run, store it, and go on from the stored rows."""
         if name not in self._stages:
-            df = build()
-            self._stages[name] = self.store.save(df, f"run-{self.run_tag}/{name}") if self.persist else df
+            self._stages[name] = self.store.save(build(), f"{self.name}/{name}".lstrip("/"))
         return self._stages[name]
 
     # ----- cohort ------------------------------------------------------------
@@ -110,15 +76,19 @@ class Backtest:
             picked = picked.withColumn("amount", E.cents_to_units("amount_requested_cent"))
             return C.free_mail_flags(picked, self.tables.domains, self.policy)
 
-        return self.stage("cohort", build)
+        return self.stage("driver", build)
 
     # ----- partner and client features ---------------------------------------
 
     def partner_state(self) -> DataFrame:
         return self.stage(
-            "partner_state", lambda: D.partner_state(self.cohort(), self.tables.partners, self.policy)
+            "partner_hardcut_checks_1", lambda: D.partner_state(self.cohort(), self.tables.partners, self.policy)
         )
 
+    def visible(self) -> DataFrame:
+        """The history that any cohort invoice can see, with the days on which each version counts."""
+        return self.stage("history", lambda: H.visible_versions(self.tables.requests, self.policy.end_day))
+
     def history(self, side: str) -> DataFrame:
         """Raw exposure and track-record sums of one side, in one pass over the history."""
         key = SIDES[side]
@@ -126,9 +96,7 @@ class Backtest:
         specs = [H.exposure_spec(self.policy), H.track_spec(self.policy, lag)]
 
         def build():
-            return H.history_measures(
-                self.tables.requests, self.cohort(), key, specs, self.policy.start_day, self.policy.end_day
-            )
+            return H.history_measures(self.visible(), self.cohort(), key, specs, self.policy.start_day, self.policy.end_day)
 
         return self.stage(f"{side}_history", build)
 
@@ -137,7 +105,7 @@ class Backtest:
         key = SIDES[side]
         rules = self.policy.partner_limit_rules if side == "partner" else self.policy.client_limit_rules
         return self.stage(
-            f"{side}_checks", lambda: H.finish_exposure(self.history(side), key, self.policy, rules)
+            f"{side}_hardcuts_checks", lambda: H.finish_exposure(self.history(side), key, self.policy, rules)
         )
 
     def track(self, side: str) -> DataFrame:
@@ -240,7 +208,7 @@ class Backtest:
 
         def build():
             f = self.all_rules()
-            checked = D.rule_checks(f, self.policy).withColumn("hardcut_check", D.first_failed(HARDCUT_ORDER))
+            checked = D.rule_checks(f, self.policy).withColumn("hardcut_check", D.first_failed())
             free = self.cohort().select("payment_request_id", "is_free_mail")
             return checked.join(free, "payment_request_id", "left").select(
                 "payment_request_id",
@@ -310,3 +278,27 @@ class Backtest:
         out["decision_outcomes"] = self.stage("decision_outcomes", lambda: self.decision_outcomes())
         out["decision_loss_rates"] = self.stage("decision_loss_rates", lambda: self.decision_loss_rates())
         return out
+
+
+def backtest_of(spark: SparkSession, root: str, policy: Policy | Backtest | None = None) -> Backtest:
+    """A new run of a policy, or the given run, whose stages are then shared."""
+    return policy if isinstance(policy, Backtest) else Backtest(spark, root, policy)
+
+
+class WrittenCrediting(Backtest):
+    """A backtest in which each history invoice counts for one cohort invoice only.
+
+    This is how the first reports were made. The latest cohort invoice of a partner or client
+    gets all its history, and the others have none, so leaving out one invoice can change others.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, policy: Policy | None = None):
+        super().__init__(spark, root, policy)
+        self.name = f"written-{self.name}"
+
+    def partner_state(self) -> DataFrame:
+        return self.stage("partner_hardcut_checks_1", lambda: CR.credited_state(self.cohort(), self.tables.partners))
+
+    def history(self, side: str) -> DataFrame:
+        lag = self.policy.partner_track_lag if side == "partner" else self.policy.client_track_lag
+        return self.stage(f"{side}_history", lambda: CR.credited_history(self.tables.requests, self.cohort(), SIDES[side], self.policy, lag))

@@ -18,7 +18,7 @@ from tallyback.functions import expressions as E
 from tallyback.operators import decision as D
 from tallyback.operators import reports as R
 from tallyback.plans.backtest import Backtest
-from tallyback.policy import AUTO, HARDCUT_ORDER, Policy
+from tallyback.policy import AUTO, Policy
 
 # Policy fields used only after the features are built.
 DECISION_FIELDS = (
@@ -71,7 +71,7 @@ def decision_features(bt: Backtest) -> DataFrame:
 
 def policy_decision(policy: Policy) -> Column:
     """The final decision of ``policy`` as an expression over :func:`decision_features` columns."""
-    hardcut = D.first_failed_of(D.check_expressions(policy), HARDCUT_ORDER)
+    hardcut = D.first_failed(D.check_expressions(policy))
     segments = {}
     for side in ("partner", "client"):
         has = policy.has_history(F.col(f"{side}_approved"), F.col(f"{side}_approved_count"))
@@ -201,9 +201,9 @@ def tune_segment_bounds(
     A pair meets the target when its automatic approval rate reaches
     ``target_rate`` (default: the rate of ``base``).  Among those the lowest
     approved 30-day late rate wins, then the higher approval rate, then the
-    smaller bounds.  ``base`` itself is candidate 0.
+    smaller bounds.  ``base`` itself is candidate 0. Rates are over the whole cohort.
     """
-    base = base or Policy()
+    base = (base or Policy()).replace(excluded_ids=())
     pairs = [(a, b) for a in steps for b in steps if b > a]
     candidates = [base] + [base.replace(bucket_bounds=(a, b, base.bucket_bounds[2])) for a, b in pairs]
     summary = _summary(grid_report(spark, root, candidates))

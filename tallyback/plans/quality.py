@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from tallyback.functions import expressions as E
 from tallyback.operators import scores as SC
 from tallyback.operators import versions as V
+from tallyback.operators.cohort import COHORT_COLUMNS
 from tallyback.operators.sequence import sequence_within
+from tallyback.sources.schemas import REQUIRED_NOT_NULL
 from tallyback.sources.store import Store
-from tallyback.sources.tables import Tables
+from tallyback.sources.tables import Tables, read_table
 
 REQUEST_COLUMNS = [
     "payment_request_id",
@@ -52,7 +54,7 @@ def current_request_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def request_state_as_of(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every invoice as it stood at ``at``: the latest version valid at that moment."""
-    state = V.state_as_of(Tables(spark, root).requests, E.ts_literal(at))
+    state = V.state_as_of(Tables(spark, root).requests.select(*COHORT_COLUMNS), E.ts_literal(at))
     return state.select(
         "payment_request_id",
         "partner_id",
@@ -80,7 +82,9 @@ def request_sequence(spark: SparkSession, root: str) -> DataFrame:
 
 def version_chain_audit(spark: SparkSession, root: str) -> DataFrame:
     """Invoices with no or several open versions, overlaps, gaps or repeated rows."""
-    return V.chain_audit(Tables(spark, root).requests, "payment_request_id")
+    versions = Tables(spark, root).requests
+    # Texts run to kilobytes, and only whether they are equal matters.
+    return V.chain_audit(versions.withColumn("description", F.sha2("description", 256)), "payment_request_id")
 
 
 def partner_chain_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -105,11 +109,12 @@ def orphan_partner_requests(spark: SparkSession, root: str) -> DataFrame:
     """Partners issuing invoices without any partner record, with their volume."""
     t = Tables(spark, root)
     requests = t.requests
-    per_invoice = requests.groupBy("partner_id", "payment_request_id").agg(F.min("created_at").alias("_first"))
-    orphans = per_invoice.join(t.partners.select("partner_id").distinct(), "partner_id", "left_anti")
-    latest = V.latest_per_key(
-        requests.select(*SLIM_COLUMNS), ["payment_request_id"]
-    ).select("payment_request_id", "amount_requested_cent")
+    unknown = requests.select("partner_id", "payment_request_id", "created_at").join(
+        t.partners.select("partner_id").distinct(), "partner_id", "left_anti"
+    )
+    orphans = unknown.groupBy("partner_id", "payment_request_id").agg(F.min("created_at").alias("_first"))
+    theirs = requests.select(*SLIM_COLUMNS).join(orphans.select("payment_request_id").distinct(), "payment_request_id", "left_semi")
+    latest = V.latest_per_key(theirs, ["payment_request_id"]).select("payment_request_id", "amount_requested_cent")
     return (
         orphans.join(latest, "payment_request_id")
         .groupBy("partner_id")
@@ -122,19 +127,15 @@ def orphan_partner_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_model_scores(spark: SparkSession, root: str) -> DataFrame:
-    """One score per invoice id, merged into the stored score table when a store is set.
+    """One score per invoice id, merged into the stored score table.
 
     The ids scored more than once are stored beside it as ``rescored_ids``.
     """
     feed = Tables(spark, root).scores
-    store = Store.for_inputs(spark, root)
-    if store is None:
-        return SC.latest_scores(feed)
+    store = Store(spark, root)
     store.save(SC.rescored_ids(feed), "rescored_ids")
-    merged = SC.merge_scores(store.load_or_none("latest_model_scores"), feed)
-    # Write to a fresh name first: the merge reads the table it replaces.
-    staged = store.save(merged, "latest_model_scores_next")
-    return store.save(staged, "latest_model_scores")
+    known = store.load("latest_model_scores") if store.has("latest_model_scores") else None
+    return store.save(SC.merge_scores(known, feed), "latest_model_scores")
 
 
 def model_score_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -257,9 +258,6 @@ UNION ALL SELECT 'unknown_invoice', (SELECT count(*) FROM ids
 
 def _ingest(spark: SparkSession, root: str, name: str, required: list[str]) -> DataFrame:
     """Schema-checked load: invalid rows to ``<name>_quarantine`` with a reason, distinct valid rows stored."""
-    from tallyback.sources.store import required_store
-    from tallyback.sources.tables import read_table
-
     rows = read_table(spark, root, name)  # stops on a missing or mistyped column before any row is read
     reasons = [F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in required]
     reasons.append(
@@ -269,7 +267,7 @@ def _ingest(spark: SparkSession, root: str, name: str, required: list[str]) -> D
         )
     )
     checked = rows.withColumn("_reason", F.coalesce(*reasons))
-    store = required_store(spark, root)
+    store = Store(spark, root)
     store.save(
         checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"), f"{name}_quarantine"
     )
@@ -279,15 +277,11 @@ def _ingest(spark: SparkSession, root: str, name: str, required: list[str]) -> D
 
 def ingest_request_versions(spark: SparkSession, root: str) -> DataFrame:
     """The versioned invoice table, schema-checked, invalid rows quarantined, repeated rows collapsed."""
-    from tallyback.sources.schemas import REQUIRED_NOT_NULL
-
     return _ingest(spark, root, "payment_request_versions", REQUIRED_NOT_NULL["payment_request_versions"])
 
 
 def ingest_partner_versions(spark: SparkSession, root: str) -> DataFrame:
     """The versioned partner table, schema-checked, invalid rows quarantined, repeated rows collapsed."""
-    from tallyback.sources.schemas import REQUIRED_NOT_NULL
-
     return _ingest(spark, root, "partner_versions", REQUIRED_NOT_NULL["partner_versions"])
 
 

@@ -1,9 +1,8 @@
-"""Stored stage tables.
+"""Named tables in a shared folder, each replaced whole.
 
-Stage tables live in a shared folder: the ``tallyback.storage.dir`` setting if
-given, else the cluster's ``spark.checkpoint.dir``.  Writing a stage and
-reading it back cuts the lineage, so later stages start from files rather than
-recomputing the plan, and an executor lost later never replays earlier stages.
+A write goes to a new folder under the table's name, and counts only once Spark has marked
+it complete; readers take the newest complete one. A job that stops halfway therefore
+leaves the table as it was, and a later session finds it under the same name.
 """
 
 from __future__ import annotations
@@ -11,116 +10,80 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 STORAGE_CONF = "tallyback.storage.dir"
+CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def shared_dir(spark: SparkSession) -> str | None:
-    """The shared folder for stored tables from the session's settings, or None if none is set."""
+def shared_dir(spark: SparkSession) -> str:
+    """The folder for stored tables: ``tallyback.storage.dir``, else one in ``spark.checkpoint.dir``.
+
+    Only a local session may leave both unset. It then gets a temporary folder, which it
+    keeps for as long as it runs.
+    """
     explicit = spark.conf.get(STORAGE_CONF, None)
     if explicit:
         return explicit
-    checkpoint = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not checkpoint:
-        checkpoint = spark.sparkContext.getCheckpointDir()
-    if not checkpoint:
-        return None
-    return os.path.join(checkpoint, "tallyback")
+    checkpoint = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF)
+    if checkpoint:
+        return f"{checkpoint.rstrip('/')}/tallyback"
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError(f"set {STORAGE_CONF} or {CHECKPOINT_CONF} to a folder shared by the cluster")
+    spark.conf.set(STORAGE_CONF, tempfile.mkdtemp(prefix="tallyback-"))
+    return spark.conf.get(STORAGE_CONF)
 
 
 class Store:
-    """Overwrites and reads back named tables under one dataset's folder."""
+    """The stored tables that belong to one folder of inputs."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, root: str):
+        where = root.rstrip("/") if "://" in root else os.path.abspath(root)
+        tag = hashlib.sha256(where.encode()).hexdigest()[:12]
         self.spark = spark
-        self.base = base
-
-    @classmethod
-    def for_inputs(cls, spark: SparkSession, root: str, base: str | None = None) -> "Store | None":
-        """A store keyed by the input folder, so two datasets never share stages.
-
-        None when the session names no shared folder: stages then stay lazy plans.
-        """
-        base = base or shared_dir(spark)
-        if base is None:
-            return None
-        tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]
-        name = os.path.basename(os.path.normpath(root)) or "data"
-        return cls(spark, os.path.join(base, f"{name}-{tag}"))
+        self.base = f"{shared_dir(spark)}/{os.path.basename(where) or 'data'}-{tag}"
 
     def path(self, name: str) -> str:
-        return os.path.join(self.base, name)
-
-    def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return the stored table."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.load(name)
-
-    def save_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
-        """Replace only the partitions present in ``df``; others stay as they are."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(name))
-        )
-        return self.load(name)
+        return f"{self.base}/{name}"
+
+    def listed(self, path: str) -> list[str]:
+        """Names in a folder of any file system that Spark can use; none if it doesn't exist."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+
+    def versions(self, name: str) -> list[str]:
+        """Complete versions of a table, oldest first. All but the last are out of use."""
+        found = [f"{self.path(name)}/{v}" for v in self.listed(self.path(name)) if v.startswith("version-")]
+        return [v for v in found if "_SUCCESS" in self.listed(v)]
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Replace table ``name`` with ``df``, which may read it, and return the stored rows."""
+        numbers = [int(v.split("-")[1]) for v in self.listed(self.path(name)) if v.startswith("version-")]
+        folder = f"{self.path(name)}/version-{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
 
     def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-    def load_or_none(self, name: str) -> DataFrame | None:
-        """The stored table, or None when nothing has been written under ``name``."""
-        try:
-            return self.load(name)
-        except AnalysisException:
-            return None
-
-    def replace_keys(self, updates: DataFrame, name: str, keys: list[str], part: str) -> DataFrame:
-        """Upsert ``updates`` into table ``name``, partitioned by ``part``, by ``keys``.
-
-        Only the partitions that ``updates`` touches are read and rewritten: their
-        stored rows without an updated key, plus the updated rows.  The merged
-        partitions are first written to a staging table, so no partition is
-        overwritten while it is being read.  ``part`` must be a function of the
-        keys, so a key never lives in two partitions.
-        """
-        touched = [r[0] for r in updates.select(part).distinct().collect()]
-        if not touched:
-            return self.load_or_none(name)
-        stored = self.load_or_none(name)
-        merged = updates
-        if stored is not None:
-            kept = stored.where(F.col(part).isin(touched)).join(updates.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(updates.select(*stored.columns))
-        staging = f"{name}__staging"
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(part)
-            .parquet(self.path(staging))
-        )
-        return self.save_partitions(self.load(staging), name, [part])
-
-
-def required_store(spark: SparkSession, root: str) -> Store:
-    """Where a job that must write keeps its tables and progress.
-
-    The shared folder of the session when it names one; a local session
-    without one gets a fresh private folder, since such a job cannot run
-    without somewhere to write.  A cluster session must name a shared folder,
-    because executors write there too.
-    """
-    store = Store.for_inputs(spark, root)
-    if store is not None:
-        return store
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {STORAGE_CONF} or spark.checkpoint.dir to a folder shared by the cluster")
-    return Store.for_inputs(spark, root, tempfile.mkdtemp(prefix="tallyback-"))
+        """The table as last saved."""
+        versions = self.versions(name)
+        if not versions:
+            raise LookupError(f"no table {name!r} is stored under {self.base}")
+        return self.spark.read.parquet(versions[-1])
+
+    def has(self, name: str) -> bool:
+        return bool(self.versions(name))
+
+
+def new_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_dir(spark)}/scratch/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` written once and read again, so that later work starts from them."""
+    folder = new_folder(df.sparkSession)
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

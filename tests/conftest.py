@@ -8,6 +8,7 @@ import tempfile
 import duckdb
 import pytest
 
+from tallyback.plans.backtest import Backtest
 from tallyback.session import build_session
 
 TABLES = [
@@ -63,3 +64,14 @@ def duck(duck_cache):
         return duck_cache[root]
 
     return get
+
+
+@pytest.fixture(scope="session")
+def run_of(spark):
+    """One backtest for each folder of inputs, whose stages the tests share."""
+    runs: dict[str, Backtest] = {}
+
+    def get(root: str) -> Backtest:
+        return runs.setdefault(root, Backtest(spark, root))
+
+    return get

@@ -12,10 +12,14 @@ import os
 
 import pytest
 
+from book import invoice, write_book
 from compare import assert_same_rows
 from conftest import data_dir
+from tallyback.operators.history import visible_versions
 from tallyback.plans import queries as Q
 from tallyback.plans import sql as S
+from tallyback.policy import Policy
+from tallyback.sources.tables import Tables
 
 JOBS = [
     (Q.build_cohort, S.BUILD_COHORT_SQL),
@@ -50,7 +54,6 @@ JOBS = [
     (Q.cohort_partner_summary, S.COHORT_PARTNER_SUMMARY_SQL),
     (Q.stage_coverage, S.STAGE_COVERAGE_SQL),
     (Q.approval_override, S.APPROVAL_OVERRIDE_SQL),
-    (Q.partner_exposure_global_scope, S.PARTNER_EXPOSURE_GLOBAL_SCOPE_SQL),
 ]
 
 SCALES = os.environ.get("TALLYBACK_TEST_SCALES", "odd,sf0.001").split(",")
@@ -58,6 +61,30 @@ SCALES = os.environ.get("TALLYBACK_TEST_SCALES", "odd,sf0.001").split(",")
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_job_matches_sql(spark, duck, scale, job, sql):
+def test_job_matches_sql(spark, duck, run_of, scale, job, sql):
     root = data_dir(scale)
-    assert_same_rows(job(spark, root), duck(root).sql(sql))
+    assert_same_rows(job(spark, root, run_of(root)), duck(root).sql(sql))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_single_credits_match_sql(spark, duck, scale):
+    root = data_dir(scale)
+    assert_same_rows(Q.partner_exposure_global_scope(spark, root), duck(root).sql(S.PARTNER_EXPOSURE_GLOBAL_SCOPE_SQL))
+
+
+def test_jobs_read_changed_inputs(spark, tmp_path):
+    root = f"file://{write_book(spark, tmp_path, payment_request_versions=[invoice(1, 1, '2022-03-01')])}"
+    assert Q.build_cohort(spark, root).count() == 1
+    write_book(spark, tmp_path, payment_request_versions=[invoice(k, 1, "2022-03-01") for k in (1, 2, 3)])
+    assert Q.build_cohort(spark, root).count() == 3
+
+
+def test_scans_leave_out_what_no_decision_sees(spark, capsys):
+    policy = Policy()
+    versions = Tables(spark, data_dir("sf0.001")).requests
+    visible_versions(versions, policy.end_day).explain()
+    plan = capsys.readouterr().out
+    assert "LessThan(dbt_valid_from,2022-04-15" in plan.replace(" ", "")
+    assert "LessThan(created_at,2022-04-15" in plan.replace(" ", "")
+    assert "description" not in plan
+    assert plan.count("Exchange") == 1

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
+from book import invoice, partner, write_book
 from compare import assert_same_rows
 from conftest import data_dir
+from tallyback.operators.sequence import rank_all
 from tallyback.plans import monitoring as M
+from tallyback.plans.backtest import Backtest
+from tallyback.sources.store import Store
 
 JOBS = [
     (M.open_invoice_aging_snapshot, M.OPEN_INVOICE_AGING_SNAPSHOT_SQL),
@@ -64,15 +69,49 @@ def test_delay_quantiles_within_one_percent_of_rank(spark, duck, scale):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, (partner, v)
             target = q * n
-            assert min(abs(r - target) for r in ranks) <= slack + 1, (partner, q, v)
-
-
-def test_decision_runs_replace_only_their_own_name(spark):
-    root = data_dir("sf0.001")
-    first = M.snapshot_decisions_run(spark, root, "run_a").collect()
-    M.snapshot_decisions_run(spark, root, "run_b")
-    again = M.snapshot_decisions_run(spark, root, "run_a").collect()
-    assert sorted(first) == sorted(again)
-    assert len({r.payment_request_id for r in again}) == len(again)
-    other = M.snapshot_decisions_run(spark, root, "run_b").collect()
-    assert len(other) == len(first)
+            assert min(abs(r - target) for r in ranks) <= slack, (partner, q, v)
+
+
+def decision_rows(spark, *ids):
+    return spark.createDataFrame([(k, "Pass", "Bucket 1", "Bucket 1", "Auto Approve") for k in ids], ", ".join(f"{c} {'string' if n else 'long'}" for n, c in enumerate(M.RUN_COLUMNS)))
+
+
+def test_a_named_run_replaces_all_rows_of_its_own_and_no_others(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    M.save_run(store, decision_rows(spark, 1, 2, 3), "june/2022")
+    M.save_run(store, decision_rows(spark, 4), "other")
+    assert M.save_run(store, decision_rows(spark, 2), "june/2022").collect() == [("june/2022", 2, "Pass", "Bucket 1", "Bucket 1", "Auto Approve")]
+    assert M.save_run(store, decision_rows(spark), "june/2022").collect() == []
+    assert store.load(M.run_table("june/2022")).count() == 0
+    assert [r.payment_request_id for r in store.load(M.run_table("other")).collect()] == [4]
+
+
+def test_dormant_rules_change_decisions_both_ways(spark, tmp_path):
+    moment = "2022-03-10 12:00:00"
+    good = [invoice(k * 10, k, "2021-11-01", client=9, due_date="2021-12-01", paid_at="2021-12-01", is_paid=True) for k in range(1, 5)]
+    book = [*good, *[invoice(k, k, moment, client=9, due_date="2022-04-01") for k in range(1, 5)]]
+    partners = [partner(1), partner(2), partner(3, policy="always_automatic_approval"), partner(4, suspended=True)]
+    scores = [{"payment_request_id": 2, "model_probability": 0.9, "model_version": "v", "scored_at": dt.datetime(2022, 3, 1)}]
+    book[6]["invoiced_customer_id"] = 10  # a client without history needs a review
+    root = write_book(spark, tmp_path, payment_request_versions=book, partner_versions=partners, invoice_model_scores=scores)
+    found = {(r.base_decision, r.new_decision): r.request_count for r in M.compare_decision_runs(spark, root).collect()}
+    auto, manual = "Auto Approve", "Manual review"
+    assert found == {(auto, auto): 2, (auto, manual): 1, (manual, manual): 1}
+    store = Store(spark, root)
+    cohort = Backtest(spark, root).cohort()
+    assert {r.base_decision == r.new_decision for r in M.compare_runs(store, "base", "base", cohort).collect()} == {True}
+
+
+def test_the_sweep_has_a_row_for_every_cut_off_without_invoices(spark, tmp_path):
+    rows = M.score_threshold_sweep(spark, write_book(spark, tmp_path)).collect()
+    assert sorted(r.threshold for r in rows) == [round(k / 20, 2) for k in range(1, 20)]
+    assert {tuple(r)[1:] for r in rows} == {(0, 0, None, None)}
+
+
+def test_equal_scores_are_ranked_by_id_over_all_tasks(spark):
+    rows = spark.createDataFrame([(k * 7919 % 5003, 0.5 if k % 3 else k / 10_000) for k in range(5003)], "id long, score double")
+    ranked = rank_all(rows, ["score", "id"], "rank", "n").collect()
+    expected = sorted((r.score, r.id) for r in ranked)
+    assert [(r.score, r.id) for r in sorted(ranked, key=lambda r: r.rank)] == expected
+    assert [r.rank for r in sorted(ranked, key=lambda r: r.rank)] == list(range(1, 5004))
+    assert {r.n for r in ranked} == {5003}

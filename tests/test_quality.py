@@ -12,6 +12,7 @@ from conftest import data_dir
 from tallyback.operators import scores as SC
 from tallyback.operators.sequence import sequence_within
 from tallyback.plans import quality as QL
+from tallyback.sources.store import Store
 
 JOBS = [
     (QL.current_request_versions, QL.CURRENT_REQUEST_VERSIONS_SQL),
@@ -97,3 +98,5 @@ def test_ingest_quarantines_with_a_reason(spark, tmp_path):
     df.write.parquet(str(tmp_path / "partner_versions.parquet"))
     clean = QL.ingest_partner_versions(spark, str(tmp_path))
     assert [r.partner_id for r in clean.collect()] == [1]
+    refused = Store(spark, str(tmp_path)).load("partner_versions_quarantine")
+    assert {r.partner_id: r.reason for r in refused.collect()} == {2: "null created_at", 3: "dbt_valid_to not after dbt_valid_from"}
