@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyback.llm.storage import stored
 from tallyback.llm.texts import shingles, slices, word_hashes
+from tallyback.sources.store import stored
 
 SHORTEST_TILE = 5
 COVERAGE = 0.5
@@ -177,6 +177,12 @@ def contained_tests(documents: DataFrame, benchmark: DataFrame, shortest: int =
     return both.select("doc_id", "text_key", "item_id", "words", "test").mapInArrow(partial(coverages, shortest=shortest, coverage=coverage), FOUND)
 
 
+def without_tests(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that contain no test of the benchmark."""
+    found = contained_tests(documents, benchmark).select("text_key").distinct()
+    return documents.join(found, F.xxhash64(documents["text"]) == found["text_key"], "left_anti")
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that contain tests of the benchmark, with the share of each test found."""
     return contained_tests(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet")).drop("text_key")

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyback.llm.storage import stored
+from tallyback.sources.store import stored
 
 LEVELS = ("domain", "lang", "source")
 EPOCHS = 3
@@ -23,6 +23,8 @@ SEED = 17
 FLATTENING = 0.7
 #: Documents of a leaf that are put in order together; a larger leaf has more parts.
 PART_ROWS = 4_096
+#: Tasks among which a leaf's documents are dealt to meet its budget.
+SPREAD = 64
 #: Words from which a text is long-form, and an article.
 LONG_FORM, ARTICLE = 1_000, 100
 WEIGHTS = {("long_form",): 0.4, ("article",): 0.5, ("short_form",): 0.1}
@@ -75,6 +77,11 @@ def place(key: Column, epoch: Column, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(key, epoch.cast("int"), F.lit(seed)), 12).cast("double") / SPAN
 
 
+def spread(budgets: DataFrame) -> DataFrame:
+    """The leaves' few rows, once for each share of their documents."""
+    return budgets.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+
+
 def mixed(
     documents: DataFrame,
     domain: Column,
@@ -104,8 +111,8 @@ def mixed(
         F.concat_ws("\0", *levels).alias("path"),
         F.struct(*[c.alias(n) for c, n in zip(levels, LEVELS, strict=True)], size.alias("tokens")).alias("leaf"),
         F.xxhash64("doc_id", "text").alias("key"),
-    )
-    narrow = stored(rows.select("path", "leaf.*", "key"))
+    ).withColumn("share", F.pmod("key", F.lit(SPREAD)).cast("int"))
+    narrow = stored(rows.select("path", "leaf.*", "key", "share"))
     leaves = stored(narrow.groupBy("path", *LEVELS).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n")))
     available = leaves.agg(F.sum("tokens")).first()[0] or 0
     grants = granted(leaves, weights, available if budget is None else budget, epochs).join(leaves.select("path", "tokens", "n"), "path")
@@ -114,7 +121,7 @@ def mixed(
         grants.select("path", whole.alias("whole"), (F.col("grant") - whole * F.col("tokens")).alias("rest"), F.ceil(F.col("n") / PART_ROWS).alias("parts"))
     )
 
-    last = narrow.join(plan.where("rest >= 1"), "path").withColumn("place", place(F.col("key"), F.col("whole"), seed))
+    last = narrow.join(spread(plan.where("rest >= 1")), ["path", "share"]).withColumn("place", place(F.col("key"), F.col("whole"), seed))
     last = last.withColumn("part", F.floor(F.col("place") * F.col("parts")))
     in_order = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sums = last.groupBy("path", "part", "rest").agg(F.sum("tokens").alias("tokens")).withColumn("before", F.coalesce(F.sum("tokens").over(in_order), F.lit(0)))
@@ -125,7 +132,7 @@ def mixed(
     cuts = cut.where("before < rest").groupBy("path").agg(F.max("place").alias("cut"))
 
     budgets = plan.select("path", "whole").join(cuts, "path", "left").withColumn("cut", F.coalesce("cut", F.lit(-1.0)))
-    drawn = rows.join(budgets, "path").withColumn("times", F.col("whole") + (place(F.col("key"), F.col("whole"), seed) <= F.col("cut")).cast("int"))
+    drawn = rows.join(spread(budgets), ["path", "share"]).withColumn("times", F.col("whole") + (place(F.col("key"), F.col("whole"), seed) <= F.col("cut")).cast("int"))
     read = drawn.where("times > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
     return read.select("row.*", F.struct("leaf.*", "epoch").alias("mixture"))
 

@@ -7,7 +7,7 @@ registers estimate their similarity, and full shingle sets confirm every link.
 
 Identical sets are one class, of which one member takes part in the search. Candidates are
 sought in two passes, so that large groups of near copies don't need all their pairs: first
-every member of a band's group is compared with the group's smallest document, then only
+every member of a band's group is compared with the group's first document, then only
 members that are not yet connected are compared with each other, in blocks.
 """
 
@@ -19,12 +19,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyback.llm.components import components
-from tallyback.llm.storage import stored
 from tallyback.llm.texts import mixed, shingles, slices, word_hashes
+from tallyback.operators.components import components
+from tallyback.sources.store import stored
 
 SHINGLE = 5
 SIMILARITY = 85  # per cent
@@ -37,7 +37,7 @@ MARGIN = 0.1
 #: Sets smaller than this give too few different hashes for an estimate.
 FEW = 128
 BLOCK_ROWS = 512
-SKETCH = "doc_id long, n_shingles long, set_key binary, registers binary"
+SKETCH = "doc_id long, text_key long, n_shingles long, set_key binary, registers binary"
 
 
 def probes(count: int) -> np.ndarray:
@@ -89,8 +89,8 @@ def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         full = np.diff(ends) > 0
         keys = [xxhash.xxh3_128_digest(sets[a:b]) if b > a else None for a, b in zip(ends[:-1], ends[1:], strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [piece["doc_id"], pa.array(np.diff(ends)), pa.array(keys, pa.binary()), pa.array([r.tobytes() if f else None for r, f in zip(found, full, strict=True)], pa.binary())],
-            ["doc_id", "n_shingles", "set_key", "registers"],
+            [piece["doc_id"], piece["text_key"], pa.array(np.diff(ends)), pa.array(keys, pa.binary()), pa.array([r.tobytes() if f else None for r, f in zip(found, full, strict=True)], pa.binary())],
+            ["doc_id", "text_key", "n_shingles", "set_key", "registers"],
         )
 
 
@@ -135,7 +135,7 @@ def pairs_of_blocks(batches: Iterable[pa.RecordBatch], similarity: int) -> Itera
     """Likely pairs between two blocks of a band's group that aren't connected yet.
 
     A pair is reported for the first band on which its registers agree, so only once. Pairs
-    with the group's smallest document were checked before.
+    with the group's first document were checked before.
     """
     for batch in batches:
         for row in batch.to_pylist():
@@ -179,18 +179,18 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
     """Groups of documents linked by shingle sets at least `similarity` per cent alike.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id that a document reaches over
-    links, itself included) and kept (doc_id is component_id) for each row of documents.
+    links, itself included), kept (doc_id is component_id) and text_key (xxhash64 of the text)
+    for each row of documents.
     Words are runs without ASCII white space, A-Z in lower case; a text of fewer than five words
     is one shingle, and a null, empty or blank text has none and is linked with nothing. A row
     with a null doc_id is linked with nothing, has a null component_id, and is kept. Rows that
     repeat a doc_id each get a row. Other columns are ignored.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = stored(rows.mapInArrow(sketch, SKETCH))
+    sketches = stored(rows.withColumn("text_key", F.xxhash64("text")).mapInArrow(sketch, SKETCH))
     linkable = sketches.where("doc_id is not null and set_key is not null")
-    classes = linkable.groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    heads = linkable.join(classes.withColumnRenamed("node", "doc_id"), ["set_key", "doc_id"])
-    nodes = stored(heads.groupBy(F.col("doc_id").alias("node")).agg(F.first(F.struct("n_shingles", "registers")).alias("x")).select("node", "x.*"))
+    head = F.min(F.struct("doc_id", "text_key", "n_shingles", "registers")).alias("head")
+    nodes = stored(linkable.groupBy("set_key").agg(head).select("set_key", "head.*", F.monotonically_increasing_id().alias("node")))
     banded = nodes.select("node", "registers").mapInArrow(bands, "key long, band int, node long")
     groups = banded.groupBy("key").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
     members = stored(banded.join(groups, "key"))
@@ -198,11 +198,15 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
     def side(c: str) -> DataFrame:
         return nodes.select(F.col("node").alias(c), F.col("registers").alias(f"registers_{c}"), F.col("n_shingles").alias(f"size_{c}"))
 
+    def named(c: str) -> DataFrame:
+        return nodes.select(F.col("node").alias(c), F.col("doc_id").alias(f"doc_{c}"), F.col("text_key").alias(f"key_{c}"))
+
     def text(c: str) -> DataFrame:
-        return rows.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
+        return rows.select(F.col("doc_id").alias(f"doc_{c}"), F.xxhash64("text").alias(f"key_{c}"), F.col("text").alias(f"text_{c}"))
 
     def check(pairs: DataFrame) -> DataFrame:
-        return stored(pairs.join(text("b"), "b").join(text("a"), "a").mapInArrow(partial(confirmed, similarity=similarity), "a long, b long"))
+        both = pairs.join(named("a"), "a").join(named("b"), "b").join(text("b"), ["doc_b", "key_b"]).join(text("a"), ["doc_a", "key_a"])
+        return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(partial(confirmed, similarity=similarity), "a long, b long"))
 
     firsts = members.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
     likely = firsts.join(side("b"), "b").join(side("a"), "a").select("a", "b", "registers_a", "registers_b", "size_a", "size_b")
@@ -211,7 +215,7 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
     parts = members.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     parts = stored(parts.select("key", "band", "node", "component", "least", "n"))
     split = parts.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high and key is not null")
-    apart = parts.join(split.select("key"), "key").where("n > 2").join(nodes, "node")
+    apart = parts.join(split.select("key"), "key").where("n > 2").join(nodes.select("node", "n_shingles", "registers"), "node")
     salted = apart.withColumn("salts", F.ceil(F.col("n") / BLOCK_ROWS).cast("int")).withColumn("salt", F.pmod(F.xxhash64("node"), F.col("salts")).cast("int"))
     blocks = salted.groupBy("key", "band", "least", "salt").agg(F.collect_list(F.struct("node", "component", "n_shingles", "registers")).alias("members"))
     one = blocks.select("key", "band", "least", F.col("salt").alias("salt_one"), F.col("members").alias("one"))
@@ -219,12 +223,33 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
     met = one.join(two, "key").where("salt_one <= salt_two").drop("key")
     more = check(met.mapInArrow(partial(pairs_of_blocks, similarity=similarity), "a long, b long"))
 
-    grouped = classes.join(components(links.union(more)), "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
-    alone = sketches.where("doc_id is null or set_key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    joined = linkable.join(grouped, "set_key").select("doc_id", "n_shingles", "component_id")
-    return joined.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    placed = nodes.select("set_key", "node", "doc_id").join(components(links.union(more)), "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    lowest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    grouped = placed.join(lowest, "component").select("set_key", "component_id")
+    alone = sketches.where("doc_id is null or set_key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "text_key")
+    joined = linkable.join(grouped, "set_key").select("doc_id", "n_shingles", "component_id", "text_key")
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return joined.union(alone).select("doc_id", "n_shingles", "component_id", kept, "text_key")
+
+
+def one_of_each_group(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """The documents without those that repeat, exactly or nearly, one with a smaller doc_id.
+
+    Of rows with the same doc_id and text, one stays.
+    """
+    groups = near_duplicates(documents, similarity)
+    gone = groups.where("not kept").select("doc_id", "text_key").distinct()
+    repeated = groups.where("kept and doc_id is not null").groupBy("doc_id", "text_key").count().where("count > 1")
+
+    def among(rows: DataFrame) -> Column:
+        return (documents["doc_id"] == rows["doc_id"]) & (F.xxhash64(documents["text"]) == rows["text_key"])
+
+    left = documents.join(gone, among(gone), "left_anti")
+    once = left.join(repeated, among(repeated), "left_anti")
+    return once.union(left.join(repeated, among(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's near-duplicate group, and whether it is the one to keep."""
-    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("text_key")

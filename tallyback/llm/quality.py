@@ -178,6 +178,11 @@ def quality_of(model: QualityModel, text: Column) -> Column:
     return score(text.cast("string"))
 
 
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score at least ACCEPTED."""
+    return documents.where(quality_of(fit_quality(documents, labels), documents["text"]) >= ACCEPTED)
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document, and whether it was held out from the fit."""
     documents, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))

@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyback.llm.encoding import word_encoder
-from tallyback.llm.storage import shared_folder, stored
 from tallyback.llm.texts import slices
+from tallyback.sources.store import new_folder, stored
 
 END_ID = 1
 BLOCK_TOKENS = 1 << 20
@@ -176,4 +176,4 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document's token ids lie in the written files, with their number and checksum."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return write_token_files(documents, tokenizer, shared_folder(spark)).documents()
+    return write_token_files(documents, tokenizer, new_folder(spark)).documents()

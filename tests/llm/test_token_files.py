@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tallyback.llm.storage import shared_folder
 from tallyback.llm.token_files import pack, unpack, write_token_files
+from tallyback.sources.store import new_folder
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, ids string"
@@ -31,7 +31,7 @@ def test_files_hold_the_ids_of_whole_texts_in_order(spark):
         8: "réeux,que $$$ *** |x| Σας ΣΑΣ",
     }
     rows = [(k, t, "other column") for k, t in texts.items()] + [(9, texts[9], None)]
-    files = write_token_files(spark.createDataFrame(rows, SCHEMA).repartition(3), TOKENIZER, shared_folder(spark))
+    files = write_token_files(spark.createDataFrame(rows, SCHEMA).repartition(3), TOKENIZER, new_folder(spark))
     tokenizer, start, expected = Tokenizer.from_file(TOKENIZER), 0, []
     for doc_id, text, _ in sorted(rows, key=lambda r: r[0]):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
@@ -43,5 +43,5 @@ def test_files_hold_the_ids_of_whole_texts_in_order(spark):
 
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
 def test_empty_tables_and_missing_ids(spark, rows):
-    files = write_token_files(spark.createDataFrame(rows, SCHEMA), TOKENIZER, shared_folder(spark))
+    files = write_token_files(spark.createDataFrame(rows, SCHEMA), TOKENIZER, new_folder(spark))
     assert [tuple(r)[:3] for r in files.documents().collect()] == [(None, 0, 1) for _ in rows]
