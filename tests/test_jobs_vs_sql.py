@@ -80,11 +80,12 @@ def test_jobs_read_changed_inputs(spark, tmp_path):
 
 
 def test_scans_leave_out_what_no_decision_sees(spark, capsys):
-    policy = Policy()
     versions = Tables(spark, data_dir("sf0.001")).requests
-    visible_versions(versions, policy.end_day).explain()
+    spark.conf.set("spark.sql.maxMetadataStringLength", 5000)
+    visible_versions(versions, Policy().end_day).explain()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     plan = capsys.readouterr().out
-    assert "LessThan(dbt_valid_from,2022-04-15" in plan.replace(" ", "")
-    assert "LessThan(created_at,2022-04-15" in plan.replace(" ", "")
+    assert "LessThan(dbt_valid_from,2022-04-15" in plan
+    assert "LessThan(created_at,2022-04-15" in plan
     assert "description" not in plan
     assert plan.count("Exchange") == 1
