@@ -35,9 +35,9 @@ def version_order(df: DataFrame, first: tuple[str, ...] = ("dbt_valid_from",)) -
 def latest_per_key(df: DataFrame, keys: list[str], first: tuple[str, ...] = ("dbt_valid_from",)) -> DataFrame:
     """One row per key: the row last in :func:`version_order`.
 
-    Implemented as ``max(struct(order..., row...))`` per key, an aggregate with
-    a map-side partial step, so a key with many versions is reduced before the
-    shuffle instead of being sorted whole in one task.
+    It is the maximum of ``struct(order..., row...)`` per key. Each task first reduces its own
+    rows to one for each key (it sorts them by key to do so), so a key with many versions sends
+    few rows. All columns of ``df`` travel, so select what is needed first.
     """
     payload = [c for c in df.columns if c not in keys]
     order = version_order(df.select(*payload), first)

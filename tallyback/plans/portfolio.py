@@ -77,7 +77,9 @@ def delinquency_roll_rates(spark: SparkSession, root: str, first: dt.date = ROLL
     follows = F.col("next.month_start") == F.add_months("month_start", 1)
     rows = rows.withColumn("to_bucket", F.when(follows, F.col("next.outcome")).otherwise("other"))
     rows = rows.where(F.col("from_bucket").isNotNull() & (F.col("month_start") <= E.date_literal(last)))
-    totals = rows.groupBy("month_start", "from_bucket", "to_bucket").agg(F.count("*").alias("request_count"), F.sum("amount_requested_cent").alias("cents"))
+    totals = rows.groupBy("month_start", "from_bucket", "to_bucket").agg(
+        F.count("*").alias("request_count"), F.sum("amount_requested_cent").alias("cents")
+    )
     whole = F.sum("cents").over(Window.partitionBy("month_start", "from_bucket"))
     return totals.select(
         "month_start", "from_bucket", "to_bucket", "request_count", E.cents_to_units("cents").alias("amount"), E.ratio("cents", whole).alias("roll_rate")
@@ -108,7 +110,8 @@ def replay_limits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 if row["paid_at"] is not None:
                     heapq.heappush(owed, (row["paid_at"], row["cents"]))
         yield pa.RecordBatch.from_arrays(
-            [batch["payment_request_id"], pa.array(before, pa.int64()), pa.array(decisions, pa.string())], ["payment_request_id", "open_cents", "limited_decision"]
+            [batch["payment_request_id"], pa.array(before, pa.int64()), pa.array(decisions, pa.string())],
+            ["payment_request_id", "open_cents", "limited_decision"],
         )
 
 
@@ -183,9 +186,12 @@ def late_payment_features(bt: Backtest) -> tuple[DataFrame, list[str]]:
     }
     for side in ("partner", "client"):
         columns |= {f"{c}_{side}": amount(f"{c}_{side}") for c in ("total_requested", "total_approved", "total_outstanding")}
-        columns |= {f"{c}_{side}": F.coalesce(F.least(F.greatest(f"{c}_{side}", F.lit(-1.0)), F.lit(2.0)), F.lit(0.0)) for c in ("dpc90_rate", "dpc120_rate")}
-        columns |= {f"{side}_{k}": F.coalesce((F.col(f"{side}_segmentation") == s).cast("double"), F.lit(0.0)) for k, s in enumerate((NO_HISTORY, *BUCKETS))}
-    rows = rules.join(cohort, "payment_request_id").select("payment_request_id", "created_at", "due_date", "dpd30", *[c.alias(f"x_{n}") for n, c in columns.items()])
+        for c in (f"dpc90_rate_{side}", f"dpc120_rate_{side}"):
+            columns[c] = F.coalesce(F.least(F.greatest(c, F.lit(-1.0)), F.lit(2.0)), F.lit(0.0))
+        for k, segment in enumerate((NO_HISTORY, *BUCKETS)):
+            columns[f"{side}_{k}"] = F.coalesce((F.col(f"{side}_segmentation") == segment).cast("double"), F.lit(0.0))
+    known = [c.alias(f"x_{n}") for n, c in columns.items()]
+    rows = rules.join(cohort, "payment_request_id").select("payment_request_id", "created_at", "due_date", "dpd30", *known)
     return rows, [f"x_{n}" for n in columns]
 
 
@@ -218,7 +224,8 @@ def train_late_payment_model(spark: SparkSession, root: str, policy: Policy | Ba
     else:
         scored = rows.withColumn("probability", F.lit(((late or 0) + 1) / (count + 2)))
     edge = 1e-9
-    scored = stored(scored.select("payment_request_id", "in_training", "mature", "dpd30", F.least(F.greatest("probability", F.lit(edge)), F.lit(1 - edge)).alias("probability")))
+    inside = F.least(F.greatest("probability", F.lit(edge)), F.lit(1 - edge)).alias("probability")
+    scored = stored(scored.select("payment_request_id", "in_training", "mature", "dpd30", inside))
     report = [(path, log_loss(scored.where("in_training")), log_loss(scored.where("mature and not in_training")))]
     bt.store.save(spark.createDataFrame(report, "path string, training_log_loss double, later_log_loss double"), "late_payment_model")
     return scored.select("payment_request_id", "in_training", "probability")
