@@ -6,9 +6,10 @@ that follow them. Documents that agree on all registers of some band become cand
 registers estimate their similarity, and full shingle sets confirm every link.
 
 Identical sets are one class, of which one member takes part in the search. Candidates are
-sought in two passes, so that large groups of near copies don't need all their pairs: first
-every member of a band's group is compared with the group's first document, then only
-members that are not yet connected are compared with each other, in blocks.
+sought in two passes, so that large groups of near copies don't need all their pairs. First
+each document is compared with one other: of the first documents of its bands' groups, the one
+that it shares most bands with, which is often the original of its copies. Then only members of
+a group that are not yet connected are compared with each other, in blocks.
 """
 
 from __future__ import annotations
@@ -88,8 +89,9 @@ def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = registers_of(sets, ends)
         full = np.diff(ends) > 0
         keys = [xxhash.xxh3_128_digest(sets[a:b]) if b > a else None for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        packed = [r.tobytes() if f else None for r, f in zip(found, full, strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [piece["doc_id"], piece["text_key"], pa.array(np.diff(ends)), pa.array(keys, pa.binary()), pa.array([r.tobytes() if f else None for r, f in zip(found, full, strict=True)], pa.binary())],
+            [piece["doc_id"], piece["text_key"], pa.array(np.diff(ends)), pa.array(keys, pa.binary()), pa.array(packed, pa.binary())],
             ["doc_id", "text_key", "n_shingles", "set_key", "registers"],
         )
 
@@ -104,7 +106,11 @@ def bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(ROWS):
             keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + found[:, :, k])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.reshape(-1).view(np.int64)), pa.array(np.tile(np.arange(BANDS, dtype=np.int32), len(found))), pa.array(np.repeat(batch["node"].to_numpy(), BANDS))],
+            [
+                pa.array(keys.reshape(-1).view(np.int64)),
+                pa.array(np.tile(np.arange(BANDS, dtype=np.int32), len(found))),
+                pa.array(np.repeat(batch["node"].to_numpy(), BANDS)),
+            ],
             ["key", "band", "node"],
         )
 
@@ -134,8 +140,7 @@ def likely_pairs(batches: Iterable[pa.RecordBatch], similarity: int) -> Iterator
 def pairs_of_blocks(batches: Iterable[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     """Likely pairs between two blocks of a band's group that aren't connected yet.
 
-    A pair is reported for the first band on which its registers agree, so only once. Pairs
-    with the group's first document were checked before.
+    A pair is reported for the first band on which its registers agree, so only once.
     """
     for batch in batches:
         for row in batch.to_pylist():
@@ -154,7 +159,7 @@ def pairs_of_blocks(batches: Iterable[pa.RecordBatch], similarity: int) -> Itera
                 equal = regs2 == regs[k]
                 band = equal.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
                 keep = worth_checking(estimated(equal.mean(axis=1)), sizes[k], sizes2, similarity)
-                keep &= (parts2 != parts[k]) & (band == row["band"]) & (nodes[k] != row["least"]) & (nodes2 != row["least"])
+                keep &= (parts2 != parts[k]) & (band == row["band"])
                 if row["salt_one"] == row["salt_two"]:
                     keep &= nodes2 > nodes[k]
                 found_b.append(nodes2[keep])
@@ -190,7 +195,8 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
     sketches = stored(rows.withColumn("text_key", F.xxhash64("text")).mapInArrow(sketch, SKETCH))
     linkable = sketches.where("doc_id is not null and set_key is not null")
     head = F.min(F.struct("doc_id", "text_key", "n_shingles", "registers")).alias("head")
-    nodes = stored(linkable.groupBy("set_key").agg(head).select("set_key", "head.*", F.monotonically_increasing_id().alias("node")))
+    classes = linkable.groupBy("set_key").agg(head).select("set_key", "head.*").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    nodes = stored(classes.withColumn("node", F.monotonically_increasing_id()))  # numbered in the order of doc_id
     banded = nodes.select("node", "registers").mapInArrow(bands, "key long, band int, node long")
     groups = banded.groupBy("key").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
     members = stored(banded.join(groups, "key"))
@@ -208,17 +214,19 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
         both = pairs.join(named("a"), "a").join(named("b"), "b").join(text("b"), ["doc_b", "key_b"]).join(text("a"), ["doc_a", "key_a"])
         return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(partial(confirmed, similarity=similarity), "a long, b long"))
 
-    firsts = members.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
+    shared = members.where("node != least").groupBy("node", "least").count()
+    nearest = shared.groupBy("node").agg(F.max(F.struct("count", (-F.col("least")).alias("first"))).alias("top"))
+    firsts = nearest.select((-F.col("top.first")).alias("a"), F.col("node").alias("b"))
     likely = firsts.join(side("b"), "b").join(side("a"), "a").select("a", "b", "registers_a", "registers_b", "size_a", "size_b")
     links = check(likely.mapInArrow(partial(likely_pairs, similarity=similarity), "a long, b long"))
 
     parts = members.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = stored(parts.select("key", "band", "node", "component", "least", "n"))
+    parts = stored(parts.select("key", "band", "node", "component", "n"))
     split = parts.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high and key is not null")
-    apart = parts.join(split.select("key"), "key").where("n > 2").join(nodes.select("node", "n_shingles", "registers"), "node")
+    apart = parts.join(split.select("key"), "key").join(nodes.select("node", "n_shingles", "registers"), "node")
     salted = apart.withColumn("salts", F.ceil(F.col("n") / BLOCK_ROWS).cast("int")).withColumn("salt", F.pmod(F.xxhash64("node"), F.col("salts")).cast("int"))
-    blocks = salted.groupBy("key", "band", "least", "salt").agg(F.collect_list(F.struct("node", "component", "n_shingles", "registers")).alias("members"))
-    one = blocks.select("key", "band", "least", F.col("salt").alias("salt_one"), F.col("members").alias("one"))
+    blocks = salted.groupBy("key", "band", "salt").agg(F.collect_list(F.struct("node", "component", "n_shingles", "registers")).alias("members"))
+    one = blocks.select("key", "band", F.col("salt").alias("salt_one"), F.col("members").alias("one"))
     two = blocks.select("key", F.col("salt").alias("salt_two"), F.col("members").alias("two"))
     met = one.join(two, "key").where("salt_one <= salt_two").drop("key")
     more = check(met.mapInArrow(partial(pairs_of_blocks, similarity=similarity), "a long, b long"))
