@@ -22,7 +22,7 @@ SEED = 17
 #: Unless given, siblings' weights are their tokens to this power, so small ones gain.
 FLATTENING = 0.7
 #: Documents of a leaf that are put in order together; a larger leaf has more parts.
-PART_ROWS = 4_096
+PART_ROWS = 1_024
 #: Tasks among which a leaf's documents are dealt to meet its budget.
 SPREAD = 64
 #: Words from which a text is long-form, and an article.
@@ -132,7 +132,8 @@ def mixed(
     cuts = cut.where("before < rest").groupBy("path").agg(F.max("place").alias("cut"))
 
     budgets = plan.select("path", "whole").join(cuts, "path", "left").withColumn("cut", F.coalesce("cut", F.lit(-1.0)))
-    drawn = rows.join(spread(budgets), ["path", "share"]).withColumn("times", F.col("whole") + (place(F.col("key"), F.col("whole"), seed) <= F.col("cut")).cast("int"))
+    in_last = place(F.col("key"), F.col("whole"), seed) <= F.col("cut")
+    drawn = rows.join(spread(budgets), ["path", "share"]).withColumn("times", F.col("whole") + in_last.cast("int"))
     read = drawn.where("times > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
     return read.select("row.*", F.struct("leaf.*", "epoch").alias("mixture"))
 
