@@ -136,7 +136,8 @@ def ranked(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.RecordB
                     at, scores = at[keep], scores[keep]
                 out += zip([query["entry"]] * len(at), entries[at].tolist(), scores.tolist(), strict=True)
         columns = list(zip(*out, strict=True)) or [(), (), ()]
-        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())], ["query", "entry", "score"])
+        types = (pa.int64(), pa.int64(), pa.float64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["query", "entry", "score"])
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, share: float = SHARE, least: int = LEAST_VISITED) -> DataFrame:
@@ -171,7 +172,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, share: float
     salted = placed.withColumn("salt", F.pmod(F.xxhash64("entry"), F.ceil(width / ENTRIES_IN_BLOCK)))
     blocks = salted.groupBy("first", "salt").agg(F.collect_list(F.struct("entry", "second", "vector")).alias("entries"))
     parts = max(1, -(-distinct.count() // QUERIES_IN_BLOCK))
-    groups_of = route.groupBy("first", F.pmod(F.xxhash64("entry"), F.lit(parts)).alias("part")).agg(F.collect_list(F.struct("entry", "seconds", "vector")).alias("queries"))
+    part = F.pmod(F.xxhash64("entry"), F.lit(parts)).alias("part")
+    groups_of = route.groupBy("first", part).agg(F.collect_list(F.struct("entry", "seconds", "vector")).alias("queries"))
     found = blocks.join(groups_of, "first").select("entries", "queries").mapInArrow(partial(ranked, count=count + 1), "query long, entry long, score double")
 
     best = Window.partitionBy("query").orderBy(F.desc("score"))

@@ -176,7 +176,8 @@ def main_text(html: str | None) -> str:
 def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in slices(batches, "html"):
         texts = [main_text(h) for h in piece["html"].to_numpy(zero_copy_only=False)]
-        yield pa.RecordBatch.from_arrays([piece["page_id"], piece["url"], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
+        lengths = pa.array([len(t) for t in texts], pa.int64())
+        yield pa.RecordBatch.from_arrays([piece["page_id"], piece["url"], pa.array(texts, pa.string()), lengths], ["page_id", "url", "text", "n_chars"])
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

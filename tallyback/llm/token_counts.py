@@ -92,7 +92,9 @@ def count_sections(batches: Iterable[pa.RecordBatch], tokenizer: str) -> Iterato
         for k, (text, part) in enumerate(zip(texts, parts, strict=True)):
             starts = line_starts(text)
             counts, crossing = allotted(encoder.encode(part), starts, len(text))
-            for column, values in zip(rows, (np.full(len(starts), k), np.arange(len(starts)), starts, np.append(starts[1:], len(text)), counts, crossing), strict=True):
+            sections = np.arange(len(starts))
+            found = (np.full_like(sections, k), sections, starts, np.append(starts[1:], len(text)), counts, crossing)
+            for column, values in zip(rows, found, strict=True):
                 column.append(values)
         row, section, *rest = (np.concatenate(c) for c in rows)
         yield pa.RecordBatch.from_arrays(

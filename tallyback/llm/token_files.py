@@ -90,7 +90,15 @@ def to_blocks(batches: Iterable[pa.RecordBatch], dtype: str, ranks: np.ndarray)
         control, data = pack(ranks[np.concatenate(parts)])
         row = {"shard": shard, "block": block, "start": start, "doc_ids": doc_ids, "n_tokens": [len(p) for p in parts], "control": control, "data": data}
         schema = pa.schema(
-            [("shard", pa.int32()), ("block", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())), ("control", pa.binary()), ("data", pa.binary())]
+            [
+                ("shard", pa.int32()),
+                ("block", pa.int32()),
+                ("start", pa.int64()),
+                ("doc_ids", pa.list_(pa.int64())),
+                ("n_tokens", pa.list_(pa.int64())),
+                ("control", pa.binary()),
+                ("data", pa.binary()),
+            ]
         )
         return pa.RecordBatch.from_pylist([row], schema)
 

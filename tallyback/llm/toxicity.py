@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyback.llm.labelled import held_out, training_rows
 from tallyback.llm.texts import slices, split_words
+from tallyback.sources.store import stored
 
 TRAINING_ROWS = 20_000
 WORD_BITS = 22
@@ -139,54 +140,104 @@ def word_places(texts: pa.Array, costs: np.ndarray) -> tuple[np.ndarray, np.ndar
     return found & ((1 << WORD_BITS) - 1), np.searchsorted(found >> WORD_BITS, np.arange(len(texts) + 1))
 
 
+def largest(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The largest value of each row, 0 for a row without any."""
+    return np.where(np.diff(ends) > 0, np.maximum.reduceat(np.append(values, 0), ends[:-1]), 0)
+
+
 def label_counts(batches: Iterable[pa.RecordBatch], costs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Labelled texts, and toxic ones, with each word; place -1 has all texts."""
-    counts = np.zeros((2, 1 << WORD_BITS), np.int64)
-    rows, toxic = 0, 0
+    """For each half of the labelled texts and each word, texts with it and toxic ones.
+
+    Place -1 has all texts.
+    """
+    counts = np.zeros((2, 2, 1 << WORD_BITS), np.int32)
+    total = np.zeros((2, 2), np.int64)
     for piece in slices(batches, "text"):
         places, ends = word_places(piece["text"], costs)
-        labels = piece["toxic"].to_numpy()
-        counts[0] += np.bincount(places, minlength=1 << WORD_BITS)
-        counts[1] += np.bincount(places[np.repeat(labels, np.diff(ends)) == 1], minlength=1 << WORD_BITS)
-        rows, toxic = rows + len(labels), toxic + int((labels == 1).sum())
-    used = np.flatnonzero(counts[1])
-    columns = [np.append(used, -1), np.append(counts[0][used], rows), np.append(counts[1][used], toxic)]
-    absent = np.flatnonzero((counts[0] > 0) & (counts[1] == 0))
-    columns = [np.concatenate(c) for c in zip(columns, (absent, counts[0][absent], np.zeros_like(absent)), strict=True)]
-    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["place", "n", "toxic"])
+        half, toxic = piece["half"].to_numpy(), piece["toxic"].to_numpy()
+        np.add.at(total[:, 0], half, 1)
+        np.add.at(total[:, 1], half, toxic)
+        of, bad = np.repeat(half, np.diff(ends)), np.repeat(toxic, np.diff(ends))
+        for k in (0, 1):
+            counts[k, 0] += np.bincount(places[of == k], minlength=1 << WORD_BITS).astype(np.int32)
+            counts[k, 1] += np.bincount(places[(of == k) & (bad == 1)], minlength=1 << WORD_BITS).astype(np.int32)
+    for k in (0, 1):
+        used = np.flatnonzero(counts[k, 0])
+        columns = [np.full(len(used) + 1, k), np.append(used, -1), np.append(counts[k, 0][used], total[k, 0]), np.append(counts[k, 1][used], total[k, 1])]
+        yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["half", "place", "n", "toxic"])
+
+
+def rising(values: np.ndarray, labels: np.ndarray, base: float) -> tuple[np.ndarray, np.ndarray]:
+    """Share of label 1 as a function of value that never falls: points to interpolate between.
+
+    Neighbouring groups are merged until their shares rise. Each group is averaged with one
+    row at the base rate.
+    """
+    order = np.argsort(values, kind="stable")
+    groups: list[list[float]] = []  # sum of values, of labels, rows
+    for value, label in zip(values[order].tolist(), labels[order].tolist(), strict=True):
+        groups.append([value, label, 1])
+        while len(groups) > 1 and groups[-2][1] * groups[-1][2] >= groups[-1][1] * groups[-2][2]:
+            last = groups.pop()
+            groups[-1] = [x + y for x, y in zip(groups[-1], last, strict=True)]
+    sums, good, rows = np.array(groups).reshape(-1, 3).T
+    return sums / rows, np.maximum.accumulate((good + base) / (rows + 1))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """costs: of letters after two others; chances: of a text with a word to be toxic."""
+    """costs: of letters after two others. For each half of the labelled texts, chances of a
+    text with a word to be toxic, and what a text's largest chance meant in the other half."""
 
     costs: np.ndarray
     chances: np.ndarray
+    meaning: list[tuple[np.ndarray, np.ndarray]]
     base: float
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """For each text the largest chance among its words, and the base rate where it has none."""
+    def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's largest chance by the words of either half, and whether it has words."""
         places, ends = word_places(texts, self.costs)
-        found = np.append(self.chances[places], 0)
-        return np.where(np.diff(ends) > 0, np.maximum.reduceat(found, ends[:-1]), self.base)
+        return np.stack([largest(c[places], ends) for c in self.chances]), np.diff(ends) > 0
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """The mean of both halves' judgements, and the base rate for a text without words."""
+        found, worded = self.evidence(texts)
+        judged = [np.interp(f, *points) for f, points in zip(found, self.meaning, strict=True)]
+        return np.where(worded, np.mean(judged, axis=0), self.base)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> ToxicityModel:
     """Letter costs from all documents, and words' chances from at most `most` labelled ones.
 
-    Equal texts count once. Without labels every text scores the base rate of a half.
+    Words learned from one half of the labelled texts are tried on the other, which shows how
+    far their chances can be trusted. Equal texts count once. Without labels every text scores
+    the base rate of a half.
     """
     costs = letter_model(documents)
     rows = training_rows(documents, labels, "toxic", most).dropDuplicates()
-    counted = rows.mapInArrow(partial(label_counts, costs=costs), "place long, n long, toxic long")
-    found = counted.groupBy("place").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where("toxic > 0 or place = -1").toArrow()
-    place, n, toxic = (found[c].to_numpy() for c in ("place", "n", "toxic"))  # 2 ** WORD_BITS rows at most
-    total, bad = n[place < 0].sum(), toxic[place < 0].sum()
-    base = (bad + 1) / (total + 2)
-    chances = np.full(1 << WORD_BITS, 0 if total else base, np.float32)
+    rows = stored(rows.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")))
+    counted = rows.mapInArrow(partial(label_counts, costs=costs), "half long, place long, n long, toxic long")
+    sums = counted.groupBy("half", "place").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    found = sums.where("toxic > 0 or place = -1").toArrow()  # 2 ** WORD_BITS rows for each half at most
+    half, place, n, toxic = (found[c].to_numpy() for c in ("half", "place", "n", "toxic"))
+    base = float((toxic[place < 0].sum() + 1) / (n[place < 0].sum() + 2))
+    chances = np.zeros((2, 1 << WORD_BITS), np.float32)
     words = place >= 0
-    chances[place[words]] = (toxic[words] + PRIOR_ROWS * base) / (n[words] + PRIOR_ROWS)
-    return ToxicityModel(costs, chances, float(base))
+    chances[half[words], place[words]] = ((toxic + PRIOR_ROWS * base) / (n + PRIOR_ROWS))[words]
+    flat = (np.array([0.0]), np.array([base]))
+    untried = ToxicityModel(costs, chances, [flat, flat], base)
+    shared = documents.sparkSession.sparkContext.broadcast(untried)
+
+    def tried(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches, "text"):
+            other = 1 - piece["half"].to_numpy()
+            evidence = shared.value.evidence(piece["text"])[0][other, np.arange(len(other))]
+            yield pa.RecordBatch.from_arrays([pa.array(other.astype(np.int32)), pa.array(evidence.astype(float)), piece["toxic"]], ["half", "evidence", "toxic"])
+
+    trials = rows.mapInArrow(tried, "half int, evidence double, toxic int").toArrow()  # `most` rows at most
+    of, evidence, labels_of = (trials[c].to_numpy() for c in ("half", "evidence", "toxic"))
+    meaning = [rising(evidence[of == k], labels_of[of == k], base) if (of == k).any() else flat for k in (0, 1)]
+    return ToxicityModel(costs, chances, meaning, base)
 
 
 def score_texts(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyback.llm.labelled import held_out
-from tallyback.llm.toxicity import fit_toxicity, letter_model, restored, score_texts
+from tallyback.llm.toxicity import fit_toxicity, letter_model, restored, rising, score_texts
 
 DOCUMENTS, LABELS = "doc_id long, text string, score string", "doc_id long, toxic int, text string"
 # Insults stand for toxic words; all texts are made up for the test.
@@ -43,6 +43,12 @@ def test_disguised_words_are_restored(model, seen):
     assert restored(seen, model.costs) == "idiot"
 
 
+def test_shares_rise_with_the_value():
+    values, shares = rising(np.array([0.1, 0.4, 0.2, 0.3, 0.9, 0.8]), np.array([0, 0, 0, 1, 1, 1]), 0.5)
+    assert np.allclose(values, [0.15, 0.35, 0.85])
+    assert np.allclose(shares, [0.5 / 3, 0.5, 2.5 / 3])
+
+
 def test_held_out_and_disguised_texts(spark, corpus, model):
     scores = {r.doc_id: r.score for r in score_texts(corpus[0].where(held_out()), model).collect()}
     assert len(scores) > 200
