@@ -19,6 +19,10 @@ from tallyback.llm.token_files import write_token_files
 from tallyback.sources.store import new_folder, stored
 
 
+#: Documents count as near copies from this share of common word shingles, in per cent.
+NEAR_COPY = 80
+
+
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
     return good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -26,7 +30,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of exact and near copies."""
-    return one_of_each_group(docs)
+    return one_of_each_group(docs, similarity=NEAR_COPY)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,12 +29,12 @@ from tallyback.sources.store import stored
 
 SHINGLE = 5
 SIMILARITY = 85  # per cent
-BANDS, ROWS = 32, 8
-REGISTERS = BANDS * ROWS
+REGISTERS = 256
+#: Highest chance that two sets just as similar as wanted agree on no band.
+MISSED = 1e-4
 MANTISSA_BITS = 10
-#: Estimates this far below the wanted similarity still go to the exact check: over four
-#: standard deviations of an estimate from 256 registers.
-MARGIN = 0.1
+#: Estimates so many standard deviations below the wanted similarity still go to the exact check.
+MARGIN = 4.5
 #: Sets smaller than this give too few different hashes for an estimate.
 FEW = 128
 BLOCK_ROWS = 512
@@ -96,20 +96,33 @@ def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def band_size(similarity: int) -> int:
+    """The most registers that a band can have without missing more than MISSED of the pairs."""
+    fitting = (n for n in range(REGISTERS, 0, -1) if (1 - (similarity / 100) ** n) ** (REGISTERS // n) <= MISSED)
+    return next(fitting, 1)
+
+
+def by_band(registers: np.ndarray, size: int) -> np.ndarray:
+    """Each row's registers in bands of `size`, without those left over."""
+    return registers[:, : REGISTERS // size * size].reshape(len(registers), -1, size)
+
+
+def bands(batches: Iterable[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     """One row for each document and band, with a hash of the band's registers."""
+    size = band_size(similarity)
+    count = REGISTERS // size
     for batch in batches:
         if not batch.num_rows:
             continue
-        found = np.stack([np.frombuffer(r.as_buffer(), np.uint16) for r in batch["registers"]]).astype(np.uint64).reshape(-1, BANDS, ROWS)
-        keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(found), 1))
-        for k in range(ROWS):
+        found = by_band(np.stack([np.frombuffer(r.as_buffer(), np.uint16) for r in batch["registers"]]).astype(np.uint64), size)
+        keys = np.tile(np.arange(1, count + 1, dtype=np.uint64), (len(found), 1))
+        for k in range(size):
             keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + found[:, :, k])
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(keys.reshape(-1).view(np.int64)),
-                pa.array(np.tile(np.arange(BANDS, dtype=np.int32), len(found))),
-                pa.array(np.repeat(batch["node"].to_numpy(), BANDS)),
+                pa.array(np.tile(np.arange(count, dtype=np.int32), len(found))),
+                pa.array(np.repeat(batch["node"].to_numpy(), count)),
             ],
             ["key", "band", "node"],
         )
@@ -124,7 +137,8 @@ def estimated(same: np.ndarray) -> np.ndarray:
 def worth_checking(similar: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, similarity: int) -> np.ndarray:
     """Pairs that the registers and the sets' sizes leave possible."""
     low, high = np.minimum(size_a, size_b), np.maximum(size_a, size_b)
-    return ((similar >= similarity / 100 - MARGIN) | (low < FEW)) & (100 * low >= similarity * high)
+    wanted = similarity / 100
+    return ((similar >= wanted - MARGIN * (wanted * (1 - wanted) / REGISTERS) ** 0.5) | (low < FEW)) & (100 * low >= similarity * high)
 
 
 def likely_pairs(batches: Iterable[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
@@ -142,6 +156,7 @@ def pairs_of_blocks(batches: Iterable[pa.RecordBatch], similarity: int) -> Itera
 
     A pair is reported for the first band on which its registers agree, so only once.
     """
+    size = band_size(similarity)
     for batch in batches:
         for row in batch.to_pylist():
             one, two = row["one"], row["two"]
@@ -157,7 +172,7 @@ def pairs_of_blocks(batches: Iterable[pa.RecordBatch], similarity: int) -> Itera
             found_a, found_b = [], []
             for k in range(len(nodes)):
                 equal = regs2 == regs[k]
-                band = equal.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+                band = by_band(equal, size).all(axis=2).argmax(axis=1)
                 keep = worth_checking(estimated(equal.mean(axis=1)), sizes[k], sizes2, similarity)
                 keep &= (parts2 != parts[k]) & (band == row["band"])
                 if row["salt_one"] == row["salt_two"]:
@@ -197,7 +212,7 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
     head = F.min(F.struct("doc_id", "text_key", "n_shingles", "registers")).alias("head")
     classes = linkable.groupBy("set_key").agg(head).select("set_key", "head.*").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     nodes = stored(classes.withColumn("node", F.monotonically_increasing_id()))  # numbered in the order of doc_id
-    banded = nodes.select("node", "registers").mapInArrow(bands, "key long, band int, node long")
+    banded = nodes.select("node", "registers").mapInArrow(partial(bands, similarity=similarity), "key long, band int, node long")
     groups = banded.groupBy("key").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
     members = stored(banded.join(groups, "key"))
 

@@ -1,3 +1,4 @@
+import corpus_pipeline
 from tallyback.llm.decontamination import without_tests
 from tallyback.llm.near_duplicates import one_of_each_group
 
@@ -20,6 +21,12 @@ def test_one_document_of_each_group_stays(spark):
     assert ids(one_of_each_group(frame(spark, []))) == []
 
 
+def test_the_pipeline_drops_copies_from_four_fifths_alike(spark):
+    words = [f"w{k}" for k in range(204)]  # 200 shingles; 180 of 220 and 176 of 224 are shared
+    rows = [(1, " ".join(words)), (2, " ".join(words[20:] + [f"x{k}" for k in range(20)])), (3, " ".join(words[:180] + [f"y{k}" for k in range(24)]))]
+    assert [i for i, _ in ids(corpus_pipeline.near_duplicates(spark, frame(spark, rows), ""))] == [1, 3]
+
+
 def test_documents_with_tests_go_whatever_their_id(spark):
     rows = [(1, LONG), (None, f"so {LONG}"), (None, "clean text"), (2, "clean text"), (3, None)]
     benchmark = spark.createDataFrame([(1, LONG, 5)], "item_id long, text string, text_key long")

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyback.llm.near_duplicates import REGISTERS, estimated, near_duplicates, registers_of, shingle_sets
+from tallyback.llm.near_duplicates import REGISTERS, band_size, by_band, estimated, near_duplicates, registers_of, shingle_sets
 from tallyback.operators.components import components
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -74,6 +74,15 @@ def test_equal_registers_estimate_similarity(size):
     assert abs(np.mean(estimates) - (size * 9 // 10 - 4) / (size - 4)) < 0.04
 
 
+@pytest.mark.parametrize("similarity", [70, 80, 85])
+def test_pairs_just_similar_enough_share_a_band(similarity):
+    draw, missed = np.random.default_rng(similarity), 0
+    for _ in range(40):
+        same = draw.random((500, REGISTERS)) < similarity / 100
+        missed += (~by_band(same, band_size(similarity)).all(axis=2).any(axis=1)).sum()
+    assert missed <= 8  # of 20,000 pairs
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(100, 200)] + [(5, k) for k in range(300, 340)] + [(7, 7), (340, 5)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
