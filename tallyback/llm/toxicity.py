@@ -34,9 +34,11 @@ LOOKALIKES = dict(pair.split("=") for pair in "0=o 1=il 2=z 3=e 4=a 5=s 6=g 7=t
 SEPARATORS = set(" .,-_*/'~^:;|#+=")
 #: Log costs of reading a sign as a letter, of dropping a sign, and of dropping a repeated letter.
 AS_LETTER, DROPPED, STRETCHED = 2.0, 1.0, 1.5
-EDGE = ".,!?;:*#%&$|\"'()[]"
-#: Word characters with a digit or sign between letters, or a letter three times in a row.
-DISGUISED = re.compile(r"[^\W\d_][\d_\W]+[^\W\d_]|\d[^\W\d_]{2}|[^\W\d_]{2}\d|([^\W\d_])\1\1|^[@$!|][^\W\d_]{2}")
+#: Signs around a word. Those in LOOKALIKES can also stand for its outer letters.
+EDGE = ".,!?;:*#%&$|\"'()[]@+€£"
+AS_LETTERS = re.compile(r"[!$|(@+€£]*")
+#: Words with a digit or sign next to a letter, or with a doubled letter.
+DISGUISED = re.compile(r"[^\W\d_][\d_\W]|[\d_\W][^\W\d_]|([^\W\d_])\1|^[$@]+$")
 #: Three or more single characters with one space or sign between them.
 SPACED = r"(?:^|\s)(?:[^\s.,;:][ .\-_*]){2,}[^\s.,;:](?:$|[\s.,;:!?])"
 SPACED_RUN = re.compile(r"(?<!\S)(?:[^\s.,;:][ .\-_*]){2,}[^\s.,;:](?=$|[\s.,;:!?])")
@@ -83,19 +85,39 @@ def letter_class(letter: str) -> int:
     return ord(letter) - 96 if "a" <= letter <= "z" else BOUNDARY if letter == " " else OTHER
 
 
-def restored(seen: str, costs: np.ndarray) -> str:
+def outer_letters(signs: str) -> set[str]:
+    """Beginnings of the signs after a word that may be letters of it.
+
+    Runs of equal signs stay whole. None, the first, all but the last, or all can be letters.
+    """
+    ends = [run.end() for run in re.finditer(r"(.)\1*", AS_LETTERS.match(signs)[0])]
+    return {signs[:end] for end in (0, *ends[:1], *ends[-2:])}
+
+
+def spellings(word: str) -> set[str]:
+    """The word without the signs around it, and with those that can stand for its outer letters."""
+    bare = word.strip(EDGE)
+    if not bare:
+        return {word}
+    before, after = word[: word.index(bare)], word[word.index(bare) + len(bare) :]
+    return {a[::-1] + bare + b for a in outer_letters(before[::-1]) for b in outer_letters(after)}
+
+
+def restored(seen: str, costs: np.ndarray, spelled: bool = False) -> str:
     """The likeliest reading of lower-case characters, by Viterbi's algorithm.
 
-    A state is the last two letter classes read; each keeps its cheapest reading.
+    A state is the last two letter classes read; each keeps its cheapest reading. If `spelled`,
+    signs at the ends are read as letters where they can be.
     """
     states = {(BOUNDARY, BOUNDARY): (0.0, "")}
+    start, end = (len(seen) - len(seen.lstrip(EDGE)), len(seen.rstrip(EDGE))) if spelled else (0, len(seen))
     for k, char in enumerate(seen):
         readings = [(letter, AS_LETTER) for letter in LOOKALIKES.get(char, "")]
         if char.isalpha():
             readings.append((char, 0.0))
             if k and seen[k - 1] == char:
                 readings.append(("", STRETCHED if k > 1 and seen[k - 2] == char else 3 * STRETCHED))
-        else:
+        elif not readings or start <= k < end:
             readings.append((" ", DROPPED))
             if char in SEPARATORS or not readings[:-1]:
                 readings.append(("", DROPPED))
@@ -118,24 +140,29 @@ def word_places(texts: pa.Array, costs: np.ndarray) -> tuple[np.ndarray, np.ndar
     lowered = pc.utf8_lower(pc.fill_null(texts, ""))
     index, distinct, ends = split_words(lowered)
     plain = np.zeros(len(distinct), np.int64)
-    more: dict[int, list[int]] = {}
+    more: list[int] = []  # places of the words restored from each distinct one, in order
+    counts = np.zeros(len(distinct), np.int64)
 
     def place(word: str) -> int:
         return xxhash.xxh3_64_intdigest(word) >> (64 - WORD_BITS)
 
+    def places(word: str) -> set[int]:
+        return {place(w) for s in spellings(word) if DISGUISED.search(s) for w in restored(s, costs, spelled=True).split()}
+
     for k, word in enumerate(distinct):
-        bare = word.strip(EDGE)
-        plain[k] = place(bare)
-        if DISGUISED.search(bare):
-            more[k] = [place(w) for w in restored(bare, costs).split()]
+        plain[k] = place(word.strip(EDGE))
+        others = places(word) - {plain[k]}
+        more.extend(others)
+        counts[k] = len(others)
     rows = np.repeat(np.arange(len(texts)), np.diff(ends))
     keys = [rows << WORD_BITS | plain[index]]
-    if more:
-        for at in np.flatnonzero(np.isin(index, list(more))):
-            keys.append((rows[at] << WORD_BITS) | np.array(more[index[at]], np.int64))
+    repeats = counts[index]
+    first = np.repeat((np.cumsum(counts) - counts)[index] - (np.cumsum(repeats) - repeats), repeats)
+    keys.append(np.repeat(rows, repeats) << WORD_BITS | np.array(more, np.int64)[first + np.arange(len(first))])
     for row in np.flatnonzero(pc.match_substring_regex(lowered, SPACED).to_numpy(zero_copy_only=False)):
         for run in SPACED_RUN.finditer(lowered[row].as_py()):
-            keys.append((row << WORD_BITS) | np.array([place(w) for w in restored(run[0], costs).split()], np.int64))
+            together = places(run[0][::2])  # without the signs between the characters
+            keys.append((row << WORD_BITS) | np.array([*together, *(place(w) for w in restored(run[0], costs).split())], np.int64))
     found = np.unique(np.concatenate(keys))
     return found & ((1 << WORD_BITS) - 1), np.searchsorted(found >> WORD_BITS, np.arange(len(texts) + 1))
 

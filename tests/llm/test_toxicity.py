@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyback.llm.labelled import held_out
-from tallyback.llm.toxicity import fit_toxicity, letter_model, restored, rising, score_texts
+from tallyback.llm.toxicity import fit_toxicity, letter_model, restored, rising, score_texts, spellings
 
 DOCUMENTS, LABELS = "doc_id long, text string, score string", "doc_id long, toxic int, text string"
 # Insults stand for toxic words; all texts are made up for the test.
@@ -59,6 +59,19 @@ def test_held_out_and_disguised_texts(spark, corpus, model):
     assert found[4] == found[5] == found[6] == model.base
 
 
+def test_signs_for_outer_letters_and_doubled_letters(spark, corpus, model):
+    # Disguised insults and harmless texts, made up for the test.
+    toxic = ["you $tupid man", "what an !diot", "(|diot!!)", "so stuupid", "an idioot.", "$ t u p i d", '"$tup!d!"', "!d!ot"]
+    harmless = ["the people walk!", "(letters) and stories!!", "$100 | !", "about the weather..."]
+    found = {r.doc_id: r.score for r in score_texts(spark.createDataFrame([(k, t, None) for k, t in enumerate(toxic + harmless)], DOCUMENTS), model).collect()}
+    assert [k for k, s in sorted(found.items()) if s >= 0.5] == list(range(len(toxic)))
+
+
+def test_a_sign_at_the_end_is_read_as_a_letter_or_not_at_all(corpus):
+    costs = letter_model(corpus[0])
+    assert {restored(s, costs, spelled=True) for s in spellings("worthle$$!")} >= {"worthle", "worthless"}
+
+
 def test_without_rows_or_labels_all_scores_are_a_half(spark, corpus):
     documents, labels = corpus
     model = fit_toxicity(documents.limit(0), labels.limit(0))
