@@ -3,7 +3,8 @@
 Runs of five words that a document shares with a test are seeds. The longest common run
 that overlaps no earlier one becomes a tile, again and again, and a test counts as contained
 when the tiles cover enough of its words. The order of the tiles doesn't matter, so a passage
-with its sentences in another order is found too.
+with its sentences in another order is found too. A test of fewer than five words is its own
+only seed, and counts as contained where all its words follow each other.
 """
 
 from __future__ import annotations
@@ -24,56 +25,74 @@ SHORTEST_TILE = 5
 COVERAGE = 0.5
 #: The filter of seeds has 2 ** FILTER_BITS places, whatever the size of the benchmark.
 FILTER_BITS = 24
-TESTS = "item_id long, words binary, seeds array<long>"
+TESTS = "item_id long, words binary, size int, seeds array<long>"
 SHARED = "doc_id long, text_key long, words binary, seeds array<long>"
 FOUND = "doc_id long, text_key long, item_id long, coverage double, n_tiles long, longest_tile long"
 
 
+#: Characters of scripts written without spaces between words; each counts as a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words without case and punctuation, and the texts' offsets."""
     lowered = pc.utf8_lower(pc.fill_null(texts, ""))
-    return word_hashes(pc.replace_substring_regex(lowered, r"[^\pL\pN\s]+", ""))
+    plain = pc.replace_substring_regex(lowered, r"[^\pL\pN\s]+", "")
+    return word_hashes(pc.replace_substring_regex(plain, UNSPACED, r" \1 "))
 
 
-def windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words and their offsets, runs of exactly `size` words and their offsets."""
-    words, ends = plain_words(texts)
+def windows(words: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's runs of exactly `size` words, and their offsets."""
     runs, run_ends = shingles(words, ends, size)
     short = np.repeat(np.diff(ends) < size, np.diff(run_ends))
     counts = np.where(np.diff(ends) < size, 0, np.diff(run_ends))
-    return words, ends, runs[~short], np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+    return runs[~short], np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
 
 
 def test_seeds(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Words of each test and its runs of `size` words, or of all its words if it has fewer."""
     for piece in slices(batches, "text"):
-        words, ends, runs, run_ends = windows(piece["text"], size)
+        words, ends = plain_words(piece["text"])
+        sizes = np.minimum(np.diff(ends), size)
+        seeds = [np.zeros(0, np.int64)] * piece.num_rows
+        for n in np.unique(sizes[sizes > 0]).tolist():
+            runs, run_ends = windows(words, ends, n)
+            for k in np.flatnonzero(sizes == n):
+                seeds[k] = np.unique(runs[run_ends[k] : run_ends[k + 1]]).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [
                 piece["item_id"],
                 pa.array([words[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()),
-                pa.array([np.unique(runs[a:b]).view(np.int64) for a, b in zip(run_ends[:-1], run_ends[1:], strict=True)], pa.list_(pa.int64())),
+                pa.array(sizes, pa.int32()),
+                pa.array(seeds, pa.list_(pa.int64())),
             ],
-            ["item_id", "words", "seeds"],
+            ["item_id", "words", "size", "seeds"],
         )
 
 
-def shared_runs(batches: Iterable[pa.RecordBatch], size: int, places: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The seeds of each document that pass the filter, and the words under them.
+def shared_runs(batches: Iterable[pa.RecordBatch], sizes: list[int], places: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The seeds of each document, of any of the sizes, that pass the filter, and the words under them.
 
     Words that follow no others in the document are set apart by a zero.
     """
     for piece in slices(batches, "text"):
-        words, ends, runs, run_ends = windows(piece["text"], size)
-        place = (runs >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-        hits = np.flatnonzero(places[place >> 3] >> (place & 7).astype(np.uint8) & 1)
-        row = np.searchsorted(run_ends, hits, side="right") - 1
-        found, starts = np.unique(row, return_index=True)
+        words, ends = plain_words(piece["text"])
+        hits = [np.zeros((4, 0), np.int64)]  # row, first word, size and hash
+        for size in sizes:
+            runs, run_ends = windows(words, ends, size)
+            place = (runs >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+            at = np.flatnonzero(places[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+            row = np.searchsorted(run_ends, at, side="right") - 1
+            hits.append(np.stack([row, at - run_ends[row] + ends[row], np.full(len(at), size), runs[at].view(np.int64)]))
+        every = np.concatenate(hits, axis=1)
+        every = every[:, np.argsort(every[0], kind="stable")]
+        found, starts = np.unique(every[0], return_index=True)
         texts, seeds = [], []
-        for k, at in zip(found, np.split(hits, starts[1:]), strict=True) if len(found) else ():
-            covered = np.unique((at - run_ends[k] + ends[k])[:, None] + np.arange(size))
+        for _, start, size, seed in np.split(every, starts[1:], axis=1) if len(found) else ():
+            covered = np.unique(start[:, None] + np.minimum(np.arange(size.max()), size[:, None] - 1))
             breaks = np.flatnonzero(np.diff(covered) > 1) + 1
             texts.append(np.insert(words[covered], breaks, 0).tobytes())
-            seeds.append(np.unique(runs[at]).view(np.int64))
+            seeds.append(np.unique(seed))
         yield pa.RecordBatch.from_arrays(
             [piece["doc_id"].take(pa.array(found)), piece["text_key"].take(pa.array(found)), pa.array(texts, pa.binary()), pa.array(seeds, pa.list_(pa.int64()))],
             ["doc_id", "text_key", "words", "seeds"],
@@ -139,7 +158,7 @@ def coverages(batches: Iterable[pa.RecordBatch], shortest: int, coverage: float)
         rows = []
         for r in batch.to_pylist():
             test = np.frombuffer(r["test"], np.uint64)
-            found = tiles(np.frombuffer(r["words"], np.uint64), test, shortest)
+            found = tiles(np.frombuffer(r["words"], np.uint64), test, min(shortest, len(test)))
             share = sum(length for *_, length in found) / len(test)
             if share >= coverage:
                 rows.append((r["doc_id"], r["text_key"], r["item_id"], share, len(found), found[0][2]))
@@ -154,8 +173,8 @@ def contained_tests(documents: DataFrame, benchmark: DataFrame, shortest: int =
     """Pairs of a document and a test of which tiles cover at least the share `coverage`.
 
     Returns doc_id, text_key (xxhash64 of the text), item_id, coverage, n_tiles and
-    longest_tile. Case and punctuation are ignored. Null or empty texts, and tests of fewer
-    than `shortest` words, match nothing. Repeated documents each have their rows, repeated
+    longest_tile. Case and punctuation are ignored. Null or empty texts match nothing. A test of
+    fewer than `shortest` words is contained where all of them follow each other. Repeated documents each have their rows, repeated
     tests count once, and a null doc_id or item_id is kept as it is. Other columns are ignored.
     """
     spark = documents.sparkSession
@@ -164,10 +183,11 @@ def contained_tests(documents: DataFrame, benchmark: DataFrame, shortest: int =
     places = np.zeros(1 << FILTER_BITS, bool)  # at most so many rows are collected
     taken = tests.select("seeds").mapInArrow(seed_places, "place long").distinct().toArrow()["place"].to_numpy()
     places[taken] = True
+    sizes = sorted(r["size"] for r in tests.select("size").distinct().collect())  # `shortest` rows at most
     packed = spark.sparkContext.broadcast(np.packbits(places, bitorder="little"))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return shared_runs(batches, shortest, packed.value)
+        return shared_runs(batches, sizes, packed.value)
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     shared = stored(texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(search, SHARED).withColumn("row", F.monotonically_increasing_id()))

@@ -56,6 +56,13 @@ def test_reordered_and_edited_passages_are_found(spark):
     assert sorted((r.doc_id or 0, r.item_id, r.coverage, r.n_tiles) for r in found) == [(0, 10, 1.0, 1), (1, 10, 1.0, 1), (1, 10, 1.0, 1), (2, 10, 1.0, 2), (8, 10, 1.0, 1)]
 
 
+def test_short_tests_and_scripts_without_spaces_are_found(spark):
+    documents = [(1, f"{OTHER} Name the capital! {OTHER}", 0), (2, "capital, name the", 0), (3, "他说天空为什么是蓝色的呢", 0), (4, "name the", 0), (5, f"{TEST} Photosynthesis.", 0)]
+    benchmark = [(10, "name the capital", 0), (11, "天空为什么是蓝色的？", 0), (12, "Photosynthesis", 0), (13, TEST, 0), (14, "?", 0)]
+    found = contained_tests(spark.createDataFrame(documents, DOCUMENTS), spark.createDataFrame(benchmark, BENCHMARK)).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage, r.longest_tile) for r in found) == [(1, 10, 1.0, 3), (3, 11, 1.0, 9), (5, 12, 1.0, 1), (5, 13, 1.0, 17)]
+
+
 @pytest.mark.parametrize(("documents", "benchmark"), [([], [(1, TEST, 1)]), ([(1, TEST, 1)], []), ([], [])])
 def test_empty_tables_match_nothing(spark, documents, benchmark):
     found = contained_tests(spark.createDataFrame(documents, DOCUMENTS), spark.createDataFrame(benchmark, BENCHMARK))
