@@ -30,7 +30,7 @@ from tallyback.sources.store import Store, new_folder, stored
 #: Bytes of text from which a bucket is split. The directory grows by an entry for so many.
 BUCKET_BYTES = 128 << 20
 #: Bytes of different texts that a task holds to count their copies.
-HELD_BYTES = 32 << 20
+HELD_BYTES = 8 << 20
 #: A group is large from this share of all rows, so there are at most so many large groups.
 LARGE_GROUPS = 10_000
 NO_ID = 2**63 - 1
@@ -99,15 +99,15 @@ def distinct_texts(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.
 def chained(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of a bucket's entries in the order of their keys, one for each different text."""
     key, chain, done, size = None, {}, [], 0
-    for batch in batches:
-        for entry in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+    for piece in slices(batches, "text"):
+        for entry in zip(*(c.to_pylist() for c in piece.columns), strict=True):
             if entry[0] != key:
                 done.extend(chain.values())
                 key, chain = entry[0], {}
             known = chain.get(entry[1])
             chain[entry[1]] = (*entry[:3], min(known[3], entry[3]), known[4] + entry[4], *entry[5:]) if known else entry
             size += 0 if known else entry[5]
-            if size > HELD_BYTES // 4:
+            if size > HELD_BYTES:
                 yield entry_batch(done, DEALT)
                 done, size = [], 0
     yield entry_batch([*done, *chain.values()], DEALT)
