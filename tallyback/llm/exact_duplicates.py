@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyback.llm.texts import slices
+from tallyback.operators.groups import join_groups
 from tallyback.sources.parts import PART, PartedTable
 from tallyback.sources.store import Store, new_folder, stored
 
@@ -31,8 +32,6 @@ from tallyback.sources.store import Store, new_folder, stored
 BUCKET_BYTES = 128 << 20
 #: Bytes of different texts that a task holds to count their copies.
 HELD_BYTES = 8 << 20
-#: A group is large from this share of all rows, so there are at most so many large groups.
-LARGE_GROUPS = 10_000
 NO_ID = 2**63 - 1
 ENTRY = "key long, text string, text_sha256 string, keep_id long, copies long, n_bytes long"
 
@@ -204,21 +203,10 @@ def exact_duplicates(documents: DataFrame, index: TextIndex | None = None) -> Da
     keys = stored(rows.mapInArrow(partial(members, bits=index.bits), "doc_id long, key long, text_sha256 string, n_bytes long"))
     index.add(rows, keys)
     groups = index.entries("key long, text_sha256 string, keep_id long, copies long").where("copies > 1")
-    large = groups.agg(F.sum("copies")).first()[0] or 0
-    wide = F.col("copies") * LARGE_GROUPS > large
-
-    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
-        """The documents with what is known of their groups, so far or from these ones."""
-        return left.join(right.withColumnsRenamed({"keep_id": "_keep", "copies": "_copies"}), ["key", "text_sha256"], "left").select(
-            "doc_id", "key", "text_sha256", F.coalesce("keep_id", "_keep").alias("keep_id"), F.coalesce("copies", "_copies").alias("copies")
-        )
-
-    none = F.lit(None).cast("long")
-    found = joined(keys.withColumns({"keep_id": none, "copies": none}), F.broadcast(groups.where(wide)))  # fewer than LARGE_GROUPS
-    alone = found.where("copies is not null").union(joined(found.where("copies is null"), groups.where(~wide)))
-    keep = F.coalesce(F.nullif("keep_id", F.lit(NO_ID)), F.when(F.col("keep_id").isNull(), F.col("doc_id")))
-    size = F.coalesce("copies", F.lit(1))
-    return alone.select("doc_id", keep.alias("keep_id"), size.alias("group_size"), F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256")
+    found = join_groups(keys, groups, ["key", "text_sha256"], "copies")
+    keep = F.when(F.col("keep_id").isNull(), F.col("doc_id")).otherwise(F.nullif("keep_id", F.lit(NO_ID)))
+    size = F.coalesce("copies", F.lit(1)).alias("group_size")
+    return found.select("doc_id", keep.alias("keep_id"), size, F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256")
 
 
 def repeated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

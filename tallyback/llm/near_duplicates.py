@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyback.llm.texts import mixed, shingles, slices, word_hashes
 from tallyback.operators.components import components
+from tallyback.operators.groups import join_groups
 from tallyback.sources.store import stored
 
 SHINGLE = 5
@@ -210,7 +211,7 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
     sketches = stored(rows.withColumn("text_key", F.xxhash64("text")).mapInArrow(sketch, SKETCH))
     linkable = sketches.where("doc_id is not null and set_key is not null")
     head = F.min(F.struct("doc_id", "text_key", "n_shingles", "registers")).alias("head")
-    classes = linkable.groupBy("set_key").agg(head).select("set_key", "head.*").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    classes = linkable.groupBy("set_key").agg(head, F.count("*").alias("copies")).select("set_key", "copies", "head.*").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     nodes = stored(classes.withColumn("node", F.monotonically_increasing_id()))  # numbered in the order of doc_id
     banded = nodes.select("node", "registers").mapInArrow(partial(bands, similarity=similarity), "key long, band int, node long")
     groups = banded.groupBy("key").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
@@ -219,14 +220,12 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
     def side(c: str) -> DataFrame:
         return nodes.select(F.col("node").alias(c), F.col("registers").alias(f"registers_{c}"), F.col("n_shingles").alias(f"size_{c}"))
 
-    def named(c: str) -> DataFrame:
-        return nodes.select(F.col("node").alias(c), F.col("doc_id").alias(f"doc_{c}"), F.col("text_key").alias(f"key_{c}"))
-
-    def text(c: str) -> DataFrame:
-        return rows.select(F.col("doc_id").alias(f"doc_{c}"), F.xxhash64("text").alias(f"key_{c}"), F.col("text").alias(f"text_{c}"))
+    met_in_a_band = members.select("node").distinct().join(nodes.select("node", "doc_id", "text_key"), "node")
+    keyed = rows.withColumn("text_key", F.xxhash64("text")).join(met_in_a_band, ["doc_id", "text_key"])
+    texts = stored(keyed.groupBy("doc_id", "text_key", "node").agg(F.first("text").alias("text")).select("node", "text"))
 
     def check(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(named("a"), "a").join(named("b"), "b").join(text("b"), ["doc_b", "key_b"]).join(text("a"), ["doc_a", "key_a"])
+        both = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
         return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(partial(confirmed, similarity=similarity), "a long, b long"))
 
     shared = members.where("node != least").groupBy("node", "least").count()
@@ -246,12 +245,12 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
     met = one.join(two, "key").where("salt_one <= salt_two").drop("key")
     more = check(met.mapInArrow(partial(pairs_of_blocks, similarity=similarity), "a long, b long"))
 
-    placed = nodes.select("set_key", "node", "doc_id").join(components(links.union(more)), "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    lowest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    grouped = placed.join(lowest, "component").select("set_key", "component_id")
+    placed = nodes.select("set_key", "node", "doc_id", "copies").join(components(links.union(more)), "node", "left")
+    placed = stored(placed.withColumn("component", F.coalesce("component", "node")))
+    lowest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("classes"))
+    grouped = stored(join_groups(placed.drop("doc_id"), lowest, ["component"], "classes").select("set_key", "component_id", "copies"))
     alone = sketches.where("doc_id is null or set_key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "text_key")
-    joined = linkable.join(grouped, "set_key").select("doc_id", "n_shingles", "component_id", "text_key")
+    joined = join_groups(linkable.drop("registers"), grouped, ["set_key"], "copies").select("doc_id", "n_shingles", "component_id", "text_key")
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     return joined.union(alone).select("doc_id", "n_shingles", "component_id", kept, "text_key")
 
@@ -261,16 +260,18 @@ def one_of_each_group(documents: DataFrame, similarity: int = SIMILARITY) -> Dat
 
     Of rows with the same doc_id and text, one stays.
     """
-    groups = near_duplicates(documents, similarity)
+    groups = stored(near_duplicates(documents, similarity).select("doc_id", "text_key", "kept"))
+    repeated = stored(groups.where("kept and doc_id is not null").groupBy("doc_id", "text_key").count().where("count > 1").drop("count"))
     gone = groups.where("not kept").select("doc_id", "text_key").distinct()
-    repeated = groups.where("kept and doc_id is not null").groupBy("doc_id", "text_key").count().where("count > 1")
 
     def among(rows: DataFrame) -> Column:
         return (documents["doc_id"] == rows["doc_id"]) & (F.xxhash64(documents["text"]) == rows["text_key"])
 
-    left = documents.join(gone, among(gone), "left_anti")
-    once = left.join(repeated, among(repeated), "left_anti")
-    return once.union(left.join(repeated, among(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
+    if repeated.isEmpty():
+        return documents.join(gone, among(gone), "left_anti")
+    apart = gone.union(repeated)
+    once = documents.join(repeated, among(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return documents.join(apart, among(apart), "left_anti").union(once)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
