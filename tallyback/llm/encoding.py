@@ -8,6 +8,7 @@ repeat, so a worker keeps the ids of those it has seen.
 from __future__ import annotations
 
 import functools
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,15 @@ from tokenizers import Tokenizer
 from tallyback.llm.texts import split_words
 
 PIECES_KEPT = 1_000_000
-#: A letter or digit, and the run of other characters after it.
-PUNCTUATION = r"([\pL\pN])([.,!?;:$#*%&|][^\s\pL\pN]*)"
+#: A letter or digit and the run of other characters after it: whole after one of the given letters, else apart.
+PUNCTUATION = r"([{}][^\s\pL\pN]+)|([\pL\pN])([.,!?;:$#*%&|][^\s\pL\pN]*)"
+
+
+def ends_in_mark(tokenizer: Tokenizer) -> list[str]:
+    """Letters that the tokenizer writes as a letter and a mark, which it then joins to punctuation."""
+    letters = (chr(k) for k in range(128, sys.maxunicode + 1) if chr(k).isalnum())
+    written = {c: tokenizer.normalizer.normalize_str(c) for c in letters} if tokenizer.normalizer else {}
+    return [c for c, text in written.items() if text and not text[-1].isalnum()]
 
 
 class WordEncoder:
@@ -27,6 +35,7 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.punctuation = PUNCTUATION.format("".join(ends_in_mark(self.tokenizer)) or r"\x00")
         self._clear()
 
     def _clear(self) -> None:
@@ -58,7 +67,7 @@ class WordEncoder:
         texts = pc.fill_null(texts, "")
         if any(pc.any(pc.match_substring(texts, t)).as_py() for t in self.special):
             return self._whole(texts)
-        spaced = pc.replace_substring_regex(pc.ascii_lower(texts), PUNCTUATION, r"\1 \2 ")
+        spaced = pc.replace_substring_regex(pc.ascii_lower(texts), self.punctuation, r"\1\2 \3 ")
         index, distinct, offsets = split_words(spaced)
         if len(self.places) > PIECES_KEPT:
             self._clear()

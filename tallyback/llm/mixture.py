@@ -41,26 +41,50 @@ def form(words: Column) -> Column:
     return F.when(words >= LONG_FORM, "long_form").when(words >= ARTICLE, "article").otherwise("short_form")
 
 
-def level_paths(weights: Mapping[tuple[str, ...], float]) -> list[tuple[str, float]]:
-    return [("\0".join(path), float(w)) for path, w in weights.items()]
+def parent_of(path: tuple[str, ...]) -> str:
+    return "\0".join(path[:-1])
 
 
-def granted(leaves: DataFrame, weights: Mapping[tuple[str, ...], float], budget: float, epochs: int) -> DataFrame:
-    """Each leaf's tokens to read, `grant`, from the leaves' own `tokens`.
+def branch_weights(leaves: DataFrame, weights: Mapping[tuple[str, ...], float]) -> DataFrame:
+    """Leaves that take part, with `given1`, `left1` and so on for each level of the tree.
 
-    In each family, branches run full in the order of capacity over weight. The first that
-    doesn't sets the rate at which it and all later ones get tokens by weight.
+    given is the branch's own weight, if it has one, and left what the weights of its siblings leave
+    of 1. Leaves are out if a branch above them has a weight of 0, or none where nothing is left.
     """
     spark = leaves.sparkSession
-    given = spark.createDataFrame([*level_paths(weights), ("", 0.0)], "path string, given double").where("path != ''")
-    parents = spark.createDataFrame([("", float(budget))], "parent string, budget double")
+    taken: dict[str, float] = {}
+    for path, weight in weights.items():
+        taken[parent_of(path)] = taken.get(parent_of(path), 0.0) + weight
+    given = spark.createDataFrame([("\0".join(p), float(w)) for p, w in weights.items()], "branch string, given double")
+    left = spark.createDataFrame([(p, max(0.0, round(1 - w, 9))) for p, w in taken.items()], "branch string, left double")
     for depth in range(1, len(LEVELS) + 1):
-        path, parent = (F.concat_ws("\0", *LEVELS[:d]) if d else F.lit("") for d in (depth, depth - 1))
-        nodes = leaves.groupBy(path.alias("path"), parent.alias("parent")).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
+        for table, value, path in ((given, "given", branch(depth)), (left, "left", branch(depth - 1))):
+            named = F.broadcast(table.select(F.col("branch").alias("_branch"), F.col(value).alias(f"{value}{depth}")))  # as given in the call
+            leaves = leaves.join(named, path == F.col("_branch"), "left").drop("_branch")
+        leaves = leaves.where(F.coalesce(f"given{depth}", f"left{depth}", F.lit(1.0)) > 0)
+    return leaves
+
+
+def branch(depth: int) -> Column:
+    """The path of a leaf's branch at a depth; the root's is empty."""
+    return F.concat_ws("\0", *LEVELS[:depth]) if depth else F.lit("")
+
+
+def granted(leaves: DataFrame, budget: float, epochs: int) -> DataFrame:
+    """Each leaf's tokens to read, `grant`, from its own `tokens` and the weights above it.
+
+    Siblings without a weight share what the others leave, by size. In each family, branches run
+    full in the order of capacity over weight. The first that doesn't sets the rate at which
+    it and all later ones get tokens by weight.
+    """
+    parents = leaves.sparkSession.createDataFrame([("", float(budget))], "parent string, budget double")
+    for depth in range(1, len(LEVELS) + 1):
+        weight = [F.first(f"{c}{depth}").alias(c) for c in ("given", "left")]
+        nodes = leaves.groupBy(branch(depth).alias("path"), branch(depth - 1).alias("parent")).agg(F.sum("tokens").alias("tokens"), *weight).where("tokens > 0")
         family = Window.partitionBy("parent")
-        flat = F.pow("tokens", F.lit(FLATTENING))
-        nodes = nodes.join(given, "path", "left").withColumn("weight", F.coalesce("given", flat / F.sum(flat).over(family)))
-        nodes = nodes.where("weight > 0").withColumn("capacity", F.col("tokens") * float(epochs)).join(parents, "parent")
+        flat = F.when(F.col("given").isNull(), F.pow("tokens", F.lit(FLATTENING)))
+        nodes = nodes.withColumn("weight", F.coalesce("given", F.coalesce("left", F.lit(1.0)) * flat / F.sum(flat).over(family)))
+        nodes = nodes.withColumn("capacity", F.col("tokens") * float(epochs)).join(parents, "parent")
         order = family.orderBy(F.col("capacity") / F.col("weight"), "path")
         earlier = order.rowsBetween(Window.unboundedPreceding, -1)
         used, rest = F.coalesce(F.sum("capacity").over(earlier), F.lit(0.0)), F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
@@ -90,14 +114,16 @@ def mixed(
     budget: float | None = None,
     epochs: int = EPOCHS,
     seed: int = SEED,
+    column: str = "mixture",
 ) -> DataFrame:
-    """Documents drawn to the weights: all their columns, and a struct `mixture`.
+    """Documents drawn to the weights: all their columns, and a struct `mixture`, or called `column`.
 
     domain and tokens are expressions over the documents. weights has target shares by path,
-    such as ("article", "en"); a branch without one shares by its size. The budget is in
-    tokens, and is all that the documents have unless given. mixture has domain, lang,
+    such as ("article", "en"). A weight of 0 leaves a branch out, and branches without one share what
+    their siblings' weights leave of 1, by size. The budget is in tokens, and is all that the
+    branches taking part have unless given. mixture has domain, lang,
     source, tokens and epoch, and a document is repeated with each epoch that reads it. A
-    column already called mixture is replaced.
+    column already called that is replaced.
 
     A null level is a branch with an empty name. Documents without tokens come along where
     the order meets them. Rows equal in all of doc_id and text share their place, so a
@@ -105,7 +131,7 @@ def mixed(
     """
     levels = [F.coalesce(c.cast("string"), F.lit("")) for c in (domain, F.col("lang"), F.col("source"))]
     size = F.coalesce(tokens.cast("long"), F.lit(0))
-    columns = [c for c in documents.columns if c != "mixture"]
+    columns = [c for c in documents.columns if c != column]
     rows = documents.select(
         F.struct(*columns).alias("row"),
         F.concat_ws("\0", *levels).alias("path"),
@@ -113,9 +139,10 @@ def mixed(
         F.xxhash64("doc_id", "text").alias("key"),
     ).withColumn("share", F.pmod("key", F.lit(SPREAD)).cast("int"))
     narrow = stored(rows.select("path", "leaf.*", "key", "share"))
-    leaves = stored(narrow.groupBy("path", *LEVELS).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n")))
+    leaves = narrow.groupBy("path", *LEVELS).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n"))
+    leaves = stored(branch_weights(leaves, weights))
     available = leaves.agg(F.sum("tokens")).first()[0] or 0
-    grants = granted(leaves, weights, available if budget is None else budget, epochs).join(leaves.select("path", "tokens", "n"), "path")
+    grants = granted(leaves, available if budget is None else budget, epochs).join(leaves.select("path", "tokens", "n"), "path")
     whole = F.least(F.floor(F.col("grant") / F.col("tokens")), F.lit(epochs)).cast("int")
     plan = stored(
         grants.select("path", whole.alias("whole"), (F.col("grant") - whole * F.col("tokens")).alias("rest"), F.ceil(F.col("n") / PART_ROWS).alias("parts"))
@@ -131,17 +158,18 @@ def mixed(
     cut = cut.withColumn("before", F.col("before") + F.coalesce(F.sum("tokens").over(within), F.lit(0)))
     cuts = cut.where("before < rest").groupBy("path").agg(F.max("place").alias("cut"))
 
-    budgets = plan.select("path", "whole").join(cuts, "path", "left").withColumn("cut", F.coalesce("cut", F.lit(-1.0)))
+    # Stored, so that Spark knows how few rows these are and needn't shuffle the texts to meet them.
+    budgets = stored(plan.select("path", "whole").join(cuts, "path", "left").withColumn("cut", F.coalesce("cut", F.lit(-1.0))))
     in_last = place(F.col("key"), F.col("whole"), seed) <= F.col("cut")
     drawn = rows.join(spread(budgets), ["path", "share"]).withColumn("times", F.col("whole") + in_last.cast("int"))
     read = drawn.where("times > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
-    return read.select("row.*", F.struct("leaf.*", "epoch").alias("mixture"))
+    return read.select("row.*", F.struct("leaf.*", "epoch").alias(column))
 
 
-def mixed_by_form(documents: DataFrame) -> DataFrame:
+def mixed_by_form(documents: DataFrame, column: str = "mixture") -> DataFrame:
     """Documents mixed by length, language and source, with words as tokens."""
     words = word_count(F.col("text"))
-    return mixed(documents, form(words), words, WEIGHTS)
+    return mixed(documents, form(words), words, WEIGHTS, column=column)
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 import os
+import sys
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tallyback.llm.encoding import word_encoder
 from tallyback.llm.token_files import pack, unpack, write_token_files
 from tallyback.sources.store import new_folder
 
@@ -45,3 +48,11 @@ def test_files_hold_the_ids_of_whole_texts_in_order(spark):
 def test_empty_tables_and_missing_ids(spark, rows):
     files = write_token_files(spark.createDataFrame(rows, SCHEMA), TOKENIZER, new_folder(spark))
     assert [tuple(r)[:3] for r in files.documents().collect()] == [(None, 0, 1) for _ in rows]
+
+
+def test_punctuation_after_any_letter_or_digit_gives_the_ids_of_the_whole_text():
+    letters = [chr(k) for k in range(sys.maxunicode + 1) if chr(k).isalnum()]
+    texts = [f"a{c}{signs} b" for c in letters for signs in (".", ",!")]
+    ids, ends = word_encoder(TOKENIZER).encode(pa.array(texts))
+    whole = Tokenizer.from_file(TOKENIZER).encode_batch_fast(texts, add_special_tokens=False)
+    assert [t for k, t in enumerate(texts) if ids[ends[k] : ends[k + 1]].tolist() != whole[k].ids] == []
