@@ -40,7 +40,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents to the target weights; small branches are read more than once."""
-    return mixed_by_form(docs).drop("mixture")
+    return mixed_by_form(docs, column="_drawn_as").drop("_drawn_as")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
