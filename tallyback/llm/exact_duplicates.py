@@ -31,7 +31,9 @@ from tallyback.sources.store import Store, new_folder, stored
 #: Bytes of text from which a bucket is split. The directory grows by an entry for so many.
 BUCKET_BYTES = 128 << 20
 #: Bytes of different texts that a task holds to count their copies.
-HELD_BYTES = 8 << 20
+HELD_BYTES = 4 << 20
+#: Bytes of text that a task reads at once.
+SLICE = 1 << 20
 NO_ID = 2**63 - 1
 ENTRY = "key long, text string, text_sha256 string, keep_id long, copies long, n_bytes long"
 
@@ -49,7 +51,7 @@ def key_of(text: bytes, bits: int) -> int:
 
 def members(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """Each document's key, and the digest and length of its normalised text."""
-    for piece in slices(batches, "text"):
+    for piece in slices(batches, "text", SLICE):
         texts = [t.encode() for t in normalised(piece["text"]).to_pylist()]
         columns = [[key_of(t, bits) for t in texts], [hashlib.sha256(t).hexdigest() for t in texts], [len(t) for t in texts]]
         yield pa.RecordBatch.from_arrays([piece["doc_id"], *map(pa.array, columns)], schema=MEMBERS)
@@ -77,7 +79,7 @@ def distinct_texts(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.
         return entry_batch((key_of(b, bits), t, hashlib.sha256(b).hexdigest(), *held.pop(t), len(b)) for t, b in zip(texts, coded, strict=True))
 
     size = 0
-    for piece in slices(batches, "text"):
+    for piece in slices(batches, "text", SLICE):
         for doc_id, text in zip(pc.fill_null(piece["doc_id"], NO_ID).to_pylist(), normalised(piece["text"]).to_pylist(), strict=True):
             known = held.get(text)
             if known:
@@ -98,7 +100,7 @@ def distinct_texts(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.
 def chained(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of a bucket's entries in the order of their keys, one for each different text."""
     key, chain, done, size = None, {}, [], 0
-    for piece in slices(batches, "text"):
+    for piece in slices(batches, "text", SLICE):
         for entry in zip(*(c.to_pylist() for c in piece.columns), strict=True):
             if entry[0] != key:
                 done.extend(chain.values())
