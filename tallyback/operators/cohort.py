@@ -32,15 +32,16 @@ def listed_domains(domains: DataFrame, list_name: str) -> DataFrame:
     return domains.where(F.col("list_name") == F.lit(list_name)).select("domain").distinct()
 
 
-def current_in_window(versions: DataFrame, policy: Policy) -> DataFrame:
-    """Invoices whose current version is unclosed and was created in the policy's window.
+def current_in_window(versions: DataFrame, policy: Policy, closed: bool = False) -> DataFrame:
+    """Invoices whose current version is unclosed, or else ``closed``, and was created in the policy's window.
 
     Only ids with such an open version can qualify. The scan finds them first, so that
     no other invoice's versions are shuffled to choose the latest.
     """
-    wanted = E.is_false("is_closed") & created_between(policy.cohort_start, policy.cohort_end)
+    state = E.is_true("is_closed") if closed else E.is_false("is_closed")
+    wanted = state & created_between(policy.cohort_start, policy.cohort_end)
     opened = versions.select(*COHORT_COLUMNS).where(F.col("dbt_valid_to").isNull())
-    likely = opened.where((F.col("is_closed") == F.lit(False)) & created_between(policy.cohort_start, policy.cohort_end))
+    likely = opened.where((F.col("is_closed") == F.lit(closed)) & created_between(policy.cohort_start, policy.cohort_end))
     some = opened.join(likely.select("payment_request_id").distinct(), "payment_request_id", "left_semi")
     return current_versions(some).where(wanted)
 
@@ -61,15 +62,15 @@ def created_between(start: str, end: str) -> Column:
     return F.col("created_at").between(E.ts_literal(start), E.ts_literal(end))
 
 
-def select_cohort(versions: DataFrame, domains: DataFrame, policy: Policy) -> DataFrame:
-    """Current, unclosed invoices created in the window whose payer is not an agency.
+def select_cohort(versions: DataFrame, domains: DataFrame, policy: Policy, closed: bool = False) -> DataFrame:
+    """Current, unclosed (or ``closed``) invoices created in the window whose payer is not an agency.
 
     The current version is chosen first, then filtered, so an invoice whose
     open version is closed is left out even if an older version was not.  The
     payer domain is matched exactly against the excluded list; a null email or
     one without '@' has no domain and stays.
     """
-    kept = current_in_window(versions, policy).withColumn("payer_domain", E.email_domain("payer_email_address"))
+    kept = current_in_window(versions, policy, closed).withColumn("payer_domain", E.email_domain("payer_email_address"))
     excluded = listed_domains(domains, policy.excluded_list)
     kept = kept.join(excluded, kept["payer_domain"] == excluded["domain"], "left_anti")
     return with_labels(kept, policy)

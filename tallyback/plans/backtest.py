@@ -43,16 +43,18 @@ class Backtest:
         requests: DataFrame | None = None,
         candidates: DataFrame | None = None,
         name: str | None = None,
+        closed: bool = False,
     ):
         """``requests`` replaces the versioned invoice table; ``candidates``, shaped like
         it, is where the cohort is chosen from instead (the invoices to decide). ``name``
         is the folder of the stored stages, empty for none; other policies than the default
-        have their own."""
+        have their own. ``closed`` decides closed invoices instead of unclosed ones."""
         self.spark = spark
         self.tables = Tables(spark, root)
         if requests is not None:
             self.tables.use("payment_request_versions", requests)
         self.candidates = candidates
+        self.closed = closed
         self.policy = policy or Policy()
         self.store = Store(spark, root)
         digest = hashlib.sha256(repr(self.policy).encode()).hexdigest()[:12]
@@ -72,7 +74,7 @@ class Backtest:
 
         def build():
             source = self.candidates if self.candidates is not None else self.tables.requests
-            picked = C.select_cohort(source, self.tables.domains, self.policy)
+            picked = C.select_cohort(source, self.tables.domains, self.policy, self.closed)
             picked = picked.withColumn("amount", E.cents_to_units("amount_requested_cent"))
             return C.free_mail_flags(picked, self.tables.domains, self.policy)
 
