@@ -90,22 +90,22 @@ class Group:
 class Spec:
     """Measure groups evaluated with one lag."""
 
-    lag: int
+    lag: int | Column
     groups: list[Group]
     end: Column
 
 
-#: The column of :func:`visible_versions` that ends a version's days, by the key it is summed over.
-ENDS = {"partner_id": "partner_end_c", "invoiced_customer_id": "client_end_c"}
+#: What invoices are summed by: partners and clients.
+SIDES = {"partner": "partner_id", "client": "invoiced_customer_id"}
 
 
-def visible_versions(versions: DataFrame, last_day: dt.date) -> DataFrame:
-    """Per version: the first cutoff day it is chosen and, for either key, the first it no longer is.
+def visible_versions(versions: DataFrame, last_day: dt.date, sides: tuple[str, ...] = tuple(SIDES)) -> DataFrame:
+    """Per version and side: its ``entity``, the first cutoff day it is chosen and the first it no longer is.
 
     Cutoff days are ``D - lag``; a null end means the version stays chosen for ever, and
     versions that are never chosen end no later than they start. Versions that no decision up
     to ``last_day`` can see are left out by the scan. An optional column ``known_at`` is when a
-    version was received, if later than its start. One shuffle by invoice serves both keys.
+    version was received, if later than its start. One shuffle by invoice serves both sides.
     """
     last = E.ts_literal(f"{last_day} 00:00:00")
     received = ["known_at"] if "known_at" in versions.columns else []
@@ -117,10 +117,14 @@ def visible_versions(versions: DataFrame, last_day: dt.date) -> DataFrame:
     )
     days = [E.to_day(c) for c in ("dbt_valid_from", "created_at", *received)]
     v = v.withColumn("start_c", F.date_add(F.greatest(*days), 1)).repartition("payment_request_id")
-    for key, end in ENDS.items():
+    views = []
+    for side in sides:
+        key = SIDES[side]
         later = Window.partitionBy(key, "payment_request_id").orderBy(*history_order()).rowsBetween(1, Window.unboundedFollowing)
-        v = v.withColumn(end, F.min("start_c").over(later))
-    return v
+        v = v.withColumn(f"{side}_end", F.min("start_c").over(later))
+        views.append(F.struct(F.lit(side).alias("side"), F.col(key).alias("entity"), F.col(f"{side}_end").alias("end_c")))
+    columns = [c for c in v.columns if c not in {f"{side}_end" for side in sides}]
+    return v.select(*columns, F.inline(F.array(*views))).where("entity is not null")
 
 
 def _late_start(s: Column, days: int, cond: Column) -> Column:
@@ -135,8 +139,8 @@ def _late_start(s: Column, days: int, cond: Column) -> Column:
     return F.when(cond & F.col("due_date").isNotNull(), F.when(paid_day.isNotNull(), fixed).otherwise(growing))
 
 
-def _shift(c: Column, days: int) -> Column:
-    return F.date_add(c, days) if days else c
+def _shift(c: Column, days: int | Column) -> Column:
+    return c if isinstance(days, int) and not days else F.date_add(c, days)
 
 
 def exposure_spec(policy: Policy, lag: int = 0) -> Spec:
@@ -169,7 +173,7 @@ def exposure_spec(policy: Policy, lag: int = 0) -> Spec:
     return Spec(lag, groups, e)
 
 
-def track_spec(policy: Policy, lag: int) -> Spec:
+def track_spec(policy: Policy, lag: int | Column) -> Spec:
     """Seasoned history known ``lag`` days earlier; lateness still measured at D."""
     s = _shift(F.col("start_c"), lag)
     e = _shift(F.col("end_c"), lag)
@@ -204,8 +208,11 @@ def measure_names(specs: list[Spec]) -> list[str]:
     return names
 
 
-def delta_events(visible: DataFrame, key: str, specs: list[Spec], lo: dt.date, hi: dt.date) -> DataFrame:
-    """Summed +/- deltas per (key, day), days folded into ``[lo, hi]``."""
+def daily_sums(visible: DataFrame, specs: list[Spec], lo: dt.date, hi: dt.date) -> DataFrame:
+    """By how much each measure changes per (side, entity, day), days folded into ``[lo, hi]``.
+
+    A task adds up its own versions first, so an entity with many invoices sends a row for each day.
+    """
     names = measure_names(specs)
     zero = F.lit(0).cast("long")
     structs = []
@@ -222,10 +229,9 @@ def delta_events(visible: DataFrame, key: str, specs: list[Spec], lo: dt.date, h
                 end_values[k] = end_values[k] - F.when(started, v.cast("long")).otherwise(zero)
         structs.append(F.struct(spec.end.alias("day"), *[end_values[k].alias(k) for k in names]))
     lo_lit, hi_lit = E.date_literal(lo), E.date_literal(hi)
-    entity = visible.where(F.col(key).isNotNull()).withColumn("end_c", F.col(ENDS[key]))
-    events = entity.select(key, F.inline(F.filter(F.array(*structs), lambda s: s["day"] <= hi_lit)))
+    events = visible.select("side", "entity", F.inline(F.filter(F.array(*structs), lambda s: s["day"] <= hi_lit)))
     events = events.withColumn("day", F.greatest(F.col("day"), lo_lit))
-    return events.groupBy(key, "day").agg(*[F.sum(k).alias(k) for k in names])
+    return events.groupBy("side", "entity", "day").agg(*[F.sum(k).alias(k) for k in names])
 
 
 def running_at(events: DataFrame, probes: DataFrame, key: str, names: list[str]) -> DataFrame:
@@ -239,23 +245,15 @@ def running_at(events: DataFrame, probes: DataFrame, key: str, names: list[str])
     return running.where(F.col("_probe") == 1).drop("_probe")
 
 
-def history_measures(
-    visible: DataFrame,
-    cohort: DataFrame,
-    key: str,
-    specs: list[Spec],
-    lo: dt.date,
-    hi: dt.date,
-) -> DataFrame:
+def history_measures(sums: DataFrame, cohort: DataFrame, key: str, specs: list[Spec]) -> DataFrame:
     """Raw measure sums for each cohort row (``payment_request_id``, ``key``, ``D``).
 
-    ``visible`` comes from :func:`visible_versions` with ``hi`` as its last day.
-    ``cohort`` must hold ``payment_request_id``, ``key`` and ``created_at``;
-    its creation days must lie in ``[lo, hi]``.  Rows with a null key get no
+    ``sums`` is one side of :func:`daily_sums`. ``cohort`` must hold ``payment_request_id``, ``key`` and
+    ``created_at``; its creation days must lie among the days of the sums.  Rows with a null key get no
     measures (null); the callers turn those into their null-or-zero defaults.
     """
     names = measure_names(specs)
-    events = delta_events(visible, key, specs, lo, hi)
+    events = sums.select(F.col("entity").alias(key), "day", *names)
     req = cohort.select("payment_request_id", key, E.to_day("created_at").alias("day"))
     probes = req.where(F.col(key).isNotNull()).select(key, "day").distinct()
     values = running_at(events, probes, key, names)
@@ -305,7 +303,8 @@ def daily_panel(versions: DataFrame, key: str, policy: Policy, start: dt.date, e
     """
     spec = exposure_spec(policy.replace(aging_days=(90,), delinquency_days=()), 0)
     names = measure_names([spec])
-    events = delta_events(visible_versions(versions, end), key, [spec], start, end)
+    side = next(s for s, k in SIDES.items() if k == key)
+    events = daily_sums(visible_versions(versions, end, (side,)), [spec], start, end).withColumnRenamed("entity", key)
     w = Window.partitionBy(key).orderBy("day")
     run = events.select(
         key,

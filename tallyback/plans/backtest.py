@@ -4,8 +4,8 @@ Each stage is built once per :class:`Backtest`, written to the shared store
 and read back, so every later stage starts from files. Jobs share stages only if
 they are given the same :class:`Backtest`, and a new one reads the inputs anew:
 
-``driver`` (the cohort) -> ``partner_hardcut_checks_1`` (its partners' state), ``history`` (when each version counts) ->
-``partner_history``, ``client_history`` (exposure and track record in one pass) -> ``partner_hardcuts_checks``, ``client_hardcuts_checks``,
+``driver`` (the cohort) -> ``partner_hardcut_checks_1`` (its partners' state), ``history_days`` (what changes by partner or
+client and day) -> ``partner_history``, ``client_history`` (exposure and track record) -> ``partner_hardcuts_checks``, ``client_hardcuts_checks``,
 ``partner_segmentation``, ``client_segmentation`` -> ``all_rules`` ->
 ``hardcut_pass`` -> ``final_decision`` -> reports.
 """
@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from tallyback.policy import Policy
 from tallyback.sources.store import Store
 from tallyback.sources.tables import Tables
 
-SIDES = {"partner": "partner_id", "client": "invoiced_customer_id"}
+SIDES = H.SIDES
 
 
 class Backtest:
@@ -60,6 +62,7 @@ class Backtest:
         digest = hashlib.sha256(repr(self.policy).encode()).hexdigest()[:12]
         self.name = name if name is not None else "backtest" if self.policy == Policy() else f"backtest-{digest}"
         self._stages: dict[str, DataFrame] = {}
+        self.both_sides = False
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build a stage once for this run, store it, and go on from the stored rows."""
@@ -67,6 +70,28 @@ class Backtest:
             self._stages[name] = self.store.save(build(), f"{self.name}/{name}".lstrip("/"))
         return self._stages[name]
 
+    def build_features(self) -> None:
+        """Build the stages behind the features, those that don't need each other at the same time.
+
+        None of them fills the cluster to its end, so the next one uses what is idle.
+        """
+        self.both_sides = not {"partner_history", "client_history"} & set(self._stages)
+        self.cohort()
+        steps = [
+            [self.partner_state, self.begin_history],
+            [partial(self.history, side) for side in SIDES],
+            [partial(build, side) for build in (self.checks, self.track) for side in SIDES],
+        ]
+        with ThreadPoolExecutor() as pool:
+            for step in steps:
+                for done in [pool.submit(build) for build in step]:
+                    done.result()
+
+    def begin_history(self) -> None:
+        """What both sides' history is made from."""
+        if self.both_sides:
+            self.history_days("partner")
+
     # ----- cohort ------------------------------------------------------------
 
     def cohort(self) -> DataFrame:
@@ -87,20 +112,28 @@ class Backtest:
             "partner_hardcut_checks_1", lambda: D.partner_state(self.cohort(), self.tables.partners, self.policy)
         )
 
-    def visible(self) -> DataFrame:
-        """The history that any cohort invoice can see, with the days on which each version counts."""
-        return self.stage("history", lambda: H.visible_versions(self.tables.requests, self.policy.end_day))
+    def specs(self) -> list[H.Spec]:
+        """What is summed over the history of each side."""
+        lag = F.when(F.col("side") == "partner", self.policy.partner_track_lag).otherwise(self.policy.client_track_lag)
+        return [H.exposure_spec(self.policy), H.track_spec(self.policy, lag)]
 
-    def history(self, side: str) -> DataFrame:
-        """Raw exposure and track-record sums of one side, in one pass over the history."""
-        key = SIDES[side]
-        lag = self.policy.partner_track_lag if side == "partner" else self.policy.client_track_lag
-        specs = [H.exposure_spec(self.policy), H.track_spec(self.policy, lag)]
+    def history_days(self, side: str) -> DataFrame:
+        """Changes of one side's sums by day. Only these are stored, not the versions behind them.
+
+        One pass over the invoice table gives those of both sides once both are needed.
+        """
+        name = "history_days" if self.both_sides else f"{side}_days"
 
         def build():
-            return H.history_measures(self.visible(), self.cohort(), key, specs, self.policy.start_day, self.policy.end_day)
+            sides = tuple(SIDES) if self.both_sides else (side,)
+            visible = H.visible_versions(self.tables.requests, self.policy.end_day, sides)
+            return H.daily_sums(visible, self.specs(), self.policy.start_day, self.policy.end_day)
+
+        return self.stage(name, build).where(F.col("side") == side)
 
-        return self.stage(f"{side}_history", build)
+    def history(self, side: str) -> DataFrame:
+        """Raw exposure and track-record sums of one side for each cohort invoice."""
+        return self.stage(f"{side}_history", lambda: H.history_measures(self.history_days(side), self.cohort(), SIDES[side], self.specs()))
 
     def checks(self, side: str) -> DataFrame:
         """Exposure, aging, delinquency and credit limit of one side."""
@@ -134,6 +167,7 @@ class Backtest:
         """The 31-column feature table per cohort invoice."""
 
         def build():
+            self.build_features()
             c = self.cohort()
             base = c.select(
                 "payment_request_id",
@@ -266,6 +300,7 @@ class Backtest:
 
     def run_all(self) -> dict[str, DataFrame]:
         """Build and store every stage and both reports; return them by name."""
+        self.build_features()
         out = {
             "cohort": self.cohort(),
             "partner_state": self.partner_state(),
@@ -301,6 +336,9 @@ class WrittenCrediting(Backtest):
     def partner_state(self) -> DataFrame:
         return self.stage("partner_hardcut_checks_1", lambda: CR.credited_state(self.cohort(), self.tables.partners))
 
+    def begin_history(self) -> None:
+        """Nothing: each side reads the invoice table for itself."""
+
     def history(self, side: str) -> DataFrame:
         lag = self.policy.partner_track_lag if side == "partner" else self.policy.client_track_lag
         return self.stage(f"{side}_history", lambda: CR.credited_history(self.tables.requests, self.cohort(), SIDES[side], self.policy, lag))
