@@ -31,6 +31,9 @@ NAMED_PARTS = re.compile(
     r"(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|footer|sidebar|side|widget|cookies?|consent|gdpr|notices?|alert"
     r"|popup|modal|newsletter|subscribe|subscription|signup|login|search|share|sharing|social|related|recommended|comments?|disqus|replies|respond|pagination|masthead|copyright)(?![a-z])"
 )
+#: The same parts by other languages' names.
+NAMED_PARTS_ABROAD = re.compile(r"(?<![a-z])(?:kommentare?|commentaires?|comentarios?|werbung|anzeigen?|publicit[eé]|publicidad|fu(?:ss|ß)zeile|pied-de-page|navigazione|navegacion)(?![a-z])")
+COPYRIGHT = re.compile(r"(?:©|\(c\)|copyright\b)\W*(?:©\W*)?\d{4}\b", re.IGNORECASE)
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
 NAMED = -8.0
 HEADING, PARAGRAPH, LINKS = 1.0, 1.0, -3.0
@@ -39,28 +42,32 @@ NEXT_TO, SAME_PARENT = 0.5, 0.5
 
 
 class Blocks(HTMLParser):
-    """Collects a page's blocks as (text, evidence, parent)."""
+    """Collects a page's elements and blocks of text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        #: Open elements: name, evidence, whether unread, whether in an article, number.
-        self.open: list[tuple[str, float, bool, bool, int]] = [("", 0.0, False, False, 0)]
+        #: Open elements: name, whether unread, whether in an article, number.
+        self.open: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
         self.names: Counter[str] = Counter()
-        self.number = 0
+        #: All elements by number: parent's number, evidence of the element's kind, and of its names.
+        self.elements: list[tuple[int, float, float]] = [(0, 0.0, 0.0)]
+        #: Numbers of elements that begin an article.
+        self.heads: list[int] = []
         self.parts: list[str] = []
         self.linked = self.size = 0
-        self.found: list[tuple[str, float, int]] = []
+        #: Blocks: text, own evidence, parent's number, number of the element that they are in.
+        self.found: list[tuple[str, float, int, int]] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             place = next(e for e in reversed(self.open) if e[0] not in INLINE)
             words = text.count(" ") + 1
-            evidence = place[1] + LENGTH * math.log(words / TYPICAL_WORDS)
+            evidence = LENGTH * math.log(words / TYPICAL_WORDS) + NAMED * bool(COPYRIGHT.match(text))
             evidence += HEADING if re.fullmatch("h[1-6]", place[0]) else PARAGRAPH if place[0] in ("p", "pre", "blockquote") else 0
             evidence += LINKS * (2 * self.linked > self.size)
-            parent = self.open[-2][4] if len(self.open) > 1 and place is self.open[-1] else place[4]
-            self.found.append((text, evidence, parent))
+            parent = self.open[-2][3] if len(self.open) > 1 and place is self.open[-1] else place[3]
+            self.found.append((text, evidence, parent, place[3]))
         self.parts, self.linked, self.size = [], 0, 0
 
     def close_to(self, name: str, barriers: tuple[str, ...] = ()) -> None:
@@ -82,22 +89,20 @@ class Blocks(HTMLParser):
         if tag in VOID:
             return
         values = {k: (v or "").lower() for k, v in attrs}
-        _, evidence, unread, article, _ = self.open[-1]
-        own = ELEMENTS.get(tag, 0.0)
+        _, unread, article, parent = self.open[-1]
+        own, named = (0.0, ELEMENTS[tag]) if tag == "form" else (ELEMENTS.get(tag, 0.0), 0.0)
         if tag == "header" and article:
             own = 0.0
-        if tag not in ("html", "body", "article", "main") and (
-            NAMED_PARTS.search(f"{values.get('class', '')} {values.get('id', '')}".replace("_", "-")) or values.get("role") in ROLES
-        ):
-            own = min(own, NAMED)
-        if own < 0:
-            evidence = min(evidence, own)
-        elif own:
-            evidence = max(evidence, own) if evidence >= 0 else evidence + own
+        names = f"{values.get('class', '')} {values.get('id', '')}".replace("_", "-")
+        if tag not in ("html", "body", "article", "main") and (NAMED_PARTS.search(names) or NAMED_PARTS_ABROAD.search(names) or values.get("role") in ROLES):
+            named = NAMED
         hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", "")
-        self.number += 1
+        number = len(self.elements)
+        self.elements.append((parent, own, named))
+        if tag in ("h1", "main") or (tag == "article" and not NAMED_PARTS.search(names)):
+            self.heads.append(number)
         self.names[tag] += 1
-        self.open.append((tag, evidence, unread or hidden or tag in UNREAD, article or tag in ("article", "main"), self.number))
+        self.open.append((tag, unread or hidden or tag in UNREAD, article or tag in ("article", "main"), number))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE and tag not in SPACING:
@@ -107,11 +112,36 @@ class Blocks(HTMLParser):
         self.close_to(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
+        if not self.open[-1][1]:
             self.parts.append(data)
             self.size += len(data)
             self.linked += len(data) * (self.names["a"] > 0)
 
+    def blocks(self) -> list[tuple[str, float, int]]:
+        """All blocks as (text, evidence, parent), with the evidence of the elements around them.
+
+        Names say little about an element that holds most of the page's text, unless the
+        article begins elsewhere. Such a wrapper is judged by its kind alone.
+        """
+        sizes, heads = [0] * len(self.elements), [0] * len(self.elements)
+        for text, _, _, element in self.found:
+            sizes[element] += len(text)
+        for element in self.heads:
+            heads[element] += 1
+        for element in range(len(self.elements) - 1, 0, -1):  # children come after their parents
+            sizes[self.elements[element][0]] += sizes[element]
+            heads[self.elements[element][0]] += heads[element]
+        around = [0.0]
+        for element, (parent, own, named) in enumerate(self.elements[1:], 1):
+            wraps = 2 * sizes[element] > sizes[0] and (heads[element] or not heads[0])
+            own, evidence = own if wraps else min(own, named) if named else own, around[parent]
+            if own < 0:
+                evidence = min(evidence, own)
+            elif own:
+                evidence = max(evidence, own) if evidence >= 0 else evidence + own
+            around.append(evidence)
+        return [(text, evidence + around[element], parent) for text, evidence, parent, element in self.found]
+
 
 def content_side(evidence: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
     """Labels of least total cost, True for content.
@@ -160,17 +190,18 @@ def main_text(html: str | None) -> str:
     parser.feed(re.sub(r"<[/!a-zA-Z][^<>]*\Z", "", html or ""))
     parser.close()
     parser.end_block()
+    blocks = parser.blocks()
     edges: dict[tuple[int, int], float] = {}
     last: dict[int, int] = {}
-    for k, (_, _, parent) in enumerate(parser.found):
+    for k, (_, _, parent) in enumerate(blocks):
         if k:
             edges[k - 1, k] = NEXT_TO
         if parent in last:
             pair = (last[parent], k)
             edges[pair] = edges.get(pair, 0.0) + SAME_PARENT
         last[parent] = k
-    labels = content_side([e for _, e, _ in parser.found], edges)
-    return "\n\n".join(text for (text, *_), content in zip(parser.found, labels, strict=True) if content)
+    labels = content_side([e for _, e, _ in blocks], edges)
+    return "\n\n".join(text for (text, *_), content in zip(blocks, labels, strict=True) if content)
 
 
 def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

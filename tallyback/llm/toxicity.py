@@ -26,7 +26,6 @@ from tallyback.llm.texts import slices, split_words
 from tallyback.sources.store import stored
 
 TRAINING_ROWS = 20_000
-WORD_BITS = 22
 #: Rows at the base rate that a word's own rows are averaged with.
 PRIOR_ROWS = 10
 #: Letters that a sign or digit can stand for.
@@ -135,36 +134,39 @@ def restored(seen: str, costs: np.ndarray, spelled: bool = False) -> str:
     return min((cost + (costs[one, two, BOUNDARY] if two else 0), text) for (one, two), (cost, text) in states.items())[1]
 
 
-def word_places(texts: pa.Array, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes to WORD_BITS of the distinct words of each restored text, and the texts' offsets."""
+def word_keys(texts: pa.Array, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the distinct words of each restored text, and the texts' offsets."""
     lowered = pc.utf8_lower(pc.fill_null(texts, ""))
     index, distinct, ends = split_words(lowered)
-    plain = np.zeros(len(distinct), np.int64)
-    more: list[int] = []  # places of the words restored from each distinct one, in order
+    plain = np.zeros(len(distinct), np.uint64)
+    more: list[int] = []  # keys of the words restored from each distinct one, in order
     counts = np.zeros(len(distinct), np.int64)
+    key = xxhash.xxh3_64_intdigest
 
-    def place(word: str) -> int:
-        return xxhash.xxh3_64_intdigest(word) >> (64 - WORD_BITS)
-
-    def places(word: str) -> set[int]:
-        return {place(w) for s in spellings(word) if DISGUISED.search(s) for w in restored(s, costs, spelled=True).split()}
+    def keys_of(word: str) -> set[int]:
+        return {key(w) for s in spellings(word) if DISGUISED.search(s) for w in restored(s, costs, spelled=True).split()}
 
     for k, word in enumerate(distinct):
-        plain[k] = place(word.strip(EDGE))
-        others = places(word) - {plain[k]}
+        own = key(word.strip(EDGE))
+        plain[k] = own
+        others = keys_of(word) - {own}
         more.extend(others)
         counts[k] = len(others)
+    spaced: list[tuple[int, int]] = []  # row and key
+    for row in np.flatnonzero(pc.match_substring_regex(lowered, SPACED).to_numpy(zero_copy_only=False)).tolist():
+        for run in SPACED_RUN.finditer(lowered[row].as_py()):
+            together = keys_of(run[0][::2])  # without the signs between the characters
+            spaced += [(row, k) for k in (*together, *(key(w) for w in restored(run[0], costs).split()))]
+    known, code = np.unique(np.concatenate([plain, np.array(more, np.uint64), np.array([k for _, k in spaced], np.uint64)]), return_inverse=True)
+    size = max(len(known), 1)
     rows = np.repeat(np.arange(len(texts)), np.diff(ends))
-    keys = [rows << WORD_BITS | plain[index]]
     repeats = counts[index]
     first = np.repeat((np.cumsum(counts) - counts)[index] - (np.cumsum(repeats) - repeats), repeats)
-    keys.append(np.repeat(rows, repeats) << WORD_BITS | np.array(more, np.int64)[first + np.arange(len(first))])
-    for row in np.flatnonzero(pc.match_substring_regex(lowered, SPACED).to_numpy(zero_copy_only=False)):
-        for run in SPACED_RUN.finditer(lowered[row].as_py()):
-            together = places(run[0][::2])  # without the signs between the characters
-            keys.append((row << WORD_BITS) | np.array([*together, *(place(w) for w in restored(run[0], costs).split())], np.int64))
-    found = np.unique(np.concatenate(keys))
-    return found & ((1 << WORD_BITS) - 1), np.searchsorted(found >> WORD_BITS, np.arange(len(texts) + 1))
+    restored_codes = code[len(plain) : len(plain) + len(more)][first + np.arange(len(first))]
+    places = [rows * size + code[index], np.repeat(rows, repeats) * size + restored_codes]
+    places.append(np.array([r for r, _ in spaced], np.int64) * size + code[len(plain) + len(more) :])
+    found = np.unique(np.concatenate(places))
+    return known[found % size], np.searchsorted(found // size, np.arange(len(texts) + 1))
 
 
 def largest(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -175,23 +177,20 @@ def largest(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def label_counts(batches: Iterable[pa.RecordBatch], costs: np.ndarray) -> Iterator[pa.RecordBatch]:
     """For each half of the labelled texts and each word, texts with it and toxic ones.
 
-    Place -1 has all texts.
+    A null word has all texts.
     """
-    counts = np.zeros((2, 2, 1 << WORD_BITS), np.int32)
-    total = np.zeros((2, 2), np.int64)
     for piece in slices(batches, "text"):
-        places, ends = word_places(piece["text"], costs)
-        half, toxic = piece["half"].to_numpy(), piece["toxic"].to_numpy()
-        np.add.at(total[:, 0], half, 1)
-        np.add.at(total[:, 1], half, toxic)
-        of, bad = np.repeat(half, np.diff(ends)), np.repeat(toxic, np.diff(ends))
-        for k in (0, 1):
-            counts[k, 0] += np.bincount(places[of == k], minlength=1 << WORD_BITS).astype(np.int32)
-            counts[k, 1] += np.bincount(places[(of == k) & (bad == 1)], minlength=1 << WORD_BITS).astype(np.int32)
-    for k in (0, 1):
-        used = np.flatnonzero(counts[k, 0])
-        columns = [np.full(len(used) + 1, k), np.append(used, -1), np.append(counts[k, 0][used], total[k, 0]), np.append(counts[k, 1][used], total[k, 1])]
-        yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["half", "place", "n", "toxic"])
+        keys, ends = word_keys(piece["text"], costs)
+        halves, toxic = piece["half"].to_numpy(), piece["toxic"].to_numpy()
+        of, bad = np.repeat(halves, np.diff(ends)), np.repeat(toxic, np.diff(ends))
+        for half in (0, 1):
+            words, code = np.unique(keys[of == half], return_inverse=True)
+            texts, toxic_texts = np.bincount(code, minlength=len(words)), np.bincount(code, bad[of == half], len(words))
+            every = halves == half
+            columns = [np.full(len(words) + 1, half), np.append(texts, every.sum()), np.append(toxic_texts, toxic[every].sum())]
+            word = pa.array(np.append(words, np.uint64(0)).view(np.int64), mask=np.arange(len(words) + 1) == len(words))
+            half_of, n, toxic_n = (pa.array(c.astype(np.int64)) for c in columns)
+            yield pa.RecordBatch.from_arrays([half_of, word, n, toxic_n], ["half", "word", "n", "toxic"])
 
 
 def rising(values: np.ndarray, labels: np.ndarray, base: float) -> tuple[np.ndarray, np.ndarray]:
@@ -213,18 +212,25 @@ def rising(values: np.ndarray, labels: np.ndarray, base: float) -> tuple[np.ndar
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """costs: of letters after two others. For each half of the labelled texts, chances of a
-    text with a word to be toxic, and what a text's largest chance meant in the other half."""
+    """costs: of letters after two others. For each half of the labelled texts, the words of toxic
+    ones (their hashes, ascending), the chances of a text with such a word to be toxic, and what a
+    text's largest chance meant in the other half. All other words have no chance."""
 
     costs: np.ndarray
-    chances: np.ndarray
+    words: list[np.ndarray]
+    chances: list[np.ndarray]
     meaning: list[tuple[np.ndarray, np.ndarray]]
     base: float
 
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's largest chance by the words of either half, and whether it has words."""
-        places, ends = word_places(texts, self.costs)
-        return np.stack([largest(c[places], ends) for c in self.chances]), np.diff(ends) > 0
+        keys, ends = word_keys(texts, self.costs)
+        found = []
+        for words, chances in zip(self.words, self.chances, strict=True):
+            at = np.searchsorted(words, keys)
+            known = np.append(words, np.uint64(0))[at] == keys
+            found.append(largest(np.where(known, np.append(chances, 0)[at], 0), ends))
+        return np.stack(found), np.diff(ends) > 0
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The mean of both halves' judgements, and the base rate for a text without words."""
@@ -243,16 +249,21 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING_R
     costs = letter_model(documents)
     rows = training_rows(documents, labels, "toxic", most).dropDuplicates()
     rows = stored(rows.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")))
-    counted = rows.mapInArrow(partial(label_counts, costs=costs), "half long, place long, n long, toxic long")
-    sums = counted.groupBy("half", "place").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    found = sums.where("toxic > 0 or place = -1").toArrow()  # 2 ** WORD_BITS rows for each half at most
-    half, place, n, toxic = (found[c].to_numpy() for c in ("half", "place", "n", "toxic"))
-    base = float((toxic[place < 0].sum() + 1) / (n[place < 0].sum() + 2))
-    chances = np.zeros((2, 1 << WORD_BITS), np.float32)
-    words = place >= 0
-    chances[half[words], place[words]] = ((toxic + PRIOR_ROWS * base) / (n + PRIOR_ROWS))[words]
+    counted = rows.mapInArrow(partial(label_counts, costs=costs), "half long, word long, n long, toxic long")
+    sums = counted.groupBy("half", "word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    found = sums.where("toxic > 0 or word is null").toArrow()  # words of `most` texts at most
+    half, n, toxic = (found[c].to_numpy() for c in ("half", "n", "toxic"))
+    every = found["word"].is_null().to_numpy()
+    base = float((toxic[every].sum() + 1) / (n[every].sum() + 2))
+    keys = found["word"].fill_null(0).to_numpy().view(np.uint64)
+    words, chances = [], []
+    for k in (0, 1):
+        own = np.flatnonzero((half == k) & ~every)
+        own = own[np.argsort(keys[own])]
+        words.append(keys[own])
+        chances.append((toxic[own] + PRIOR_ROWS * base) / (n[own] + PRIOR_ROWS))
     flat = (np.array([0.0]), np.array([base]))
-    untried = ToxicityModel(costs, chances, [flat, flat], base)
+    untried = ToxicityModel(costs, words, chances, [flat, flat], base)
     shared = documents.sparkSession.sparkContext.broadcast(untried)
 
     def tried(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,7 +275,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING_R
     trials = rows.mapInArrow(tried, "half int, evidence double, toxic int").toArrow()  # `most` rows at most
     of, evidence, labels_of = (trials[c].to_numpy() for c in ("half", "evidence", "toxic"))
     meaning = [rising(evidence[of == k], labels_of[of == k], base) if (of == k).any() else flat for k in (0, 1)]
-    return ToxicityModel(costs, chances, meaning, base)
+    return ToxicityModel(costs, words, chances, meaning, base)
 
 
 def score_texts(documents: DataFrame, model: ToxicityModel) -> DataFrame:

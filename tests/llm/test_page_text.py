@@ -1,6 +1,7 @@
 from itertools import product
 
 import numpy as np
+import pytest
 
 from tallyback.llm.page_text import content_side, main_text, page_texts
 
@@ -47,3 +48,20 @@ def test_odd_pages_have_defined_texts(spark):
     texts = ["", "", "", EXPECTED, "Some words deep inside of the page, as a paragraph.", "\n\n".join(["word word"] * 20_000)]
     assert found == [(i, t, len(t)) for (i, _), t in zip(rows, texts, strict=True)]
     assert page_texts(pages.limit(0)).collect() == []
+
+
+LONG = "This paragraph is long enough to look like the text of an article, with several clauses."
+
+
+@pytest.mark.parametrize("head", ["<article>", ""])
+@pytest.mark.parametrize("wrapper", ['div class="site right-sidebar"', 'div class="section-social-science"', 'div class="ad-hoc-report"', 'div id="search-for-life"', "form"])
+def test_a_wrapper_around_the_whole_article_does_not_condemn_it(wrapper, head):
+    article = f"{head}<h1>Bridge opens</h1><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p>{head.replace('<', '</')}"
+    comments = '<div class="kommentare"><p>I went there and it was a very nice bridge.</p></div><p class="c17">&copy; 2021 Site</p>'
+    html = f'<body><{wrapper}><div class="menu"><a href="/">Home</a></div>{article}{comments}</{wrapper.split()[0]}></body>'
+    assert main_text(html) == f"Bridge opens\n\n{LONG}\n\n{LONG}\n\n{LONG}"
+
+
+def test_comments_longer_than_the_article_go():
+    comments = "".join(f'<article class="comment"><p>Comment {k}: I went there and it was a very nice bridge.</p></article>' for k in range(30))
+    assert main_text(f'<body><div><h1>Bridge opens</h1><p>{LONG}</p></div><div id="comments">{comments}</div></body>') == f"Bridge opens\n\n{LONG}"

@@ -77,3 +77,10 @@ def test_without_rows_or_labels_all_scores_are_a_half(spark, corpus):
     model = fit_toxicity(documents.limit(0), labels.limit(0))
     assert {r.score for r in score_texts(documents.limit(3), model).collect()} == {0.5}
     assert score_texts(documents.limit(0), model).collect() == []
+
+
+def test_many_harmless_words_do_not_add_up(spark, model):
+    draw = random.Random(3)
+    texts = [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(100_000)) for _ in range(5)]
+    scores = score_texts(spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], DOCUMENTS), model).collect()
+    assert max(r.score for r in scores) < 0.5
