@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -26,6 +26,7 @@ from tallyback.llm.texts import slices, split_words
 from tallyback.sources.store import stored
 
 TRAINING_ROWS = 20_000
+WORDS_KEPT = 200_000
 #: Rows at the base rate that a word's own rows are averaged with.
 PRIOR_ROWS = 10
 #: Letters that a sign or digit can stand for.
@@ -134,8 +135,11 @@ def restored(seen: str, costs: np.ndarray, spelled: bool = False) -> str:
     return min((cost + (costs[one, two, BOUNDARY] if two else 0), text) for (one, two), (cost, text) in states.items())[1]
 
 
-def word_keys(texts: pa.Array, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the distinct words of each restored text, and the texts' offsets."""
+def word_keys(texts: pa.Array, costs: np.ndarray, seen: dict[str, tuple[int, list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the distinct words of each restored text, and the texts' offsets.
+
+    `seen` keeps what words were restored to, up to WORDS_KEPT, from one call to the next.
+    """
     lowered = pc.utf8_lower(pc.fill_null(texts, ""))
     index, distinct, ends = split_words(lowered)
     plain = np.zeros(len(distinct), np.uint64)
@@ -146,10 +150,13 @@ def word_keys(texts: pa.Array, costs: np.ndarray) -> tuple[np.ndarray, np.ndarra
     def keys_of(word: str) -> set[int]:
         return {key(w) for s in spellings(word) if DISGUISED.search(s) for w in restored(s, costs, spelled=True).split()}
 
+    if len(seen) > WORDS_KEPT:
+        seen.clear()
     for k, word in enumerate(distinct):
-        own = key(word.strip(EDGE))
-        plain[k] = own
-        others = keys_of(word) - {own}
+        if word not in seen:
+            own = key(word.strip(EDGE))
+            seen[word] = own, list(keys_of(word) - {own})
+        plain[k], others = seen[word]
         more.extend(others)
         counts[k] = len(others)
     spaced: list[tuple[int, int]] = []  # row and key
@@ -179,8 +186,9 @@ def label_counts(batches: Iterable[pa.RecordBatch], costs: np.ndarray) -> Iterat
 
     A null word has all texts.
     """
+    seen: dict[str, tuple[int, list[int]]] = {}
     for piece in slices(batches, "text"):
-        keys, ends = word_keys(piece["text"], costs)
+        keys, ends = word_keys(piece["text"], costs, seen)
         halves, toxic = piece["half"].to_numpy(), piece["toxic"].to_numpy()
         of, bad = np.repeat(halves, np.diff(ends)), np.repeat(toxic, np.diff(ends))
         for half in (0, 1):
@@ -221,10 +229,11 @@ class ToxicityModel:
     chances: list[np.ndarray]
     meaning: list[tuple[np.ndarray, np.ndarray]]
     base: float
+    seen: dict[str, tuple[int, list[int]]] = field(default_factory=dict)
 
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's largest chance by the words of either half, and whether it has words."""
-        keys, ends = word_keys(texts, self.costs)
+        keys, ends = word_keys(texts, self.costs, self.seen)
         found = []
         for words, chances in zip(self.words, self.chances, strict=True):
             at = np.searchsorted(words, keys)
