@@ -2,12 +2,12 @@
 
 Each half of a vector is assigned to the nearest centroid of its own codebook, and the pair
 of centroids is the vector's cell. A query visits cells by the sum of its two halves'
-distances to the centroids until they hold the wanted share of all vectors, and what they
-hold is ranked by exact cosine.
+distances to the centroids until they hold enough vectors, and what they hold is ranked by
+exact cosine.
 
-Vectors without clusters, such as random directions, have neighbours hardly nearer than the
-rest, so the share that a given recall needs depends on the data. The default finds over
-nine in ten of the five nearest even among random directions.
+How many are enough depends on the data: vectors without clusters, such as random directions,
+have neighbours hardly nearer than the rest. So some vectors of a sample are searched for in
+full, and queries visit as many as it took to reach the wanted part of their nearest.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from tallyback.sources.store import stored
 
 CENTROIDS = 64
 TRAINING_ROWS = 10_000
+TRIAL_QUERIES = 500
 ROUNDS = 10
-SHARE = 0.5
-LEAST_VISITED = 2_000
+RECALL = 0.95
 ENTRIES_IN_BLOCK, QUERIES_IN_BLOCK = 2_048, 256
 
 
@@ -99,6 +99,26 @@ def visited(near: np.ndarray, near2: np.ndarray, filled: np.ndarray, wanted: int
     return out
 
 
+def enough(sample: np.ndarray, books: tuple[np.ndarray, np.ndarray], filled: np.ndarray, count: int, recall: float) -> int:
+    """How many vectors queries must visit to find the part `recall` of their `count` nearest.
+
+    Measured on the first vectors of the sample, among the whole sample. Where there are more
+    vectors than that, the nearest are nearer and are reached sooner.
+    """
+    vectors, count = unit(sample), min(count, len(sample) - 1)
+    asked = vectors[:TRIAL_QUERIES]
+    scores = asked @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    nearest_of = np.argsort(-scores, axis=1)[:, :count]
+    apart = [distances(p, b) for p, b in zip(halves(vectors), books, strict=True)]
+    first, second = (d.argmin(axis=1) for d in apart)
+    needed = []
+    for k, found in enumerate(nearest_of):
+        sums = apart[0][k][:, None] + apart[1][k]
+        needed += [filled[sums < sums[first[n], second[n]]].sum() + 1 for n in found]
+    return max(count + 1, int(np.quantile(needed, recall, method="higher")) if needed else 0)
+
+
 def routes(batches: Iterable[pa.RecordBatch], books: tuple[np.ndarray, np.ndarray], filled: np.ndarray, wanted: int) -> Iterator[pa.RecordBatch]:
     """A row for each query and first centroid, with the second centroids to visit there."""
     for batch in batches:
@@ -140,12 +160,13 @@ def ranked(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["query", "entry", "score"])
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, share: float = SHARE, least: int = LEAST_VISITED) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, recall: float = RECALL) -> DataFrame:
     """The `count` nearest vectors found for each query: query_id, rank, vec_id and score.
 
     vectors has vec_id and embedding, and queries has the vec_id of those to search for. Each
-    query visits cells that hold the share `share` of the distinct vectors, and at least
-    `least` of them. Ties go to the smaller vec_id, a query doesn't find its own id, and
+    query visits as many vectors as it took to find the part `recall` of the nearest ones of
+    TRIAL_QUERIES vectors. These and the codebooks come from a sample of TRAINING_ROWS
+    vectors; all are in the index. Ties go to the smaller vec_id, a query doesn't find its own id, and
     repeated rows count once. Null ids, and vectors that are null, zero, of an unusual length, or
     hold null or non-finite numbers take no part. Other columns are ignored.
     """
@@ -154,15 +175,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, share: float
     smallest = rows.withColumn("nth", F.dense_rank().over(same)).where(F.col("nth") <= count + 1)  # cut before the shuffle too
     groups = smallest.groupBy("vector").agg(F.sort_array(F.collect_set("vec_id")).alias("vec_ids"))
     entries = stored(groups.withColumn("entry", F.monotonically_increasing_id()))
-    sample = entries.orderBy(F.xxhash64("vector"), "entry").limit(TRAINING_ROWS).select("vector").toArrow()["vector"].combine_chunks()
-    if not len(sample):
+    drawn = entries.orderBy(F.xxhash64("vector"), "entry").limit(TRAINING_ROWS).select("vector").toArrow()["vector"].combine_chunks()
+    if not len(drawn):
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    books = tuple(codebook(p, CENTROIDS) for p in halves(unit(matrix(sample))))
+    sample = matrix(drawn)
+    books = tuple(codebook(p, CENTROIDS) for p in halves(unit(sample)))
     placed = stored(entries.drop("vec_ids").mapInArrow(partial(cells, books=books), "vector array<double>, entry long, first int, second int"))
     filled = np.zeros((len(books[0]), len(books[1])), np.int64)
     for r in placed.groupBy("first", "second").count().collect():  # one row for each pair of centroids at most
         filled[r["first"], r["second"]] = r["count"]
-    wanted = max(least, int(share * filled.sum()))
+    wanted = enough(sample, books, filled, count, recall)
 
     asked = rows.join(queries.select("vec_id").distinct(), "vec_id").distinct().withColumnRenamed("vec_id", "query_id")
     asked = stored(asked.join(entries.select("vector", "entry"), "vector"))

@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tallyback.llm.neighbours import nearest, visited
+from tallyback.llm.neighbours import codebook, distances, enough, halves, nearest, unit, visited
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -37,19 +37,30 @@ def test_cells_come_by_summed_distance():
 def test_recall_among_random_directions(spark):
     draw = np.random.default_rng(1)
     rows = [(k, v.tolist()) for k, v in enumerate(draw.normal(size=(6000, 32)).astype(np.float32))]
-    found = search(spark, rows, 50, least=0)
+    found = search(spark, rows, 50)
     expected = brute_force(rows, found)
     assert len(found) == 120
     assert np.mean([len(set(found[q]) & set(expected[q])) / 5 for q in found]) >= 0.9
 
 
+def test_clustered_vectors_need_fewer_visits():
+    draw = np.random.default_rng(4)
+    centres = draw.normal(size=(300, 16))
+    for vectors, most in ((np.repeat(centres, 10, axis=0) + draw.normal(size=(3000, 16)) / 20, 0.05), (draw.normal(size=(3000, 16)), 0.9)):
+        books = tuple(codebook(p, 32) for p in halves(unit(vectors)))
+        filled = np.zeros((32, 32), int)
+        np.add.at(filled, tuple(distances(p, b).argmin(axis=1) for p, b in zip(halves(unit(vectors)), books, strict=True)), 1)
+        few, many = (enough(vectors, books, filled, 5, recall) for recall in (0.5, 0.95))
+        assert few <= many < most * len(vectors)
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     draw = np.random.default_rng(2)
     base = draw.normal(size=(40, 8)).astype(np.float32).tolist()
     rows = [(k, base[k % 40] if k % 3 else base[0]) for k in range(300)]
-    assert search(spark, rows, 10) == brute_force(rows, range(0, 300, 10))
+    assert search(spark, rows, 10, recall=1.0) == brute_force(rows, range(0, 300, 10))
     odd = [(None, base[1]), (1000, None), (1010, [0.0] * 8), (1020, [float("nan")] * 8), (1030, [None] * 8), (1040, [1.0]), (1050, [float("inf")] * 8), (10, rows[10][1])]
-    assert search(spark, rows + odd, 10) == brute_force(rows, range(0, 300, 10))
+    assert search(spark, rows + odd, 10, recall=1.0) == brute_force(rows, range(0, 300, 10))
 
 
 def test_few_or_no_vectors(spark):
