@@ -39,6 +39,7 @@ AS_LETTER, DROPPED, STRETCHED = 2.0, 1.0, 1.5
 #: Signs around a word. Those in LOOKALIKES can also stand for its outer letters.
 EDGE = ".,!?;:*#%&$|\"'()[]@+€£"
 AS_LETTERS = re.compile(r"[!$|(@+€£]*")
+NO_LETTERS = "".join(c for c in EDGE if c not in LOOKALIKES)
 #: Words with a digit or sign next to a letter, or with a doubled letter.
 DISGUISED = re.compile(r"[^\W\d_][\d_\W]|[\d_\W][^\W\d_]|([^\W\d_])\1|^[$@]+$")
 #: Three or more single characters with one space or sign between them.
@@ -51,6 +52,8 @@ ORDER = 5
 COMMON = 10_000
 #: Weight of a shorter sequence's chances, in occurrences, and letters that an empty corpus could hold.
 SHORTER, ALPHABET = 5, 1_000
+#: Characters of disguised words that are read together.
+BLOCK = 1 << 17
 #: The filter of disguised words has 2 ** FILTER_BITS places, however many there are.
 FILTER_BITS = 22
 
@@ -67,10 +70,13 @@ def word_key(word: str) -> int:
 def text_words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     """Lower-case words of each text, and its runs of single characters as one word each.
 
+    Words have no outer signs but those that may be letters; a word of other signs is empty.
     Returns each word's index into the distinct words, the distinct words, and the texts' offsets.
     """
     lowered = pc.utf8_lower(pc.fill_null(texts, ""))
     index, distinct, ends = split_words(lowered)
+    trimmed = pc.utf8_trim(pa.array(distinct, pa.string()), NO_LETTERS).dictionary_encode()
+    index, distinct = trimmed.indices.to_numpy()[index].astype(np.int64), trimmed.dictionary.to_pylist()
     spaced = np.flatnonzero(pc.match_substring_regex(lowered, SPACED).to_numpy(zero_copy_only=False)).tolist()
     runs = [(row, run[0]) for row in spaced for run in SPACED_RUN.finditer(lowered[row].as_py())]
     if runs:
@@ -131,20 +137,18 @@ def letter_model(words: DataFrame) -> Letters:
     return Letters(sequences, {"": total} | {r["sequence"]: r["n"] for r in common})
 
 
-def letter_costs(*counts: dict[str, int]) -> Callable[[str, str], float]:
+def letter_costs(counts: dict[str, int]) -> Callable[[str, str], float]:
     """The cost (negative log chance) of a letter after others.
 
     Chances after a long sequence are averaged with those after its shorter ends.
     """
 
-    def count(sequence: str) -> int:
-        return next((c[sequence] for c in counts if sequence in c), 0)
-
     @cache
     def cost(before: str, letter: str) -> float:
         chance = 1 / ALPHABET
         for start in range(len(before), -1, -1):
-            chance = (count(before[start:] + letter) + SHORTER * chance) / (count(before[start:]) + SHORTER)
+            known = before[start:]
+            chance = (counts.get(known + letter, 0) + SHORTER * chance) / (counts.get(known, 0) + SHORTER)
         return -math.log(chance)
 
     return cost
@@ -226,48 +230,71 @@ def restored(seen: str, cost: Callable[[str, str], float], spelled: bool = False
 
 
 def needed(seen: str, spelled: bool) -> set[str]:
-    """All letter sequences whose counts can matter when the characters are read."""
+    """The longest letter sequences that can matter when the characters are read."""
     states, found = {" "}, set()
     for readings in lattice(seen, spelled):
-        steps = {(before, letter) for before in states for letter, _ in readings}
-        kept = {before for before, letter in steps if not letter or letter == before == " "}
-        steps = {(before, letter) for before, letter in steps if letter and not letter == before == " "}
-        found |= {before + letter for before, letter in steps}
-        states = kept | {following(before, letter) for before, letter in steps}
-    found |= {before + " " for before in states if before != " "}
-    return {s[a:b] for s in found for a in range(len(s)) for b in (len(s) - 1, len(s)) if a < b}
+        after = set()
+        for before in states:
+            for letter, _ in readings:
+                if not letter or letter == before == " ":
+                    after.add(before)
+                else:
+                    found.add(before + letter)
+                    after.add(following(before, letter))
+        states = after
+    return found | {before + " " for before in states if before != " "}
+
+
+def shorter(sequences: set[str]) -> set[str]:
+    """The sequences with all their ends, and what comes before the last letter of each."""
+    ends = {s[k:] for s in sequences for k in range(len(s))}
+    return ends | {s[:-1] for s in ends if len(s) > 1}
 
 
 def word_readings(words: DataFrame, letters: Letters) -> DataFrame:
     """Disguised words (their hashes) and the hashes of the words they are restored to.
 
-    Words that are only restored to themselves have no row.
+    Words that are only restored to themselves have no row. Blocks of words ask together for the
+    counts of the letter sequences they need.
     """
     common = words.sparkSession.sparkContext.broadcast(letters.common)
 
+    def block(asking: list[str], sequences: set[str]) -> pa.RecordBatch:
+        rare = [s for s in shorter(sequences) if s not in common.value]
+        return pa.RecordBatch.from_arrays([pa.array([asking], pa.list_(pa.string())), pa.array([rare], pa.list_(pa.string()))], ["words", "sequences"])
+
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "word", 1 << 18):
-            rows = [(w, d) for w in piece["word"].to_pylist() if (d := disguises(w))]
-            rare = [[s for s in set().union(*(needed(*one) for one in d)) if s not in common.value] for _, d in rows]
-            columns = [pa.array([word_key(w) for w, _ in rows], pa.int64()), pa.array([w for w, _ in rows], pa.string()), pa.array(rare, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "word", "sequences"])
+        asking, sequences, size = [], set(), 0
+        for piece in slices(batches, "word", BLOCK):
+            for word in piece["word"].to_pylist():
+                if found := disguises(word):
+                    asking.append(word)
+                    sequences.update(*(needed(*one) for one in found))
+                    size += len(word)
+                    if size > BLOCK:
+                        yield block(asking, sequences)
+                        asking, sequences, size = [], set(), 0
+        yield block(asking, sequences)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "word", 1 << 18):
-            keys, found = [], []
-            usual = letter_costs(common.value)
-            for key, word, counts in zip(*(piece[c].to_pylist() for c in ("key", "word", "counts")), strict=True):
-                cost = letter_costs(dict(counts), common.value) if counts else usual
-                others = {word_key(w) for d in disguises(word) for w in restored(d[0], cost, d[1]).split()} - {word_key(word.strip(EDGE))}
-                if others:
-                    keys.append(key)
-                    found.append(list(others))
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["key", "restored"])
-
-    asked = stored(words.select("word").mapInArrow(ask, "key long, word string, sequences array<string>"))
-    known = asked.select("key", F.explode("sequences").alias("sequence")).join(letters.sequences, "sequence")
-    counts = known.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("sequence", "n"))).alias("counts"))
-    return stored(asked.select("key", "word").join(counts, "key", "left").mapInArrow(read, "key long, restored array<long>"))
+        for batch in batches:
+            for k in range(batch.num_rows):
+                counts = dict(zip(*((batch[c][k].as_py() or ()) for c in ("rare", "n")), strict=True))
+                cost = letter_costs(common.value | counts)
+                keys, found = [], []
+                for word in batch["words"][k].as_py():
+                    others = {w for d in disguises(word) for w in restored(d[0], cost, d[1]).split()} - {word.strip(EDGE)}
+                    if others:
+                        keys.append(word_key(word))
+                        found.append([word_key(w) for w in others])
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["key", "restored"])
+
+    asked = words.select("word").mapInArrow(ask, "words array<string>, sequences array<string>")
+    asked = stored(asked.withColumn("block", F.monotonically_increasing_id()))
+    known = asked.select("block", F.explode("sequences").alias("sequence")).join(letters.sequences, "sequence")
+    counts = known.groupBy("block").agg(F.collect_list(F.struct("sequence", "n")).alias("counts"))
+    blocks = asked.join(counts, "block", "left").select("words", F.col("counts.sequence").alias("rare"), F.col("counts.n").alias("n"))
+    return stored(blocks.mapInArrow(read, "key long, restored array<long>"))
 
 
 def filter_of(keys: DataFrame) -> np.ndarray:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tallyback.llm.labelled import held_out
-from tallyback.llm.toxicity import disguises, fit_toxicity, lattice, letter_costs, letter_model, needed, restored, rising, score_texts, spellings, vocabulary
+from tallyback.llm.toxicity import disguises, fit_toxicity, lattice, letter_costs, letter_model, needed, restored, rising, score_texts, shorter, spellings, vocabulary
 
 DOCUMENTS, LABELS = "doc_id long, text string, score string", "doc_id long, toxic int, text string"
 # Insults stand for toxic words; all texts are made up for the test.
@@ -36,7 +36,7 @@ def model(corpus):
 
 @pytest.fixture(scope="module")
 def cost(model):
-    return letter_costs({r.sequence: r.n for r in model.letters.sequences.collect()}, model.letters.common)
+    return letter_costs(model.letters.common | {r.sequence: r.n for r in model.letters.sequences.collect()})
 
 
 def test_letter_costs_are_chances_over_all_documents(cost):
@@ -73,12 +73,17 @@ def test_readings_match_a_search_over_all_of_them(cost, seen, spelled):
     assert min(total for total, text in every if text == restored(seen, cost, spelled)) == pytest.approx(min(every)[0])
 
 
-def test_asked_sequences_are_all_that_a_reading_looks_up(cost):
+def test_asked_sequences_are_all_that_a_reading_looks_up(model):
+    class Asked(dict):
+        def get(self, key, default=None):
+            self[key] = 0
+            return default
+
     for word in ["1d10t", "i d i o t", "$tup!d", "don't", "a+b", "letter"]:
         for seen, spelled in disguises(word):
-            looked_up = set()
-            restored(seen, lambda before, letter: looked_up.add(before + letter) or cost(before, letter), spelled)
-            assert looked_up <= needed(seen, spelled)
+            looked_up = Asked()
+            restored(seen, letter_costs(looked_up), spelled)
+            assert looked_up.keys() - {""} <= shorter(needed(seen, spelled))
 
 
 @pytest.mark.parametrize("seen", ["1d10t", "i d i o t", "i.d.i.o.t", "idiooot", "id!ot", "i-d-1-0-t"])
