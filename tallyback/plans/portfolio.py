@@ -90,48 +90,81 @@ def delinquency_roll_rates(spark: SparkSession, root: str, first: dt.date = ROLL
 
 
 def replay_limits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Go through sorted invoices partner by partner, keeping what approved ones still owe.
+    """Go through sorted approvals partner by partner, keeping what granted ones still owe.
 
-    Only the approved and unpaid invoices of one partner are held at a time.
+    Returns those that fit the limit. Only the unpaid ones of one partner are held at a time.
     """
-    partner, owed, open_cents, unpaid = None, [], 0, 0
+    partner, owed, open_cents = None, [], 0
     for batch in batches:
-        before, decisions = [], []
-        for row in batch.select(["partner_id", "created_at", "paid_at", "cents", "limit_cents", "approved"]).to_pylist():
+        granted = []
+        for row in batch.to_pylist():
             if row["partner_id"] != partner:
                 partner, owed, open_cents = row["partner_id"], [], 0
             while owed and owed[0][0] <= row["created_at"]:
                 open_cents -= heapq.heappop(owed)[1]
-            passes = row["approved"] and open_cents + row["cents"] <= row["limit_cents"]
-            before.append(open_cents)
-            decisions.append(AUTO if passes else MANUAL)
-            if passes:
+            if open_cents + row["cents"] <= row["limit_cents"]:
+                granted.append(row["payment_request_id"])
                 open_cents += row["cents"]
                 if row["paid_at"] is not None:
                     heapq.heappush(owed, (row["paid_at"], row["cents"]))
-        yield pa.RecordBatch.from_arrays(
-            [batch["payment_request_id"], pa.array(before, pa.int64()), pa.array(decisions, pa.string())],
-            ["payment_request_id", "open_cents", "limited_decision"],
-        )
+        yield pa.RecordBatch.from_arrays([pa.array(granted, pa.int64())], ["payment_request_id"])
+
+
+def open_before(rows: DataFrame) -> DataFrame:
+    """What each partner's granted invoices still owed just before each invoice, as open_cents.
+
+    Running sums of a partner are split by day, so that no task has all rows of a large one.
+    """
+    unpaid = F.col("paid_at").isNull() | (F.col("paid_at") > F.col("created_at"))
+    owed = F.when(F.col("granted") & unpaid, F.col("cents")).otherwise(F.lit(0))
+    invoices = rows.select("partner_id", F.col("created_at").alias("at"), F.lit(1).alias("kind"), "payment_request_id", owed.alias("change"))
+    paid = rows.where("granted and paid_at > created_at")
+    payments = paid.select("partner_id", F.col("paid_at").alias("at"), F.lit(0).alias("kind"), "payment_request_id", (-F.col("cents")).alias("change"))
+    events = invoices.unionByName(payments).withColumn("day", E.to_day("at"))
+    days = Window.partitionBy("partner_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("partner_id", "day").orderBy("at", "kind", "payment_request_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = events.groupBy("partner_id", "day").agg(F.sum("change").alias("change")).select("partner_id", "day", F.sum("change").over(days).alias("earlier"))
+    summed = events.withColumn("same_day", F.sum("change").over(within)).where("kind = 1").join(earlier, ["partner_id", "day"])
+    return summed.select("payment_request_id", (F.coalesce("earlier", F.lit(0)) + F.coalesce("same_day", F.lit(0))).alias("open_cents"))
+
+
+def within_limits(rows: DataFrame) -> DataFrame:
+    """Which approved invoices also fit the partner's limit (granted), and open_cents before each invoice.
+
+    Whether one fits depends on each earlier decision, so a partner's approvals are read in
+    order, as a sorted stream. Partners whose approvals stay within the limit all together are
+    left out of that.
+    """
+    approvals = rows.where("approved").select("payment_request_id", "partner_id", "created_at", "paid_at", "cents", "limit_cents")
+    most = approvals.groupBy("partner_id").agg(F.sum(F.greatest("cents", F.lit(0))).alias("most"), F.min("limit_cents").alias("least"))
+    tight = approvals.join(most.where("most > least").select("partner_id"), "partner_id", "left_semi")
+    ordered = tight.repartition("partner_id").sortWithinPartitions("partner_id", "created_at", "payment_request_id")
+    granted = ordered.mapInArrow(replay_limits, "payment_request_id long")
+    refused = tight.select("payment_request_id").join(granted, "payment_request_id", "left_anti").withColumn("refused", F.lit(True))
+    decided = rows.join(refused, "payment_request_id", "left").withColumn("granted", F.col("approved") & F.col("refused").isNull())
+    decided = stored(decided.drop("refused"))
+    return decided.join(open_before(decided), "payment_request_id")
 
 
 def limit_enforced_replay(spark: SparkSession, root: str, policy: Policy | Backtest | None = None) -> DataFrame:
     """Decisions if an approval also had to fit the partner's credit limit.
 
     An invoice is approved only if it and the partner's approved, still unpaid ones stay within
-    the limit. What is open depends on each earlier decision, so a partner's invoices are read in
-    order, as a sorted stream and not as a group in memory.
+    the limit.
     """
     bt = backtest_of(spark, root, policy)
     invoices = bt.cohort().select("payment_request_id", "partner_id", "created_at", "paid_at", F.col("amount_requested_cent").alias("cents"))
     decided = bt.decisions().select("payment_request_id", "auto_decision")
     limits = bt.checks("partner").select("payment_request_id", "limit_with_history")
-    rows = stored(invoices.join(decided, "payment_request_id").join(limits, "payment_request_id"))
-    ordered = rows.withColumn("approved", F.col("auto_decision") == AUTO).withColumn("limit_cents", F.col("limit_with_history") * 100)
-    ordered = ordered.repartition("partner_id").sortWithinPartitions("partner_id", "created_at", "payment_request_id")
-    replayed = ordered.mapInArrow(replay_limits, "payment_request_id long, open_cents long, limited_decision string")
-    return rows.join(replayed, "payment_request_id").select(
-        "payment_request_id", "partner_id", "auto_decision", "limit_with_history", E.cents_to_units("open_cents").alias("open_before"), "limited_decision"
+    rows = invoices.join(decided, "payment_request_id").join(limits, "payment_request_id")
+    rows = stored(rows.withColumn("approved", F.col("auto_decision") == AUTO).withColumn("limit_cents", F.col("limit_with_history") * 100))
+    return within_limits(rows).select(
+        "payment_request_id",
+        "partner_id",
+        "auto_decision",
+        "limit_with_history",
+        E.cents_to_units("open_cents").alias("open_before"),
+        F.when(F.col("granted"), AUTO).otherwise(MANUAL).alias("limited_decision"),
     )
 
 

@@ -53,6 +53,25 @@ def test_limit_replay_matches_a_loop_over_each_partner(spark, run_of):
     assert found == expected
 
 
+def test_limits_with_ties_and_odd_payments_match_a_loop(spark):
+    draw, start = random.Random(5), dt.datetime(2022, 1, 1)
+    rows = []
+    for k in range(400):
+        created = start + dt.timedelta(hours=6 * draw.randrange(40))
+        paid = draw.choice([None, created, created + dt.timedelta(hours=6 * draw.randrange(-3, 20))])
+        partner_id = draw.randrange(6)
+        rows.append((k, partner_id, created, paid, draw.randrange(-1, 9), draw.random() < 0.7, 10_000 if partner_id == 0 else draw.choice([12, 15])))
+    expected, granted = {}, []
+    for k, partner_id, created, paid, cents, approved, limit in sorted(rows, key=lambda r: (r[2], r[0])):
+        owed = sum(c for p, until, c in granted if p == partner_id and (until is None or until > created))
+        expected[k] = (owed, approved and owed + cents <= limit)
+        granted += [(partner_id, paid, cents)] * expected[k][1]
+    schema = "payment_request_id long, partner_id long, created_at timestamp, paid_at timestamp, cents long, approved boolean, limit_cents long"
+    found = {r.payment_request_id: (r.open_cents, r.granted) for r in P.within_limits(spark.createDataFrame(rows, schema)).collect()}
+    assert found == expected
+    assert 0 < sum(g for _, g in found.values()) < sum(r[5] for r in rows)
+
+
 def test_clients_are_linked_through_other_clients(spark, tmp_path):
     uses = [(7, " A@x.example"), (5, "a@X.example"), (5, "b@x.example"), (9, "b@x.example "), (1, "no address"), (2, "no address"), (3, None), (None, "a@x.example")]
     book = [invoice(k, 1, "2022-01-01", client=0, payer_email_address=e) | {"invoiced_customer_id": c} for k, (c, e) in enumerate(uses)]
@@ -69,6 +88,8 @@ def test_late_payment_model_beats_the_share_of_each_segment(spark, tmp_path):
         late = draw.random() < (0.8 if k % 2 else 0.1)
         paid = dt.datetime(2022, 3, 1) + dt.timedelta(days=45 if late else 1)
         book.append(invoice(k, k % 40, f"2022-0{1 + k % 3}-10 08:00:00", amount_requested_cent=500_000 if k % 2 else 2_000, due_date="2022-03-01", paid_at=paid, is_paid=True))
+    # Older invoices, paid late by every fourth partner, give the partners different segments.
+    book += [invoice(1000 + k, k, "2021-06-01", due_date="2021-07-01", paid_at="2021-09-20" if k % 4 == 0 else "2021-07-01", is_paid=True) for k in range(20)]
     root = write_book(spark, tmp_path, payment_request_versions=book, partner_versions=[partner(k) for k in range(40)])
     run = Backtest(spark, root)
     found = {r.payment_request_id: r for r in P.train_late_payment_model(spark, root, run).collect()}
@@ -76,8 +97,15 @@ def test_late_payment_model_beats_the_share_of_each_segment(spark, tmp_path):
     assert {k for k, r in found.items() if r.in_training} == {k for k in range(900) if k % 3 < 2}
     assert all(0 < r.probability < 1 for r in found.values())
     report = Store(spark, root).load("late_payment_model").first()
-    share = sum(labels[k] for k, r in found.items() if r.in_training) / 600
-    base = -(share * math.log(share) + (1 - share) * math.log(1 - share))
+    segments: dict[str, list[int]] = {}
+    for r in run.all_rules().collect():
+        if found[r.payment_request_id].in_training:
+            segments.setdefault(r.partner_segmentation, []).append(labels[r.payment_request_id])
+    assert len(segments) > 1
+    base = 0.0
+    for late in segments.values():
+        share = sum(late) / len(late)
+        base -= (sum(late) * math.log(share) + (len(late) - sum(late)) * math.log(1 - share)) / 600
     assert report.training_log_loss < base - 0.1
     assert report.later_log_loss < base
 
