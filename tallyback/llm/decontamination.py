@@ -9,6 +9,7 @@ only seed, and counts as contained where all its words follow each other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -107,6 +108,31 @@ def seed_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(taken), pa.int64())], ["place"])
 
 
+def telling_seeds(batches: Iterable[pa.RecordBatch], coverage: float) -> Iterator[pa.RecordBatch]:
+    """The seeds of each test of which a document must share one to reach the coverage.
+
+    The seeds found in most documents are left out, as long as all of them together cover too
+    few words of the test. A phrase that many tests and documents share thus makes no pairs.
+    """
+    for batch in batches:
+        tests, kept = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for key, text, size, found in zip(*(batch[c].to_pylist() for c in ("test_key", "words", "size", "found")), strict=True):
+            words, documents = np.frombuffer(text, np.uint64), dict(found)
+            seeds, at = np.unique(windows(words, np.array([0, len(words)]), size)[0].view(np.int64), return_inverse=True)
+            spread = np.array([documents.get(seed, 0) for seed in seeds.tolist()])
+            rank = np.empty(len(seeds), np.int64)
+            rank[np.lexsort((seeds, -spread))] = np.arange(len(seeds))
+            covered = np.full(len(words), len(seeds))  # by the seeds up to this rank
+            for k in range(size):
+                part = covered[k : k + len(at)]
+                np.minimum(part, rank[at], out=part)
+            enough = min(max(math.ceil(coverage * len(words) - 1e-9), 1), len(words))
+            telling = seeds[(rank >= np.sort(covered)[enough - 1]) & (spread > 0)]
+            kept.append(telling)
+            tests.append(np.full(len(telling), key))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tests)), pa.array(np.concatenate(kept))], ["test_key", "seed"])
+
+
 def tiles(document: np.ndarray, test: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
     """Non-overlapping common runs as (start in document, start in test, length), longest first.
 
@@ -191,8 +217,12 @@ def contained_tests(documents: DataFrame, benchmark: DataFrame, shortest: int =
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     shared = stored(texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(search, SHARED).withColumn("row", F.monotonically_increasing_id()))
-    seeds = tests.select("test_key", F.explode("seeds").alias("seed"))
-    pairs = shared.select("row", F.explode("seeds").alias("seed")).join(seeds, "seed").select("row", "test_key").distinct()
+    seeded = shared.select("row", F.explode("seeds").alias("seed"))
+    spread = tests.select("test_key", F.explode("seeds").alias("seed")).join(seeded.groupBy("seed").agg(F.count("*").alias("n")), "seed")
+    found = spread.groupBy("test_key").agg(F.map_from_entries(F.collect_list(F.struct("seed", "n"))).alias("found"))
+    asked = tests.join(found, "test_key").select("test_key", "words", "size", "found")
+    seeds = stored(asked.mapInArrow(partial(telling_seeds, coverage=coverage), "test_key long, seed long"))
+    pairs = seeded.join(seeds, "seed").select("row", "test_key").distinct()
     both = pairs.join(shared.drop("seeds"), "row").join(tests.select("test_key", "item_id", F.col("words").alias("test")), "test_key")
     return both.select("doc_id", "text_key", "item_id", "words", "test").mapInArrow(partial(coverages, shortest=shortest, coverage=coverage), FOUND)
 

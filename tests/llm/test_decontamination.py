@@ -1,7 +1,11 @@
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyback.llm.decontamination import contained_tests, tiles
+from tallyback.llm import decontamination
+from tallyback.llm.decontamination import contained_tests, telling_seeds, tiles
 
 DOCUMENTS = "doc_id long, text string, item_id long"
 BENCHMARK = "item_id long, text string, doc_id long"
@@ -63,6 +67,40 @@ def test_short_tests_and_scripts_without_spaces_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.coverage, r.longest_tile) for r in found) == [(1, 10, 1.0, 3), (3, 11, 1.0, 9), (5, 12, 1.0, 1), (5, 13, 1.0, 17)]
 
 
+def test_pairs_match_a_comparison_of_all_texts(spark):
+    # Texts made up of few words, so that most share runs; many start with the same phrase.
+    draw, phrase = random.Random(7), "answer the question below with one word only"
+    benchmark = [(k, (f"{phrase} " if k % 2 else "") + " ".join(draw.choices("abcde", k=draw.randrange(1, 24))), 0) for k in range(40)]
+    documents = []
+    for k in range(80):
+        parts = [draw.choice(benchmark)[1].split() for _ in range(2)]
+        pieces = [p[draw.randrange(len(p)) :] for p in parts] + [phrase.split(), draw.choices("abcdefgh", k=20)]
+        draw.shuffle(pieces)
+        documents.append((k, " ".join(w for p in pieces for w in p), 0))
+    expected = set()
+    for k, text, _ in documents:
+        for item, test, _ in benchmark:
+            ids = {w: i + 1 for i, w in enumerate(sorted({*text.split(), *test.split()}))}
+            one, other = ([ids[w] for w in t.split()] for t in (text, test))
+            found = overlap_by_search(one, other, min(5, len(other)))
+            if sum(n for *_, n in found) >= 0.5 * len(other):
+                expected.add((k, item))
+    found = contained_tests(spark.createDataFrame(documents, DOCUMENTS), spark.createDataFrame(benchmark, BENCHMARK))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+    assert 80 < len(expected) < 3000
+
+
+def test_a_common_phrase_makes_no_pairs():
+    phrase, rest = "answer the question below with one word only", "which river crosses the old town near the northern mill today"
+    (phrase_only, whole) = (next(decontamination.test_seeds([pa.RecordBatch.from_pylist([{"item_id": 1, "text": t}])], 5)) for t in (phrase, f"{phrase} {rest}"))
+    common = set(phrase_only["seeds"][0].as_py())
+    spread = [(seed, 1000 if seed in common else 1) for seed in whole["seeds"][0].as_py()]
+    columns = [pa.array([7]), whole["words"], whole["size"], pa.array([spread], pa.map_(pa.int64(), pa.int64()))]
+    kept = next(telling_seeds([pa.RecordBatch.from_arrays(columns, ["test_key", "words", "size", "found"])], 0.5))["seed"].to_pylist()
+    assert kept
+    assert not common & set(kept)
+
+
 @pytest.mark.parametrize(("documents", "benchmark"), [([], [(1, TEST, 1)]), ([(1, TEST, 1)], []), ([], [])])
 def test_empty_tables_match_nothing(spark, documents, benchmark):
     found = contained_tests(spark.createDataFrame(documents, DOCUMENTS), spark.createDataFrame(benchmark, BENCHMARK))
