@@ -193,15 +193,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, recall: floa
     width = F.lit(filled.sum(axis=1).tolist())[F.col("first")]
     salted = placed.withColumn("salt", F.pmod(F.xxhash64("entry"), F.ceil(width / ENTRIES_IN_BLOCK)))
     blocks = salted.groupBy("first", "salt").agg(F.collect_list(F.struct("entry", "second", "vector")).alias("entries"))
+    # The three joins below sort both sides: what they join grows with the vectors, and Spark would take it for small enough to broadcast.
     parts = max(1, -(-distinct.count() // QUERIES_IN_BLOCK))
     part = F.pmod(F.xxhash64("entry"), F.lit(parts)).alias("part")
     groups_of = route.groupBy("first", part).agg(F.collect_list(F.struct("entry", "seconds", "vector")).alias("queries"))
-    found = blocks.join(groups_of, "first").select("entries", "queries").mapInArrow(partial(ranked, count=count + 1), "query long, entry long, score double")
+    found = blocks.join(groups_of.hint("merge"), "first").select("entries", "queries").mapInArrow(partial(ranked, count=count + 1), "query long, entry long, score double")
 
     best = Window.partitionBy("query").orderBy(F.desc("score"))
     near = found.withColumn("nth", F.rank().over(best)).where(F.col("nth") <= count + 1)
-    named = near.join(entries.select("entry", F.explode("vec_ids").alias("vec_id")), "entry")
-    pairs = named.join(asked.select("query_id", F.col("entry").alias("query")), "query").where("vec_id != query_id")
+    named = near.join(entries.select("entry", F.explode("vec_ids").alias("vec_id")).hint("merge"), "entry")
+    pairs = named.join(asked.select("query_id", F.col("entry").alias("query")).hint("merge"), "query").where("vec_id != query_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 

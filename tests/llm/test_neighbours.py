@@ -67,3 +67,11 @@ def test_few_or_no_vectors(spark):
     assert search(spark, [(0, [1.0, 0.0]), (1, [0.0, 1.0])], 50) == {0: [1]}
     assert search(spark, [(0, [1.0, 0.0])], 50) == {}
     assert search(spark, [], 50) == {}
+
+
+def test_what_grows_with_the_vectors_is_not_broadcast(spark):
+    draw = np.random.default_rng(5)
+    vectors = spark.createDataFrame([(k, v.tolist(), None) for k, v in enumerate(draw.normal(size=(300, 8)))], SCHEMA)
+    found = nearest(vectors, vectors.where("vec_id % 10 = 0"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
