@@ -1,4 +1,4 @@
-"""Joining rows with what is known of their group, where a few groups may hold most rows."""
+"""Shuffling rows by group, and joining them with what is known of their group, where a few groups may hold most rows."""
 
 from __future__ import annotations
 
@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 LARGE_GROUPS = 10_000
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows shuffled by ``keys`` to all of the session's shuffle partitions.
+
+    Adaptive execution would merge partitions by their compressed size. Versions of invoices take
+    many times that in memory, so merged ones fill a task. It leaves a given number alone.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
     """Left join of ``rows`` with ``groups``, which has a row for each value of the keys.
 

@@ -102,3 +102,12 @@ def test_a_stop_at_any_write_loses_and_doubles_nothing(spark, tmp_path, monkeypa
             (25, 10_000, "2022-07-04", "None"),
         ],
     )
+
+
+def test_parts_are_dealt_to_several_tasks(spark, tmp_path):
+    invoices = [invoice(n, 1, "2022-06-01") for n in range(0, 400, 5)]
+    root = write_book(spark, tmp_path, payment_request_versions=invoices, request_changes=FEED)
+    store, _ = ST._deduped(spark, root, None)
+    table = CH.merge_changes(CH.read_deduped(spark, store), Tables(spark, root).requests, store, width=10)
+    files = [name for folder in table.folders().values() for name in store.listed(folder) if name.startswith("part-")]
+    assert len(table.folders()) == 40 and len({name.split("-")[1] for name in files}) > 3
