@@ -40,6 +40,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyback.functions import expressions as E
+from tallyback.operators.groups import spread
 from tallyback.policy import Policy
 
 HISTORY_COLUMNS = (
@@ -116,11 +117,12 @@ def visible_versions(versions: DataFrame, last_day: dt.date, sides: tuple[str, .
         & F.col("amount_requested_cent").isNotNull()
     )
     days = [E.to_day(c) for c in ("dbt_valid_from", "created_at", *received)]
-    v = v.withColumn("start_c", F.date_add(F.greatest(*days), 1)).repartition("payment_request_id")
-    views = []
+    v = v.withColumn("start_c", F.date_add(F.greatest(*days), 1))
+    v = spread(v, "payment_request_id")
+    views, latest_first = [], [c.desc() for c in history_order()]
     for side in sides:
         key = SIDES[side]
-        later = Window.partitionBy(key, "payment_request_id").orderBy(*history_order()).rowsBetween(1, Window.unboundedFollowing)
+        later = Window.partitionBy("payment_request_id", key).orderBy(*latest_first).rowsBetween(Window.unboundedPreceding, -1)
         v = v.withColumn(f"{side}_end", F.min("start_c").over(later))
         views.append(F.struct(F.lit(side).alias("side"), F.col(key).alias("entity"), F.col(f"{side}_end").alias("end_c")))
     columns = [c for c in v.columns if c not in {f"{side}_end" for side in sides}]
@@ -212,26 +214,27 @@ def daily_sums(visible: DataFrame, specs: list[Spec], lo: dt.date, hi: dt.date)
     """By how much each measure changes per (side, entity, day), days folded into ``[lo, hi]``.
 
     A task adds up its own versions first, so an entity with many invoices sends a row for each day.
+    Each version gives a narrow row for each day on which groups of measures start or end, with a bit for
+    each group. Versions that nothing shows, or that end by ``lo``, change nothing and are left out.
     """
     names = measure_names(specs)
-    zero = F.lit(0).cast("long")
-    structs = []
+    lo_lit, hi_lit = E.date_literal(lo), E.date_literal(hi)
+    seen = F.col("end_c").isNull() | (F.col("start_c") < F.col("end_c"))
+    lasting = F.coalesce(F.array_max(F.array(*[s.end for s in specs])) > lo_lit, F.lit(True))
+    starts, moves, deltas = {}, [], {k: F.lit(0).cast("long") for k in names}
     for spec in specs:
-        end_values = {k: zero for k in names}
+        begun = F.lit(0)
         for g in spec.groups:
-            started = g.start.isNotNull() & (spec.end.isNull() | (g.start < spec.end))
-            values = {k: zero for k in names}
-            values.update({k: v.cast("long") for k, v in g.values.items()})
-            structs.append(
-                F.struct(F.when(started, g.start).alias("day"), *[values[k].alias(k) for k in names])
-            )
+            name, bit = f"_start{len(starts)}", 1 << len(starts)
+            starts[name] = F.when(spec.end.isNull() | (g.start < spec.end), g.start)
+            begun = begun + F.when(F.col(name).isNotNull(), bit).otherwise(0)
+            moves.append(F.struct(F.col(name).alias("day"), F.lit(bit).alias("groups"), F.lit(1).alias("sign")))
             for k, v in g.values.items():
-                end_values[k] = end_values[k] - F.when(started, v.cast("long")).otherwise(zero)
-        structs.append(F.struct(spec.end.alias("day"), *[end_values[k].alias(k) for k in names]))
-    lo_lit, hi_lit = E.date_literal(lo), E.date_literal(hi)
-    events = visible.select("side", "entity", F.inline(F.filter(F.array(*structs), lambda s: s["day"] <= hi_lit)))
-    events = events.withColumn("day", F.greatest(F.col("day"), lo_lit))
-    return events.groupBy("side", "entity", "day").agg(*[F.sum(k).alias(k) for k in names])
+                deltas[k] = deltas[k] + F.when(F.col("groups").bitwiseAND(F.lit(bit)) != 0, v.cast("long") * F.col("sign")).otherwise(0)
+        moves.append(F.struct(spec.end.alias("day"), begun.alias("groups"), F.lit(-1).alias("sign")))
+    events = visible.where(seen & lasting).withColumns(starts).select(*visible.columns, F.inline(F.array(*moves)))
+    events = events.where((F.col("day") <= hi_lit) & (F.col("groups") != 0)).withColumn("day", F.greatest(F.col("day"), lo_lit))
+    return events.groupBy("side", "entity", "day").agg(*[F.sum(v).alias(k) for k, v in deltas.items()])
 
 
 def running_at(events: DataFrame, probes: DataFrame, key: str, names: list[str]) -> DataFrame:

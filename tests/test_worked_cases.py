@@ -9,10 +9,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from book import invoice, partner, write_book
+from tallyback.operators.history import visible_versions
 from tallyback.plans import queries as Q
 from tallyback.plans.backtest import Backtest
+from tallyback.sources.tables import Tables
 
 NOW = "2022-03-10 12:00:00"
 
@@ -153,3 +156,9 @@ def test_the_whole_run_reports_on_matured_invoices(spark, tmp_path):
     book[2] |= {"paid_at": dt.datetime(2022, 4, 2), "is_paid": True}
     root = write_book(spark, tmp_path, payment_request_versions=book)
     assert [tuple(r) for r in Q.policy_backtest_run(spark, root).collect()] == [("Manual review", 40 / 70, 40 / 70, 0.7, 2)]
+
+
+def test_histories_are_dealt_to_several_tasks(spark, tmp_path):
+    root = write_book(spark, tmp_path, payment_request_versions=[invoice(n, 1, "2022-01-01", client=2) for n in range(200)])
+    visible = visible_versions(Tables(spark, root).requests, dt.date(2022, 4, 1))
+    assert visible.select(F.spark_partition_id()).distinct().count() > 3
