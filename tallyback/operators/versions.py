@@ -35,16 +35,13 @@ def version_order(df: DataFrame, first: tuple[str, ...] = ("dbt_valid_from",)) -
 def latest_per_key(df: DataFrame, keys: list[str], first: tuple[str, ...] = ("dbt_valid_from",)) -> DataFrame:
     """One row per key: the row last in :func:`version_order`.
 
-    It is the maximum of ``struct(order..., row...)`` per key. Each task first reduces its own
+    It is the maximum per key of the row's columns in that order. Each task first reduces its own
     rows to one for each key (it sorts them by key to do so), so a key with many versions sends
     few rows. All columns of ``df`` travel, so select what is needed first.
     """
     payload = [c for c in df.columns if c not in keys]
     order = version_order(df.select(*payload), first)
-    packed = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(order)],
-        *[F.col(c).alias(c) for c in payload],
-    )
+    packed = F.struct(*order, *[F.col(c) for c in payload if c.startswith("_")])
     out = df.groupBy(*keys).agg(F.max(packed).alias("_row"))
     return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
