@@ -100,13 +100,14 @@ class Spec:
 SIDES = {"partner": "partner_id", "client": "invoiced_customer_id"}
 
 
-def visible_versions(versions: DataFrame, last_day: dt.date, sides: tuple[str, ...] = tuple(SIDES)) -> DataFrame:
+def visible_versions(versions: DataFrame, last_day: dt.date, sides: tuple[str, ...] = tuple(SIDES), dealt: bool = False) -> DataFrame:
     """Per version and side: its ``entity``, the first cutoff day it is chosen and the first it no longer is.
 
     Cutoff days are ``D - lag``; a null end means the version stays chosen for ever, and
     versions that are never chosen end no later than they start. Versions that no decision up
     to ``last_day`` can see are left out by the scan. An optional column ``known_at`` is when a
-    version was received, if later than its start. One shuffle by invoice serves both sides.
+    version was received, if later than its start. One shuffle by invoice serves both sides;
+    versions that are ``dealt`` to tasks by invoice already need none.
     """
     last = E.ts_literal(f"{last_day} 00:00:00")
     received = ["known_at"] if "known_at" in versions.columns else []
@@ -118,7 +119,7 @@ def visible_versions(versions: DataFrame, last_day: dt.date, sides: tuple[str, .
     )
     days = [E.to_day(c) for c in ("dbt_valid_from", "created_at", *received)]
     v = v.withColumn("start_c", F.date_add(F.greatest(*days), 1))
-    v = spread(v, "payment_request_id")
+    v = v if dealt else spread(v, "payment_request_id")
     views, latest_first = [], [c.desc() for c in history_order()]
     for side in sides:
         key = SIDES[side]
@@ -175,8 +176,9 @@ def exposure_spec(policy: Policy, lag: int = 0) -> Spec:
     return Spec(lag, groups, e)
 
 
-def track_spec(policy: Policy, lag: int | Column) -> Spec:
-    """Seasoned history known ``lag`` days earlier; lateness still measured at D."""
+def track_spec(policy: Policy, prefix: str = "t") -> Spec:
+    """Seasoned history known some days earlier, by the lag of its side; lateness still measured at D."""
+    lag = F.when(F.col("side") == "partner", policy.partner_track_lag).otherwise(policy.client_track_lag)
     s = _shift(F.col("start_c"), lag)
     e = _shift(F.col("end_c"), lag)
     one = F.lit(1).cast("long")
@@ -190,13 +192,13 @@ def track_spec(policy: Policy, lag: int | Column) -> Spec:
             Group(
                 s,
                 {
-                    "t_n": one,
-                    "t_req": amt,
-                    "t_appr_n": F.when(approved, one).otherwise(zero),
-                    "t_appr": F.when(approved, amt).otherwise(zero),
+                    f"{prefix}_n": one,
+                    f"{prefix}_req": amt,
+                    f"{prefix}_appr_n": F.when(approved, one).otherwise(zero),
+                    f"{prefix}_appr": F.when(approved, amt).otherwise(zero),
                 },
             ),
-            Group(_late_start(s, n, approved), {"t_late_n": one, "t_late": amt}),
+            Group(_late_start(s, n, approved), {f"{prefix}_late_n": one, f"{prefix}_late": amt}),
         ],
         e,
     )
@@ -216,11 +218,13 @@ def daily_sums(visible: DataFrame, specs: list[Spec], lo: dt.date, hi: dt.date)
     A task adds up its own versions first, so an entity with many invoices sends a row for each day.
     Each version gives a narrow row for each day on which groups of measures start or end, with a bit for
     each group. Versions that nothing shows, or that end by ``lo``, change nothing and are left out.
+    An optional column ``times`` is how often a version counts, below 0 to take it away.
     """
     names = measure_names(specs)
     lo_lit, hi_lit = E.date_literal(lo), E.date_literal(hi)
     seen = F.col("end_c").isNull() | (F.col("start_c") < F.col("end_c"))
     lasting = F.coalesce(F.array_max(F.array(*[s.end for s in specs])) > lo_lit, F.lit(True))
+    times = F.col("times") if "times" in visible.columns else F.lit(1)
     starts, moves, deltas = {}, [], {k: F.lit(0).cast("long") for k in names}
     for spec in specs:
         begun = F.lit(0)
@@ -228,10 +232,10 @@ def daily_sums(visible: DataFrame, specs: list[Spec], lo: dt.date, hi: dt.date)
             name, bit = f"_start{len(starts)}", 1 << len(starts)
             starts[name] = F.when(spec.end.isNull() | (g.start < spec.end), g.start)
             begun = begun + F.when(F.col(name).isNotNull(), bit).otherwise(0)
-            moves.append(F.struct(F.col(name).alias("day"), F.lit(bit).alias("groups"), F.lit(1).alias("sign")))
+            moves.append(F.struct(F.col(name).alias("day"), F.lit(bit).alias("groups"), times.alias("sign")))
             for k, v in g.values.items():
                 deltas[k] = deltas[k] + F.when(F.col("groups").bitwiseAND(F.lit(bit)) != 0, v.cast("long") * F.col("sign")).otherwise(0)
-        moves.append(F.struct(spec.end.alias("day"), begun.alias("groups"), F.lit(-1).alias("sign")))
+        moves.append(F.struct(spec.end.alias("day"), begun.alias("groups"), (-times).alias("sign")))
     events = visible.where(seen & lasting).withColumns(starts).select(*visible.columns, F.inline(F.array(*moves)))
     events = events.where((F.col("day") <= hi_lit) & (F.col("groups") != 0)).withColumn("day", F.greatest(F.col("day"), lo_lit))
     return events.groupBy("side", "entity", "day").agg(*[F.sum(v).alias(k) for k, v in deltas.items()])
@@ -285,15 +289,15 @@ def finish_exposure(m: DataFrame, key: str, policy: Policy, limit_rules) -> Data
     return out.withColumn("limit_with_history", Policy.limit(limit_rules, policy.limit_amount))
 
 
-def finish_track(m: DataFrame, key: str) -> DataFrame:
+def finish_track(m: DataFrame, key: str, prefix: str = "t") -> DataFrame:
     """Track-record columns: totals, approved count and the late share of approved."""
     return m.select(
         "payment_request_id",
         key,
-        F.when(F.col("t_n") > 0, E.cents_to_units("t_req")).alias("total_requested"),
-        F.when(F.col("t_appr_n") > 0, E.cents_to_units("t_appr")).alias("total_approved"),
-        F.coalesce(F.col("t_appr_n"), F.lit(0)).cast("bigint").alias("total_approved_count"),
-        F.when(F.col("t_appr_n") > 0, E.ratio("t_late", "t_appr")).alias("dpd30_plus_rate"),
+        F.when(F.col(f"{prefix}_n") > 0, E.cents_to_units(f"{prefix}_req")).alias("total_requested"),
+        F.when(F.col(f"{prefix}_appr_n") > 0, E.cents_to_units(f"{prefix}_appr")).alias("total_approved"),
+        F.coalesce(F.col(f"{prefix}_appr_n"), F.lit(0)).cast("bigint").alias("total_approved_count"),
+        F.when(F.col(f"{prefix}_appr_n") > 0, E.ratio(f"{prefix}_late", f"{prefix}_appr")).alias("dpd30_plus_rate"),
     )
 
 

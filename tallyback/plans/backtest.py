@@ -114,8 +114,7 @@ class Backtest:
 
     def specs(self) -> list[H.Spec]:
         """What is summed over the history of each side."""
-        lag = F.when(F.col("side") == "partner", self.policy.partner_track_lag).otherwise(self.policy.client_track_lag)
-        return [H.exposure_spec(self.policy), H.track_spec(self.policy, lag)]
+        return [H.exposure_spec(self.policy), H.track_spec(self.policy)]
 
     def history_days(self, side: str) -> DataFrame:
         """Changes of one side's sums by day. Only these are stored, not the versions behind them.

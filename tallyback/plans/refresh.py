@@ -8,13 +8,16 @@ and adds what they give now. A change that arrives late moves the sums of past d
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
+import operator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyback.functions import expressions as E
 from tallyback.operators import history as H
+from tallyback.operators.groups import spread
 from tallyback.plans.streams import APPLY_REQUEST_CHANGES_SQL, LAST_DAY, merged_versions
 from tallyback.policy import Policy
 from tallyback.sources.parts import PART, PartedTable
@@ -26,11 +29,25 @@ from tallyback.streaming import changes as CH
 FIRST, LAST = dt.date(1900, 1, 1), dt.date(9000, 1, 1)
 #: Refreshes whose corrections are kept apart before all sums are put together again.
 MOST_PARTS = 32
+#: What a version's part in the sums depends on.
+SUMMED = (
+    "payment_request_id",
+    "side",
+    "entity",
+    "start_c",
+    "end_c",
+    "amount_requested_cent",
+    "created_at",
+    "due_date",
+    "paid_at",
+    "is_approved",
+    "is_paid",
+    "is_closed",
+)
 
 
 def specs_of(policy: Policy) -> list[H.Spec]:
-    lag = F.when(F.col("side") == "partner", policy.partner_track_lag).otherwise(policy.client_track_lag)
-    return [H.exposure_spec(policy), H.track_spec(policy, lag)]
+    return [H.exposure_spec(policy), H.track_spec(policy)]
 
 
 def day_sums(versions: DataFrame, policy: Policy) -> DataFrame:
@@ -38,18 +55,29 @@ def day_sums(versions: DataFrame, policy: Policy) -> DataFrame:
     return H.daily_sums(H.visible_versions(versions, LAST), specs_of(policy), FIRST, LAST)
 
 
+def moving(sums: DataFrame, names: list[str]) -> DataFrame:
+    """The sums without days on which nothing changes."""
+    return sums.where(functools.reduce(operator.or_, [F.col(n) != 0 for n in names]))
+
+
 def totals(sums: DataFrame, names: list[str]) -> DataFrame:
     """Sums and corrections put together, without days on which nothing changes."""
-    whole = sums.groupBy("side", "entity", "day").agg(*[F.sum(n).alias(n) for n in names])
-    return whole.where(F.exists(F.array(*names), lambda x: x != 0))
+    return moving(sums.groupBy("side", "entity", "day").agg(*[F.sum(n).alias(n) for n in names]), names)
 
 
-def correction(versions: DataFrame, new: DataFrame, policy: Policy) -> DataFrame:
-    """How the changes ``new`` move the sums; ``versions`` has all rows of their invoices."""
-    names = H.measure_names(specs_of(policy))
-    before = CH.with_ends(versions.join(new.select("change_id"), "change_id", "left_anti").withColumn(PART, F.lit(0)))
-    withdrawn = day_sums(before, policy).select("side", "entity", "day", *[(-F.col(n)).alias(n) for n in names])
-    return totals(day_sums(versions, policy).union(withdrawn), names)
+def correction(versions: DataFrame, mark: int, policy: Policy) -> DataFrame:
+    """How the changes of all batches after ``mark`` move the sums; ``versions`` is the merged table.
+
+    One shuffle of the changed invoices serves their versions before and after. Most versions count
+    as they did before, so these are left out before anything is summed by day.
+    """
+    rows = spread(versions.where(F.col("touched") > mark), "payment_request_id")
+    before = CH.with_ends(rows.where(F.coalesce(F.col("batch") <= mark, F.lit(True))).withColumn(PART, F.lit(0)))
+    now, then = (H.visible_versions(v, LAST, dealt=True).select(*SUMMED) for v in (rows, before))
+    both = now.withColumn("times", F.lit(1)).union(then.withColumn("times", F.lit(-1)))
+    moved = both.groupBy(*SUMMED).agg(F.sum("times").alias("times")).where("times != 0")
+    specs = specs_of(policy)
+    return moving(H.daily_sums(moved, specs, FIRST, LAST), H.measure_names(specs))
 
 
 def refreshed_days(spark: SparkSession, root: str, files_per_trigger: int | None = None, policy: Policy | None = None) -> DataFrame:
@@ -61,18 +89,16 @@ def refreshed_days(spark: SparkSession, root: str, files_per_trigger: int | None
     policy = policy or Policy()
     shape = (policy.aging_days, policy.delinquency_days, policy.partner_track_lag, policy.client_track_lag, policy.track_late_days)
     store, requests = Store(spark, root), Tables(spark, root).requests
-    table = PartedTable(store, f"history_sums-{hashlib.sha256(repr(shape).encode()).hexdigest()[:12]}")
+    table = PartedTable(store, f"history_day_sums-{hashlib.sha256(repr(shape).encode()).hexdigest()[:12]}")
     start = day_sums(requests, policy)
     if not table.exists():
         table.replace(start.withColumn(PART, F.lit(0)), mark=-1, dealt=True)
     merged_versions(spark, root, files_per_trigger)
-    latest = max((int(f.split("=")[1]) for f in store.listed(store.path(CH.DEDUPED)) if f.startswith("batch=")), default=-1)
+    merged = PartedTable(store, "request_versions")
+    latest = merged.mark()
     if latest > table.mark():
-        new = CH.batches(store, CH.DEDUPED, CH.deduped_schema()).where(F.col("batch") > table.mark())
-        touched = [r[0] for r in new.select(CH.part_of(CH.PART_WIDTH)).distinct().collect()]  # parts, not invoices
-        versions = PartedTable(store, "request_versions").read(CH.merged_schema(requests), touched)
-        versions = versions.join(new.select("payment_request_id").distinct(), "payment_request_id", "left_semi").drop("known_at")
-        moved, parts = correction(versions, new, policy), table.folders()
+        versions = merged.read(CH.merged_schema(requests)).drop("known_at")
+        moved, parts = correction(versions, table.mark(), policy), table.folders()
         if len(parts) < MOST_PARTS:
             number = max(parts, default=-1) + 1
             table.replace(moved.withColumn(PART, F.lit(number)), [number], mark=latest, dealt=True)

@@ -9,7 +9,7 @@ from compare import assert_same_rows, same_rows
 from conftest import data_dir
 from tallyback.operators import history as H
 from tallyback.plans import refresh as R
-from tallyback.plans.streams import apply_request_changes
+from tallyback.plans.streams import apply_request_changes, merged_versions
 from tallyback.policy import Policy
 from test_parts import FEED, add_to_feed
 from test_streams import change
@@ -42,3 +42,15 @@ def test_each_refresh_equals_sums_built_anew(spark, tmp_path, monkeypatch):
         add_to_feed(spark, root, rows)
         same_rows(refreshed(spark, root), rebuilt(spark, root))
         same_rows(refreshed(spark, root), rebuilt(spark, root))
+
+
+def test_merged_versions_tell_which_invoices_a_refresh_must_read(spark, tmp_path):
+    start = [invoice(k, 1, "2022-01-01") for k in (5, 15)]
+    root = write_book(spark, tmp_path, payment_request_versions=start, request_changes=FEED[:2])
+    seen = []
+    for rows in ([], [change(6, 15, "paid", "2022-07-05 10:00:00", "2022-07-13 10:00:00", is_paid=True)]):
+        if rows:
+            add_to_feed(spark, root, rows)
+        found = merged_versions(spark, root, None)[1].select("payment_request_id", "touched").distinct()
+        seen.append({r.payment_request_id: r.touched for r in found.collect()})
+    assert seen == [{5: 0, 15: -1, 25: 0}, {5: 0, 15: 1, 25: 0}]
