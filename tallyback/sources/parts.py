@@ -63,7 +63,7 @@ class PartedTable:
         shuffled so that each part is in one task, unless they are ``dealt`` that way already.
         """
         folder = f"{self.store.path(self.name)}/data/{uuid.uuid4().hex}"
-        (rows if dealt else rows.repartition(PART)).write.partitionBy(PART).parquet(folder)
+        (rows if dealt else rows.repartition(PART)).write.option("compression", "zstd").partitionBy(PART).parquet(folder)
         written = {int(f.split("=")[1]): f"{folder}/{f}" for f in self.store.listed(folder) if f.startswith(f"{PART}=")}
         kept = {} if over is None else {p: f for p, f in self.folders().items() if p not in set(over)}
         listed = [(p, f, mark) for p, f in sorted((kept | written).items())] or [(None, None, mark)]
