@@ -3,22 +3,31 @@
 The point-in-time features are the costly part of a backtest; the rules that
 turn them into decisions are cheap column expressions.  Candidate policies
 are therefore grouped by the parameters that change the features (cohort
-window, clock, lags, limit rules, lists).  Each group builds its features once,
-evaluates every policy of the group as one expression per policy in a single
-pass, unpivots to one row per (policy, invoice), and reduces with a map-side
-partial aggregate, so only a few rows per policy cross the shuffle.
+window, clock, limit rules, lists).  Each group builds its features once, with
+a track record for every pair of lags from one pass over the history, and
+stores them. Each policy of the group is then one expression over these narrow
+rows, in a scan of its own, as the code for several at once is too long for the
+JVM to compile. A map-side partial aggregate reduces the decisions, so only a few
+rows per policy cross the shuffle.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyback.functions import expressions as E
 from tallyback.operators import decision as D
+from tallyback.operators import history as H
 from tallyback.operators import reports as R
 from tallyback.plans.backtest import Backtest
 from tallyback.policy import AUTO, Policy
+from tallyback.sources.store import stored
+
+#: What a report on decisions needs of each invoice.
+OUTCOMES = ("amount_requested_cent", "due_date", "dpd30", "dpd60")
 
 # Policy fields used only after the features are built.
 DECISION_FIELDS = (
@@ -43,8 +52,23 @@ def feature_policy(policy: Policy) -> Policy:
     return policy.replace(**{f: getattr(base, f) for f in DECISION_FIELDS})
 
 
-def decision_features(bt: Backtest) -> DataFrame:
-    """Per reported cohort invoice: hard-cut inputs, both track records, free-mail flag and outcomes."""
+class Lags(Backtest):
+    """A backtest with the track records of several policies, which differ in their lags only."""
+
+    def __init__(self, spark: SparkSession, root: str, policies: list[Policy]):
+        super().__init__(spark, root, policies[0])
+        self.others = {f"t{k}": p for k, p in enumerate(policies[1:], 1)}
+
+    def specs(self) -> list[H.Spec]:
+        return [*super().specs(), *[H.track_spec(p, prefix) for prefix, p in self.others.items()]]
+
+    def tracks(self, side: str) -> list[DataFrame]:
+        """Seasoned track records of one side, one table for each policy."""
+        return [self.track(side), *[H.finish_track(self.history(side), H.SIDES[side], prefix) for prefix in self.others]]
+
+
+def decision_features(bt: Lags) -> DataFrame:
+    """Per reported cohort invoice: hard-cut inputs, numbered track records, free-mail flag and outcomes."""
     rules = bt.all_rules().select(
         "payment_request_id",
         "dpc90_rate_client",
@@ -56,26 +80,30 @@ def decision_features(bt: Backtest) -> DataFrame:
     )
     out = rules
     for side in ("partner", "client"):
-        t = bt.track(side).select(
-            "payment_request_id",
-            F.col("total_approved").alias(f"{side}_approved"),
-            F.col("total_approved_count").alias(f"{side}_approved_count"),
-            F.col("dpd30_plus_rate").alias(f"{side}_late_rate"),
-        )
-        out = out.join(t, "payment_request_id", "left")
+        for k, track in enumerate(bt.tracks(side)):
+            t = track.select(
+                "payment_request_id",
+                F.col("total_approved").alias(f"{side}_approved_{k}"),
+                F.col("total_approved_count").alias(f"{side}_approved_count_{k}"),
+                F.col("dpd30_plus_rate").alias(f"{side}_late_rate_{k}"),
+            )
+            out = out.join(t, "payment_request_id", "left")
     cohort = bt.cohort()
     outcomes = cohort.select("payment_request_id", "amount_requested_cent", "due_date", "dpd30", "dpd60", "is_free_mail")
     outcomes = outcomes.join(F.broadcast(R.excluded_ids(cohort, bt.policy)), "payment_request_id", "left_anti")
     return outcomes.join(out, "payment_request_id", "left")
 
 
-def policy_decision(policy: Policy) -> Column:
-    """The final decision of ``policy`` as an expression over :func:`decision_features` columns."""
+def policy_decision(policy: Policy, k: int) -> Column:
+    """The final decision of ``policy`` as an expression over :func:`decision_features` columns.
+
+    ``k`` is the number of the track records with its lags.
+    """
     hardcut = D.first_failed(D.check_expressions(policy))
     segments = {}
     for side in ("partner", "client"):
-        has = policy.has_history(F.col(f"{side}_approved"), F.col(f"{side}_approved_count"))
-        segments[side] = policy.segment(has, F.col(f"{side}_late_rate"))
+        has = policy.has_history(F.col(f"{side}_approved_{k}"), F.col(f"{side}_approved_count_{k}"))
+        segments[side] = policy.segment(has, F.col(f"{side}_late_rate_{k}"))
     free = F.coalesce(F.col("is_free_mail"), F.lit(False))
     return policy.decision(hardcut, segments["partner"], segments["client"], free)
 
@@ -87,21 +115,25 @@ def grid_report(spark: SparkSession, root: str, policies: list[Policy]) -> DataF
     the matured columns and rates match the amount-weighted loss report of a
     single backtest with that policy.
     """
-    groups: dict[Policy, list[tuple[int, Policy]]] = {}
+    groups: dict[Policy, dict[Policy, list[tuple[int, Policy]]]] = {}
     for i, p in enumerate(policies):
-        groups.setdefault(feature_policy(p), []).append((i, p))
+        features = feature_policy(p)
+        lagless = features.replace(partner_track_lag=0, client_track_lag=0)
+        groups.setdefault(lagless, {}).setdefault(features, []).append((i, p))
     parts = []
-    for key, members in groups.items():
-        f = decision_features(Backtest(spark, root, key))
-        choices = F.explode(
-            F.array(*[F.struct(F.lit(i).alias("policy_id"), policy_decision(p).alias("auto_decision")) for i, p in members])
-        )
-        rows = f.select("amount_requested_cent", "due_date", "dpd30", "dpd60", choices.alias("c"))
+    for key, lags in groups.items():
+        f = stored(decision_features(Lags(spark, root, list(lags))))
+        decided = [
+            f.select(*OUTCOMES, F.lit(i).alias("policy_id"), policy_decision(p, k).alias("auto_decision"))
+            for k, members in enumerate(lags.values())
+            for i, p in members
+        ]
+        rows = functools.reduce(DataFrame.union, decided)
         amt = F.col("amount_requested_cent").cast("long")
         zero = F.lit(0).cast("long")
         mature = F.col("due_date") <= F.date_sub(E.date_literal(key.as_of_day), key.maturity_days)
         parts.append(
-            rows.groupBy(F.col("c.policy_id").alias("policy_id"), F.col("c.auto_decision").alias("auto_decision")).agg(
+            rows.groupBy("policy_id", "auto_decision").agg(
                 F.count(F.lit(1)).alias("request_count"),
                 F.sum(amt).alias("_all"),
                 F.count_if(mature).alias("matured_count"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from conftest import data_dir
 from compare import same_rows
+from tallyback.operators import history as H
 from tallyback.plans import grid as G
 from tallyback.plans.backtest import Backtest
 from tallyback.policy import Policy
@@ -58,3 +59,11 @@ def test_bound_search_picks_the_best_candidate_meeting_the_target(spark):
         best = min(r.auto_dpd30_rate if r.auto_dpd30_rate is not None else float("inf") for r in ok)
         c = chosen[0].auto_dpd30_rate
         assert (c if c is not None else float("inf")) == best
+
+
+def test_policies_that_differ_in_lags_share_one_pass_over_the_history(spark, monkeypatch):
+    passes, visible = [], H.visible_versions
+    monkeypatch.setattr(H, "visible_versions", lambda *args, **kwargs: passes.append(args) or visible(*args, **kwargs))
+    policies = [Policy(), Policy(partner_track_lag=30, client_track_lag=20), Policy(partner_track_lag=10)]
+    assert {r.policy_id for r in G.grid_report(spark, data_dir("sf0.001"), policies).collect()} == {0, 1, 2}
+    assert len(passes) == 1
