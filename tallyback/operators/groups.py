@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,24 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def join_unique(rows: DataFrame, key: str, *others: DataFrame) -> DataFrame:
+    """Left join of ``rows`` with other tables, all of which have at most one row for each value of ``key``.
+
+    A chain of joins holds a sort of each table in memory at the same time. Here one sort takes the
+    rows of all tables, and those of a value become one. No key in ``rows`` may be null.
+    """
+    tables = [rows, *others]
+    packed = [t.select(key, F.struct(*[c for c in t.columns if c != key]).alias("_row")) for t in tables]
+    kinds = [p.schema["_row"].dataType for p in packed]
+    slots = [
+        p.select(key, *[(F.col("_row") if i == k else F.lit(None).cast(kind)).alias(f"_row{k}") for k, kind in enumerate(kinds)])
+        for i, p in enumerate(packed)
+    ]
+    merged = spread(reduce(DataFrame.unionByName, slots), key).groupBy(key).agg(*[F.max(f"_row{k}").alias(f"_row{k}") for k in range(len(tables))])
+    columns = [F.col(f"_row{k}.{c}").alias(c) for k, t in enumerate(tables) for c in t.columns if c != key]
+    return merged.where("_row0 is not null").select(key, *columns)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
     """Left join of ``rows`` with ``groups``, which has a row for each value of the keys.
 

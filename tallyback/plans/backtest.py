@@ -26,6 +26,7 @@ from tallyback.operators import crediting as CR
 from tallyback.operators import decision as D
 from tallyback.operators import history as H
 from tallyback.operators import reports as R
+from tallyback.operators.groups import join_unique
 from tallyback.operators.scores import latest_scores
 from tallyback.policy import Policy
 from tallyback.sources.store import Store
@@ -201,11 +202,7 @@ class Backtest:
             pseg = self.segments("partner").drop("partner_id")
             cseg = self.segments("client").drop("invoiced_customer_id")
             score = self.scores().select("payment_request_id", "model_probability")
-            out = base.join(state, "payment_request_id", "left")
-            for s in sides:
-                out = out.join(s, "payment_request_id", "left")
-            out = out.join(pseg, "payment_request_id", "left").join(cseg, "payment_request_id", "left")
-            out = out.join(score, "payment_request_id", "left")
+            out = join_unique(base, "payment_request_id", state, *sides, pseg, cseg, score)
             return out.select(
                 "payment_request_id",
                 "created_at",
