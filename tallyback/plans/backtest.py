@@ -242,7 +242,7 @@ class Backtest:
             f = self.all_rules()
             checked = D.rule_checks(f, self.policy).withColumn("hardcut_check", D.first_failed())
             free = self.cohort().select("payment_request_id", "is_free_mail")
-            return checked.join(free, "payment_request_id", "left").select(
+            return join_unique(checked, "payment_request_id", free).select(
                 "payment_request_id",
                 "amount",
                 "payer_email_address",
