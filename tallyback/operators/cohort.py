@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyback.functions import expressions as E
+from tallyback.operators.groups import spread
 from tallyback.operators.versions import current_versions
 from tallyback.policy import Policy
 
@@ -35,15 +36,12 @@ def listed_domains(domains: DataFrame, list_name: str) -> DataFrame:
 def current_in_window(versions: DataFrame, policy: Policy, closed: bool = False) -> DataFrame:
     """Invoices whose current version is unclosed, or else ``closed``, and was created in the policy's window.
 
-    Only ids with such an open version can qualify. The scan finds them first, so that
-    no other invoice's versions are shuffled to choose the latest.
+    The scan keeps open versions only. One shuffle brings those of an invoice together, and the latest decides.
     """
     state = E.is_true("is_closed") if closed else E.is_false("is_closed")
     wanted = state & created_between(policy.cohort_start, policy.cohort_end)
-    opened = versions.select(*COHORT_COLUMNS).where(F.col("dbt_valid_to").isNull())
-    likely = opened.where((F.col("is_closed") == F.lit(closed)) & created_between(policy.cohort_start, policy.cohort_end))
-    some = opened.join(likely.select("payment_request_id").distinct(), "payment_request_id", "left_semi")
-    return current_versions(some).where(wanted)
+    opened = versions.select(*COHORT_COLUMNS).where("dbt_valid_to is null and payment_request_id is not null")
+    return current_versions(spread(opened, "payment_request_id")).where(wanted)
 
 
 def with_labels(df: DataFrame, policy: Policy) -> DataFrame:

@@ -248,7 +248,7 @@ def running_at(events: DataFrame, probes: DataFrame, key: str, names: list[str])
         probes.select(key, "day", *[zero.alias(k) for k in names], F.lit(1).alias("_probe"))
     )
     w = Window.partitionBy(key).orderBy("day", "_probe").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = tagged.select(key, "day", "_probe", *[F.sum(k).over(w).alias(k) for k in names])
+    running = spread(tagged, key).select(key, "day", "_probe", *[F.sum(k).over(w).alias(k) for k in names])
     return running.where(F.col("_probe") == 1).drop("_probe")
 
 

@@ -41,6 +41,6 @@ def test_join_unique_is_a_left_join(spark):
     assert sorted(map(tuple, joined.collect())) == [(1, "a", 0.5, None, None), (2, None, None, True, None), (3, "c", None, None, 5)]
 
 
-@pytest.mark.parametrize("stage", ["all_rules", "hardcut_pass"])
+@pytest.mark.parametrize("stage", ["driver", "all_rules", "hardcut_pass"])
 def test_stages_do_not_join_table_by_table(recorded, stage):
     assert not re.findall(r"Join \[payment_request_id", recorded[1][stage])
