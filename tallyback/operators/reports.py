@@ -39,7 +39,7 @@ def report_rows(decisions: DataFrame, cohort: DataFrame, policy: Policy) -> Data
     labels = cohort.select(
         "payment_request_id", "amount_requested_cent", "due_date", "is_paid", "dpd30", "dpd60", "dpd90", "dpc120"
     )
-    rows = decisions.select("payment_request_id", "auto_decision", "hardcut_check").join(labels, "payment_request_id")
+    rows = decisions.select("payment_request_id", "auto_decision", "hardcut_check").join(labels.hint("merge"), "payment_request_id")
     return rows.join(F.broadcast(excluded_ids(cohort, policy)), "payment_request_id", "left_anti")
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from book import invoice, partner, write_book
 from tallyback.operators.groups import join_unique
+from tallyback.plans import queries
 from tallyback.plans.backtest import Backtest
 
 
@@ -44,3 +45,16 @@ def test_join_unique_is_a_left_join(spark):
 @pytest.mark.parametrize("stage", ["driver", "all_rules", "hardcut_pass"])
 def test_stages_do_not_join_table_by_table(recorded, stage):
     assert not re.findall(r"Join \[payment_request_id", recorded[1][stage])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        queries.decision_outcomes,
+    ],
+)
+def test_reports_do_not_broadcast_the_cohort(spark, recorded, job):
+    run = recorded[0]
+    plan = plan_of(job(spark, run.tables.root, run))
+    assert "SortMergeJoin [payment_request_id" in plan
+    assert not re.findall(r"BroadcastHashJoin \[payment_request_id\S*\], \[payment_request_id\S*\], (?!LeftAnti)", plan)
