@@ -51,6 +51,7 @@ def test_stages_do_not_join_table_by_table(recorded, stage):
     "job",
     [
         queries.decision_outcomes,
+        queries.decision_outcomes_by_amount,
     ],
 )
 def test_reports_do_not_broadcast_the_cohort(spark, recorded, job):
