@@ -50,6 +50,7 @@ def test_stages_do_not_join_table_by_table(recorded, stage):
 @pytest.mark.parametrize(
     "job",
     [
+        queries.decision_loss_rates,
         queries.decision_outcomes,
         queries.decision_outcomes_by_amount,
     ],
