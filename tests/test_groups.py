@@ -51,6 +51,7 @@ def test_stages_do_not_join_table_by_table(recorded, stage):
     "job",
     [
         queries.decision_loss_rates,
+        queries.decision_loss_rates_by_amount,
         queries.decision_outcomes,
         queries.decision_outcomes_by_amount,
     ],
