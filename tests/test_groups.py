@@ -8,7 +8,7 @@ import pytest
 
 from book import invoice, partner, write_book
 from tallyback.operators.groups import join_unique
-from tallyback.plans import queries
+from tallyback.plans import outcomes, queries
 from tallyback.plans.backtest import Backtest
 
 
@@ -54,6 +54,7 @@ def test_stages_do_not_join_table_by_table(recorded, stage):
         queries.decision_loss_rates_by_amount,
         queries.decision_outcomes,
         queries.decision_outcomes_by_amount,
+        outcomes.decision_loss_intervals,
     ],
 )
 def test_reports_do_not_broadcast_the_cohort(spark, recorded, job):
