@@ -289,7 +289,7 @@ def approval_override(spark: SparkSession, root: str, policy: Policy | Backtest
     """The dormant partner override on top of the final decision."""
     bt = backtest_of(spark, root, policy)
     rows = bt.decisions().select("payment_request_id", "auto_decision").join(
-        bt.partner_state().select("payment_request_id", "is_suspended", "payment_request_approval_policy"),
+        bt.partner_state().select("payment_request_id", "is_suspended", "payment_request_approval_policy").hint("merge"),
         "payment_request_id",
         "left",
     )

@@ -50,6 +50,7 @@ def test_stages_do_not_join_table_by_table(recorded, stage):
 @pytest.mark.parametrize(
     "job",
     [
+        queries.approval_override,
         queries.decision_loss_rates,
         queries.decision_loss_rates_by_amount,
         queries.decision_outcomes,
