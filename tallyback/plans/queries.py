@@ -231,7 +231,7 @@ def segment_matrix_counts(spark: SparkSession, root: str, policy: Policy | Backt
     bt = backtest_of(spark, root, policy)
     rows = bt.decisions().select(
         "payment_request_id", "partner_segmentation", "client_segmentation", "hardcut_check", "auto_decision"
-    ).join(bt.cohort().select("payment_request_id", "amount_requested_cent"), "payment_request_id")
+    ).join(bt.cohort().select("payment_request_id", "amount_requested_cent").hint("merge"), "payment_request_id")
     return R.segment_matrix(rows)
 
 
@@ -239,7 +239,7 @@ def cohort_partner_summary(spark: SparkSession, root: str, policy: Policy | Back
     """Per partner: cohort invoices, automatic approvals and their 30-day late share."""
     bt = backtest_of(spark, root, policy)
     rows = bt.cohort().select("payment_request_id", "partner_id", "amount_requested_cent", "dpd30").join(
-        bt.decisions().select("payment_request_id", "auto_decision"), "payment_request_id"
+        bt.decisions().select("payment_request_id", "auto_decision").hint("merge"), "payment_request_id"
     )
     return R.partner_summary(rows)
 

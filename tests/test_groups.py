@@ -51,10 +51,12 @@ def test_stages_do_not_join_table_by_table(recorded, stage):
     "job",
     [
         queries.approval_override,
+        queries.cohort_partner_summary,
         queries.decision_loss_rates,
         queries.decision_loss_rates_by_amount,
         queries.decision_outcomes,
         queries.decision_outcomes_by_amount,
+        queries.segment_matrix_counts,
         outcomes.decision_loss_intervals,
     ],
 )
