@@ -222,7 +222,7 @@ def hardcut_report(spark: SparkSession, root: str, policy: Policy | Backtest | N
     labels = bt.cohort().select(
         "payment_request_id", "amount_requested_cent", "is_paid", "dpd60", "dpd90", "dpc120"
     )
-    rows = bt.hardcuts().select("payment_request_id", "hardcut_check").join(labels, "payment_request_id")
+    rows = bt.hardcuts().select("payment_request_id", "hardcut_check").join(labels.hint("merge"), "payment_request_id")
     return R.hardcut_report(rows)
 
 

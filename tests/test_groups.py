@@ -56,6 +56,7 @@ def test_stages_do_not_join_table_by_table(recorded, stage):
         queries.decision_loss_rates_by_amount,
         queries.decision_outcomes,
         queries.decision_outcomes_by_amount,
+        queries.hardcut_report,
         queries.segment_matrix_counts,
         outcomes.decision_loss_intervals,
     ],
