@@ -34,7 +34,7 @@ def hardcut_tradeoffs(spark: SparkSession, root: str, policy: Policy | Backtest
     invoices = R.matured(bt.cohort(), bt.policy).select("payment_request_id", "amount_requested_cent", "dpd30", "dpd60")
     cents = F.col("amount_requested_cent")
     late = [F.sum(F.when(F.col(f"dpd{n}") == 1, cents).otherwise(0)).alias(f"late{n}") for n in (30, 60)]
-    sums = checked.join(invoices, "payment_request_id").groupBy("failed").agg(F.count("*").alias("n"), F.sum(cents).alias("cents"), *late)
+    sums = checked.join(invoices.hint("merge"), "payment_request_id").groupBy("failed").agg(F.count("*").alias("n"), F.sum(cents).alias("cents"), *late)
     every = F.sequence(F.lit(0), F.lit((1 << len(HARDCUT_ORDER)) - 1))
     holding = F.filter(every, lambda s: s.bitwiseAND(F.col("failed")) == F.col("failed"))
     totals = sums.withColumn("off", F.explode(holding)).groupBy("off").agg(*[F.sum(c).alias(c) for c in ("n", "cents", "late30", "late60")])

@@ -59,6 +59,7 @@ def test_stages_do_not_join_table_by_table(recorded, stage):
         queries.hardcut_report,
         queries.segment_matrix_counts,
         outcomes.decision_loss_intervals,
+        outcomes.hardcut_tradeoffs,
     ],
 )
 def test_reports_do_not_broadcast_the_cohort(spark, recorded, job):
