@@ -129,7 +129,7 @@ def closed_invoice_decisions(spark: SparkSession, root: str, policy: Policy | No
     bt = Backtest(spark, root, policy, name="closed", closed=True)
     closed_as = F.when(E.is_true("is_approved"), "written off").otherwise("rejected").alias("closed_as")
     rows = bt.cohort().select("payment_request_id", "amount", "amount_requested_cent", closed_as)
-    decided = rows.join(bt.decisions().select("payment_request_id", "hardcut_check", "auto_decision"), "payment_request_id")
+    decided = rows.join(bt.decisions().select("payment_request_id", "hardcut_check", "auto_decision").hint("merge"), "payment_request_id")
     totals = decided.groupBy("closed_as", "auto_decision").agg(F.count("*").alias("request_count"), E.cents_to_units(F.sum("amount_requested_cent")).alias("amount"))
     bt.store.save(totals, "closed_invoices")
     return decided.drop("amount_requested_cent")
