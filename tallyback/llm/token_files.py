@@ -28,6 +28,8 @@ from tallyback.sources.store import new_folder, stored
 
 END_ID = 1
 BLOCK_TOKENS = 1 << 20
+#: Bytes of text encoded at once. A task takes some thirty times as much memory.
+SLICE = 2 << 20
 #: Lengths in bytes of the four numbers that a control byte stands for.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 CODED = "doc_id long, ids binary, crc long"
@@ -59,7 +61,7 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 def encode(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder = word_encoder(tokenizer)
-    for piece in slices(batches, "text"):
+    for piece in slices(batches, "text", SLICE):
         ids, ends = encoder.encode(piece["text"])
         rows = [np.append(ids[a:b], end_id).astype("<u4") for a, b in zip(ends[:-1], ends[1:], strict=True)]
         crcs = [zlib.crc32(r) for r in rows]

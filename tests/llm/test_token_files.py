@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tallyback.llm.encoding import word_encoder
+from tallyback.llm.encoding import WordEncoder, word_encoder
 from tallyback.llm.token_files import pack, unpack, write_token_files
 from tallyback.sources.store import new_folder
 
@@ -56,3 +56,22 @@ def test_punctuation_after_any_letter_or_digit_gives_the_ids_of_the_whole_text()
     ids, ends = word_encoder(TOKENIZER).encode(pa.array(texts))
     whole = Tokenizer.from_file(TOKENIZER).encode_batch_fast(texts, add_special_tokens=False)
     assert [t for k, t in enumerate(texts) if ids[ends[k] : ends[k + 1]].tolist() != whole[k].ids] == []
+
+
+def test_a_worker_forgets_rare_pieces_and_encodes_them_again():
+    encoder, whole = WordEncoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    for start in [*range(0, 600_000, 75_000), 0]:
+        texts = [f"often w{k}" for k in range(start, start + 75_000)]
+        ids, ends = encoder.encode(pa.array(texts))
+        assert len(encoder.places) < 400_000
+        assert encoder.places["often"] == 0
+        for k in range(0, 75_000, 5_000):
+            assert ids[ends[k] : ends[k + 1]].tolist() == whole.encode(texts[k], add_special_tokens=False).ids
+
+
+def test_control_characters_give_the_ids_of_the_whole_text():
+    # made up for the test: no real text has these
+    texts = ["a \x01 b", "\x01", "\x01\x01 c\x01d", "plain words", "\x00 \x02"]
+    ids, ends = WordEncoder(TOKENIZER).encode(pa.array(texts))
+    whole = Tokenizer.from_file(TOKENIZER).encode_batch_fast(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:], strict=True)] == [e.ids for e in whole]
