@@ -46,9 +46,12 @@ def latest_per_key(df: DataFrame, keys: list[str], first: tuple[str, ...] = ("db
     return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
-def current_versions(versions: DataFrame) -> DataFrame:
-    """Each entity's open version (null ``dbt_valid_to``), the latest if several."""
-    return latest_per_key(versions.where(F.col("dbt_valid_to").isNull()), ["payment_request_id"])
+def current_versions(versions: DataFrame, *apart: str) -> DataFrame:
+    """Each invoice's open version (null ``dbt_valid_to``), the latest if several.
+
+    Versions that differ in a column of ``apart`` don't compete: there is one for each of its values.
+    """
+    return latest_per_key(versions.where(F.col("dbt_valid_to").isNull()), ["payment_request_id", *apart])
 
 
 def state_as_of(versions: DataFrame, at: Column, key: str = "payment_request_id") -> DataFrame:
