delinquency_roll_rates: shuffle invoice versions before repeating them by month

Symptom: The job shuffled 418 MB for 0.07 GB of input.
Evidence: Each version was repeated for every month it covers, and 4.9 million wide rows then went through two shuffles (298 and 120 MB).
Fix: Of an invoice's versions that cover the same months only the latest is kept. These are dealt by invoice and repeated there, so both later steps need no shuffle. An invoice with very many versions still sends few rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 562 -> 390 s, shuffle 5.10 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 805 -> 201 MB; at 6 GB of input CPU 2079 -> 1322 s, shuffle 30.76 -> 10.46 GB, spill 4.82 -> 0.00 GB, read 3.79 -> 3.79 GB, longest task 33 -> 14 s, peak JVM execution memory of a task 906 -> 302 MB; with hot keys, at 1 GB of input CPU 466 -> 389 s, shuffle 4.22 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 805 -> 201 MB.

@@ -23,6 +23,7 @@ from tallyback.functions import expressions as E
 from tallyback.operators import versions as V
 from tallyback.operators.cohort import COHORT_COLUMNS
 from tallyback.operators.components import components
+from tallyback.operators.groups import spread
 from tallyback.plans.backtest import Backtest, backtest_of
 from tallyback.policy import AUTO, BUCKETS, MANUAL, NO_HISTORY, Policy
 from tallyback.sources.store import new_folder, stored
@@ -49,7 +50,9 @@ def past_due_bucket(day: Column) -> Column:
 def monthly_states(versions: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Each invoice's version valid at 00:00 of each first of a month from ``first`` to ``last``.
 
-    A version is repeated for the months it covers, so the table is read once for all months.
+    A version is repeated for the months it covers, so the table is read once for all months. Before
+    that, rows are dealt by invoice, so that only versions are shuffled and not their repeats. Of those
+    that cover the same months just the latest goes on, so an invoice with very many doesn't fill a task.
     """
     start, end = E.date_literal(first), E.date_literal(last)
     known = versions.select(*COHORT_COLUMNS).where(
@@ -60,8 +63,10 @@ def monthly_states(versions: DataFrame, first: dt.date, last: dt.date) -> DataFr
     begun = F.when(F.col("dbt_valid_from") > begun.cast("timestamp_ntz"), F.add_months(begun, 1)).otherwise(begun)
     ended = F.to_date(F.date_trunc("month", F.col("dbt_valid_to") - F.expr("INTERVAL 1 MICROSECOND")))
     low, high = F.greatest(begun, start), F.least(F.coalesce(ended, end), end)
-    months = F.when(low <= high, F.sequence(low, high, F.expr("INTERVAL 1 MONTH")))
-    return V.latest_per_key(known.withColumn("month_start", F.explode(months)), ["payment_request_id", "month_start"])
+    covering = known.withColumns({"_low": low, "_high": high}).where("_low <= _high")
+    latest = spread(V.latest_per_key(covering, ["payment_request_id", "_low", "_high"]), "payment_request_id")
+    months = F.explode(F.sequence("_low", "_high", F.expr("INTERVAL 1 MONTH")))
+    return V.latest_per_key(latest.withColumn("month_start", months).drop("_low", "_high"), ["payment_request_id", "month_start"])
 
 
 def delinquency_roll_rates(spark: SparkSession, root: str, first: dt.date = ROLL_START, last: dt.date = ROLL_END) -> DataFrame:

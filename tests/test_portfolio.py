@@ -8,9 +8,13 @@ import random
 
 from book import invoice, partner, write_book
 from conftest import data_dir
+from tallyback.functions import expressions as E
+from tallyback.operators import versions as V
+from tallyback.operators.cohort import COHORT_COLUMNS
 from tallyback.plans import portfolio as P
 from tallyback.plans import queries as Q
 from tallyback.plans.backtest import Backtest
+from tallyback.sources.schemas import SCHEMAS
 from tallyback.sources.store import Store
 
 
@@ -36,6 +40,28 @@ def test_roll_rates(spark, tmp_path):
     ]
 
 
+def test_monthly_states_are_those_of_each_moment(spark):
+    """Versions overlap, repeat, start together and end before they start; some lack values."""
+    draw, start = random.Random(8), dt.datetime(2022, 1, 1)
+    rows = []
+    for _ in range(600):
+        begun = start + dt.timedelta(hours=12 * draw.randrange(-20, 200))
+        ended = draw.choice([None, begun, begun + dt.timedelta(hours=12 * draw.randrange(-5, 150))])
+        other = {"amount_requested_cent": draw.randrange(3), "is_paid": draw.choice([None, True, False]), "payer_email_address": draw.choice([None, "a@x.example"])}
+        rows.append(invoice(draw.choice([1, 1, *range(2, 40)]), 1, "2022-01-01", **other) | {"dbt_valid_from": begun, "dbt_valid_to": ended})
+    schema = SCHEMAS["payment_request_versions"]
+    versions = spark.createDataFrame([tuple(r[c] for c in schema.names) for r in rows + rows[:50]], schema)
+    states = P.monthly_states(versions, dt.date(2022, 1, 1), dt.date(2022, 4, 1))
+    plan = states._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate")]  # repeated rows aren't shuffled
+    found = sorted((r.month_start, *[str(r[c]) for c in COHORT_COLUMNS]) for r in states.collect())
+    expected = []
+    for month in range(1, 5):
+        at = V.state_as_of(versions.select(*COHORT_COLUMNS), E.ts_literal(dt.datetime(2022, month, 1)))
+        expected += [(dt.date(2022, month, 1), *[str(r[c]) for c in COHORT_COLUMNS]) for r in at.collect()]
+    assert found == sorted(expected)
+
+
 def test_limit_replay_matches_a_loop_over_each_partner(spark, run_of):
     root = data_dir("sf0.01")
     run = run_of(root)
