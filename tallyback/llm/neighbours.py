op3: rank a block's vectors as arrays, for all its queries at once

Symptom: The search for nearest vectors used 2,570 CPU seconds a GB, 1,403 of them in Python (0.02 GB of input).
Evidence: The stage that ranks vectors took 32 s of task time. It turned each vector into a list of Python numbers, and went through the queries of a block one by one.
Fix: Vectors are read from the Arrow data as arrays. One matrix product finds the candidates of all queries of a block, and these are scored as before.
Effect: at 0.6 GB of input CPU 270 -> 250 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4024 -> 1036 s, shuffle 2.53 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 287 -> 40 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 0.6 GB of input CPU 286 -> 241 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -29,6 +29,8 @@ TRIAL_QUERIES = 500
 ROUNDS = 10
 RECALL = 0.95
 ENTRIES_IN_BLOCK, QUERIES_IN_BLOCK = 2_048, 256
+#: More than two ways of summing up a cosine can differ.
+ROUNDING = 1e-9
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -139,25 +141,22 @@ def routes(batches: Iterable[pa.RecordBatch], books: tuple[np.ndarray, np.ndarra
 def ranked(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
     """For each query of a block, its `count` nearest among the entries in the cells it visits.
 
-    Entries as near as the last one stay too, so that ties can be settled later.
+    Entries as near as the last one stay too, so that ties can be settled later. One product of
+    all queries and entries finds them. Its last digits depend on the block, so they are scored anew.
     """
     for batch in batches:
-        out: list[tuple] = []
-        for row in batch.to_pylist():
-            entries = np.array([e["entry"] for e in row["entries"]])
-            seconds = np.array([e["second"] for e in row["entries"]])
-            vectors, asked = np.array([e["vector"] for e in row["entries"]]), np.array([q["vector"] for q in row["queries"]])
-            lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-            for query, vector in zip(row["queries"], asked, strict=True):
-                at = np.flatnonzero(np.isin(seconds, query["seconds"]))
-                scores = np.einsum("ij,j->i", vectors[at], vector) / (lengths[at] * np.sqrt(np.einsum("i,i->", vector, vector)))
-                if len(at) > count:
-                    keep = np.flatnonzero(scores >= np.partition(scores, -count)[-count])
-                    at, scores = at[keep], scores[keep]
-                out += zip([query["entry"]] * len(at), entries[at].tolist(), scores.tolist(), strict=True)
-        columns = list(zip(*out, strict=True)) or [(), (), ()]
-        types = (pa.int64(), pa.int64(), pa.float64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["query", "entry", "score"])
+        for entries, queries in zip(batch["entries"], batch["queries"], strict=True):
+            entries, queries = entries.values, queries.values
+            vectors, asked = matrix(entries.field("vector")), matrix(queries.field("vector"))
+            lengths, asked_lengths = (np.sqrt(np.einsum("ij,ij->i", v, v)) for v in (vectors, asked))
+            visits, seconds = np.zeros((len(asked), CENTROIDS), bool), queries.field("seconds")
+            visits[np.repeat(np.arange(len(asked)), seconds.value_lengths()), seconds.flatten()] = True
+            near = np.where(visits[:, entries.field("second")], asked @ vectors.T / lengths / asked_lengths[:, None], -np.inf)
+            least = np.partition(near, -count, axis=1)[:, -count, None] if len(vectors) > count else -np.inf
+            q, e = np.nonzero((near >= least - ROUNDING) & (near > -np.inf))
+            scores = np.einsum("ij,ij->i", vectors[e], asked[q]) / (lengths[e] * asked_lengths[q])
+            found = [queries.field("entry").take(pa.array(q)), entries.field("entry").take(pa.array(e)), pa.array(scores)]
+            yield pa.RecordBatch.from_arrays(found, ["query", "entry", "score"])
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, recall: float = RECALL) -> DataFrame:

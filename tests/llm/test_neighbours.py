@@ -1,7 +1,8 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tallyback.llm.neighbours import codebook, distances, enough, halves, nearest, unit, visited
+from tallyback.llm.neighbours import codebook, distances, enough, halves, nearest, ranked, unit, visited
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -63,6 +64,26 @@ def test_ties_copies_and_unusable_vectors(spark):
     assert search(spark, rows + odd, 10, recall=1.0) == brute_force(rows, range(0, 300, 10))
 
 
+def test_blocks_are_ranked_as_one_query_at_a_time():
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(90, 7))
+    vectors[40:60] = vectors[20:40] * 3  # as near as others, but for rounding
+    entries = [{"entry": 100 + k, "second": int(draw.integers(0, 5)), "vector": v.tolist()} for k, v in enumerate(vectors)]
+    queries = [{"entry": k, "seconds": s, "vector": draw.normal(size=7).tolist()} for k, s in enumerate(([0, 1, 2, 3, 4], [2], [4, 0], [63]))]
+    few = entries[:3]
+    block = pa.RecordBatch.from_pylist([{"entries": e, "queries": q} for e, q in ((few, queries[:1]), (entries, queries), (few, queries))])
+    found = [b.to_pydict() for b in ranked([block.slice(1), block.slice(0, 0)], count=4)]
+    for rows, got in zip((entries, few), found, strict=True):
+        scores = dict(zip(zip(got["query"], got["entry"], strict=True), got["score"], strict=True))
+        for q in queries:
+            asked = np.array(q["vector"])
+            near = {r["entry"]: np.dot(r["vector"], asked) / np.linalg.norm(r["vector"]) / np.linalg.norm(asked) for r in rows if r["second"] in q["seconds"]}
+            least = sorted(near.values())[-4:][0] if near else 0
+            mine = {e: s for (k, e), s in scores.items() if k == q["entry"]}
+            assert set(mine) == {e for e, s in near.items() if s >= least - 1e-12}
+            assert all(abs(mine[e] - near[e]) < 1e-12 for e in mine)
+
+
 def test_few_or_no_vectors(spark):
     assert search(spark, [(0, [1.0, 0.0]), (1, [0.0, 1.0])], 50) == {0: [1]}
     assert search(spark, [(0, [1.0, 0.0])], 50) == {}
